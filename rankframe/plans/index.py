@@ -418,3 +418,72 @@ STATION_TEMPERATURE_ZSCORES_SQL = f"""{RANKING_CTE_SQL}
 SELECT t.station_id, -(abs({_TEMP_F_SQL}) - 75) AS f_temp,
        CASE WHEN a1 <> b1 THEN (-(abs({_TEMP_F_SQL}) - 75) - m1) / s1 END AS z_temp
 FROM totals t CROSS JOIN s"""
+
+_PAIR_SQL = {
+    "temp": ("f_temp", "a1", "b1"),
+    "cost": ("f_cost", "a2", "b2"),
+    "density": ("f_density", "a3", "b3"),
+    "income": ("f_income", "a4", "b4"),
+    "population": ("f_population", "a5", "b5"),
+}
+_NAMES = sorted(_PAIR_SQL)
+FEATURE_CORRELATIONS_SQL = (
+    RANKING_CTE_SQL
+    + ", cc AS (SELECT "
+    + ", ".join(
+        f"corr({_PAIR_SQL[x][0]}, {_PAIR_SQL[y][0]}) AS c_{x}_{y}"
+        for i, x in enumerate(_NAMES)
+        for y in _NAMES[i + 1 :]
+    )
+    + " FROM v) "
+    + " UNION ALL ".join(
+        f"SELECT '{x}' AS feature_a, '{y}' AS feature_b, "
+        f"CASE WHEN {_PAIR_SQL[x][1]} <> {_PAIR_SQL[x][2]} AND {_PAIR_SQL[y][1]} <> {_PAIR_SQL[y][2]} "
+        f"THEN c_{x}_{y} END AS corr FROM s, cc"
+        for i, x in enumerate(_NAMES)
+        for y in _NAMES[i + 1 :]
+    )
+)
+
+HAPPINESS_INDEX_BY_YEAR_SQL = """
+WITH st AS (SELECT nullif(trim(station_id), '') AS station_id, nullif(trim(state_id), '') AS state_id,
+                   nullif(trim(station_name), '') AS station_name FROM stations),
+c AS (SELECT nullif(trim(city), '') AS city, nullif(trim(state_id), '') AS state_id,
+             nullif(trim(state_name), '') AS state_name, population FROM cities),
+d AS (SELECT nullif(trim(city), '') AS city, nullif(trim(state), '') AS state, pop_density FROM city_density),
+k AS (SELECT nullif(trim(city), '') AS city, nullif(trim(state), '') AS state, cost_index FROM living_cost),
+i AS (SELECT nullif(trim(state), '') AS state, CAST(median AS DOUBLE) AS median_income FROM state_income),
+totals AS (SELECT substr(obs_date, 1, 4) AS yr, station_id, CAST(sum(value) AS BIGINT) AS total,
+                  CAST(count(*) AS BIGINT) AS n_obs
+           FROM observations WHERE element = 'TAVG' GROUP BY 1, 2),
+cand AS (
+  SELECT t.yr, st.station_id, st.state_id, st.station_name, t.total, t.n_obs, c.city, c.state_name,
+         c.population, d.pop_density, k.cost_index, i.median_income
+  FROM st JOIN totals t ON st.station_id = t.station_id
+  JOIN c ON c.state_id = st.state_id AND contains(lower(st.station_name), lower(c.city))
+  JOIN d ON lower(c.city) = lower(d.city) AND lower(c.state_name) = lower(d.state)
+  JOIN k ON c.city = k.city AND st.state_id = k.state
+  JOIN i ON c.state_name = i.state),
+feat AS (
+  SELECT * FROM cand
+  QUALIFY row_number() OVER (
+    PARTITION BY yr, city, state_name
+    ORDER BY station_id NULLS FIRST, state_id NULLS FIRST, station_name NULLS FIRST,
+             total NULLS FIRST, n_obs NULLS FIRST, population NULLS FIRST,
+             pop_density NULLS FIRST, cost_index NULLS FIRST, median_income NULLS FIRST) = 1),
+v AS (SELECT yr, city, state_id AS state, station_id,
+             -(abs((CAST(total AS DOUBLE) / n_obs) / 10 * 9 / 5 + 32) - 75) AS f1, -cost_index AS f2,
+             -pop_density AS f3, median_income AS f4, CAST(population AS DOUBLE) AS f5 FROM feat),
+s AS (SELECT yr, avg(f1) m1, stddev_pop(f1) s1, min(f1) a1, max(f1) b1, avg(f2) m2, stddev_pop(f2) s2,
+             min(f2) a2, max(f2) b2, avg(f3) m3, stddev_pop(f3) s3, min(f3) a3, max(f3) b3,
+             avg(f4) m4, stddev_pop(f4) s4, min(f4) a4, max(f4) b4, avg(f5) m5, stddev_pop(f5) s5,
+             min(f5) a5, max(f5) b5 FROM v GROUP BY yr),
+scored AS (SELECT v.yr, city, state, station_id,
+  coalesce(CASE WHEN a1 <> b1 THEN (f1 - m1) / s1 END, 0) + coalesce(CASE WHEN a2 <> b2 THEN (f2 - m2) / s2 END, 0)
+  + coalesce(CASE WHEN a3 <> b3 THEN (f3 - m3) / s3 END, 0) + coalesce(CASE WHEN a4 <> b4 THEN (f4 - m4) / s4 END, 0)
+  + coalesce(CASE WHEN a5 <> b5 THEN (f5 - m5) / s5 END, 0) AS happiness_score
+  FROM v JOIN s ON v.yr = s.yr)
+SELECT CAST(yr AS INT) AS year,
+       CAST(row_number() OVER (PARTITION BY yr ORDER BY happiness_score DESC, city, state, station_id) AS BIGINT)
+       AS rank, city, state, station_id, happiness_score
+FROM scored"""

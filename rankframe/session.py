@@ -7,19 +7,30 @@ folder the cluster names in ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of this session; raises when none is configured."""
+    """The shared checkpoint folder of this session.
+
+    Read from the session (``spark.checkpoint.dir`` or ``setCheckpointDir``).  Only a
+    local-mode session without one gets a fresh folder of its own; on a cluster an
+    unset folder is an error, since a machine-local path is not shared.
+    """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
         if root:
             spark.sparkContext.setCheckpointDir(root)
             root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        # One machine: a fresh local folder is shared by every task of the session.
+        root = tempfile.mkdtemp(prefix="rankframe-checkpoints-")
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
