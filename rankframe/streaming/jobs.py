@@ -140,7 +140,9 @@ def late_rows_watermark_stream(
     """Daily TAVG means per station, keyed by reading date with a watermark of
     ``delay``: a day is final once the feed has moved ``delay`` past it, rows for
     older days are dropped, and each final day is appended once.  State holds only
-    the open days."""
+    the open days.  Spark judges lateness against the watermark of the previous
+    micro-batch, so a row is dropped once the feed has moved ``delay`` past its day
+    at least one micro-batch before it arrives."""
     rows = feed.where(
         (F.col("element") == "TAVG") & (F.col("value") != MISSING_VALUE) & F.col("q_flag").isNull()
     ).withColumn("obs_day", F.timestamp_seconds(F.unix_date(reading_date("obs_date")) * 86400))
