@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rankframe.functions.geo import haversine_km
 from rankframe.operators.aggregate import one_row_per_key
 from rankframe.operators.joins import (
     join_case_insensitive,
@@ -290,6 +291,40 @@ def unranked_cities_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def city_station_distance(features: DataFrame, stations: DataFrame, cities: DataFrame) -> DataFrame:
+    """Distance from each ranked city to the station kept for it.
+
+    A name match can link a city to a station far away (a station named after
+    another place of the same name); the distance flags such links.  A feature row
+    stands for every cities row with its city and state name, so the distance is to
+    the nearest of them.  Both sides are keyed joins; the cities side is projected
+    to names and positions and broadcast when its size is checked small.
+    """
+    st = stations.select(
+        F.col("station_id").alias("_s_id"), F.col("lat").alias("_s_lat"), F.col("lng").alias("_s_lng")
+    )
+    c = size_checked_broadcast(
+        cities.select(
+            F.col("city").alias("_c_city"),
+            F.col("state_name").alias("_c_state"),
+            F.col("lat").alias("_c_lat"),
+            F.col("lng").alias("_c_lng"),
+        )
+    )
+    f = features.select("city", "state_name", "station_id")
+    j = f.join(st, f["station_id"] == st["_s_id"]).join(
+        c, (F.col("city") == F.col("_c_city")) & (F.col("state_name") == F.col("_c_state"))
+    )
+    d = haversine_km(F.col("_c_lat"), F.col("_c_lng"), F.col("_s_lat"), F.col("_s_lng"))
+    return j.groupBy("city", "state_name", "station_id").agg(F.min(d).alias("distance_km"))
+
+
+def city_station_distance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return city_station_distance(
+        features_from_tables(spark, data_dir), tables.stations(spark, data_dir), tables.cities(spark, data_dir)
+    )
+
+
 # ---------------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) over the input tables, used to test the jobs.
 
@@ -388,3 +423,14 @@ SELECT c.id AS city_id, c.city, c.state_id,
     WHEN NOT EXISTS (SELECT 1 FROM i WHERE i.state = c.state_name) THEN 'no_income'
     ELSE 'joined' END AS stage
 FROM c"""
+
+CITY_STATION_DISTANCE_SQL = f"""{CANDIDATES_PREFIX_SQL}, {CITY_FEATURES_CTE_SQL},
+cl AS (SELECT nullif(trim(city), '') AS city, nullif(trim(state_name), '') AS state_name, lat, lng FROM cities)
+SELECT f.city, f.state_name, f.station_id,
+       min(2 * 6371.0088 * asin(least(1.0, sqrt(
+         pow(sin((radians(st.lat) - radians(cl.lat)) / 2), 2)
+         + cos(radians(cl.lat)) * cos(radians(st.lat)) * pow(sin((radians(st.lng) - radians(cl.lng)) / 2), 2)))))
+       AS distance_km
+FROM feat f JOIN st ON f.station_id = st.station_id
+JOIN cl ON f.city = cl.city AND f.state_name = cl.state_name
+GROUP BY f.city, f.state_name, f.station_id"""

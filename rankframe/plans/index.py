@@ -341,6 +341,36 @@ def trimmed_outlier_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return trimmed_outlier_index(features_from_tables(spark, data_dir))
 
 
+def rank_stability(yearly: DataFrame) -> DataFrame:
+    """For each yearly ranking row, the same city's rank in the year before and the
+    change (positive when the city moved up).  A keyed self-join on (city, state,
+    year - 1); the station kept for a city may differ between years."""
+    prev = yearly.select(
+        F.col("city").alias("_p_city"),
+        F.col("state").alias("_p_state"),
+        (F.col("year") + 1).alias("_p_year"),
+        F.col("rank").alias("previous_rank"),
+    )
+    j = yearly.join(
+        prev,
+        (F.col("city") == F.col("_p_city")) & (F.col("state") == F.col("_p_state")) & (F.col("year") == F.col("_p_year")),
+        "left",
+    )
+    return j.select(
+        "year",
+        "city",
+        "state",
+        "station_id",
+        "rank",
+        "previous_rank",
+        (F.col("previous_rank") - F.col("rank")).cast("bigint").alias("rank_change"),
+    )
+
+
+def index_rank_stability_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rank_stability(happiness_index_by_year_job(spark, data_dir))
+
+
 # ---------------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) over the input tables, used to test the jobs.
 
@@ -487,3 +517,8 @@ SELECT CAST(yr AS INT) AS year,
        CAST(row_number() OVER (PARTITION BY yr ORDER BY happiness_score DESC, city, state, station_id) AS BIGINT)
        AS rank, city, state, station_id, happiness_score
 FROM scored"""
+
+INDEX_RANK_STABILITY_SQL = f"""WITH yearly AS ({HAPPINESS_INDEX_BY_YEAR_SQL})
+SELECT a.year, a.city, a.state, a.station_id, a.rank, b.rank AS previous_rank,
+       CAST(b.rank - a.rank AS BIGINT) AS rank_change
+FROM yearly a LEFT JOIN yearly b ON a.city = b.city AND a.state = b.state AND a.year = b.year + 1"""

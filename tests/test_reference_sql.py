@@ -30,6 +30,8 @@ CASES = [
     (features.unmatched_stations_job, features.UNMATCHED_STATIONS_SQL),
     (features.city_match_fanout_job, features.CITY_MATCH_FANOUT_SQL),
     (features.unranked_cities_job, features.UNRANKED_CITIES_SQL),
+    (features.city_station_distance_job, features.CITY_STATION_DISTANCE_SQL),
+    (index.index_rank_stability_job, index.INDEX_RANK_STABILITY_SQL),
     (index.happiness_index_job, index.HAPPINESS_INDEX_SQL),
     (index.happiness_index_distance_job, index.HAPPINESS_INDEX_DISTANCE_SQL),
     (index.happiness_index_minmax_job, index.HAPPINESS_INDEX_MINMAX_SQL),
