@@ -69,7 +69,7 @@ def test_regression_matches_least_squares(spark, sf001):
     assert checked > 0
 
 
-def _trimmed_reference(v: pd.DataFrame) -> tuple[pd.DataFrame, int]:
+def _trimmed_brute_force(v: pd.DataFrame) -> tuple[pd.DataFrame, int]:
     cols = ["f_temp", "f_cost", "f_density", "f_income", "f_population"]
     cur, rounds = v.copy(), 0
     while True:
@@ -94,7 +94,7 @@ def test_trimmed_outlier_index_matches_brute_force(spark, folder):
 
     data_dir = f"{data_root()}/{folder}"
     v = feature_vectors(features_from_tables(spark, data_dir)).toPandas()
-    expected, rounds = _trimmed_reference(v)
+    expected, rounds = _trimmed_brute_force(v)
     got = index.trimmed_outlier_index_job(spark, data_dir).toPandas()
     assert len(got) == len(expected)
     assert set(got.rounds) <= {rounds}
