@@ -157,18 +157,19 @@ def happiness_index_grouped(features: DataFrame, groups: Sequence[str], mode: st
     return ranked.select(*groups, *RANKING_COLUMNS)
 
 
-def trimmed_outlier_index(features: DataFrame, threshold: float = OUTLIER_Z, max_rounds: int = 1000) -> DataFrame:
+def trimmed_outlier_index(features: DataFrame, threshold: float = OUTLIER_Z) -> DataFrame:
     """Repeatedly drop rows with any feature |z| > ``threshold`` (statistics of the
     current rows) until a round drops nothing, then rank the rest as the index does.
 
     Each round is one distributed aggregate and filter; the kept rows are frozen to a
     checkpoint so lineage does not grow with the rounds.  Only counts reach the
-    driver.  ``rounds`` is the number of rounds that removed rows.
+    driver.  ``rounds`` is the number of rounds that removed rows; every such round
+    removes at least one row, so the loop ends after at most N rounds.
     """
     current = freeze(require_features(feature_vectors(features)))
     n_current = current.count()
     rounds = 0
-    while rounds < max_rounds:
+    while True:
         z = zscores(current)
         outlier = F.lit(False)
         for c in Z_COLUMNS:
