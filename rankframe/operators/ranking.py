@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rankframe.operators.joins import size_checked_broadcast
 from rankframe.session import freeze
 
 
@@ -56,8 +57,8 @@ def rank_within_groups(
     """
     numbered = row_numbers(df, [*[F.col(g).asc_nulls_first() for g in groups], *order], "_global")
     renamed = {g: f"_g{i}" for i, g in enumerate(groups)}
-    firsts = numbered.groupBy(*[F.col(g).alias(r) for g, r in renamed.items()]).agg(
-        F.min("_global").alias("_group_first")
+    firsts = size_checked_broadcast(
+        numbered.groupBy(*[F.col(g).alias(r) for g, r in renamed.items()]).agg(F.min("_global").alias("_group_first"))
     )
     joined = numbered.join(firsts, [F.col(g).eqNullSafe(F.col(r)) for g, r in renamed.items()])
     return joined.select(

@@ -101,17 +101,21 @@ def city_station_candidates(
     """Every combination of matching rows through the five inner joins, in the
     eleven feature columns (plus any ``carry`` key columns of ``totals``, in front).
 
-    Totals are aggregated before the first join, so the joins see one row per
-    station.  Lookup sides are projected to their join and value columns and
+    Totals are aggregated before they are joined, so the joins see one row per
+    station (and carried key).  The station-to-city name match runs on the station
+    list alone; the inner joins commute, so the result is the same as joining the
+    totals first.  Lookup sides are projected to their join and value columns and
     broadcast when their size is checked small.
     """
     carry = list(carry or [])
     st = stations.select("station_id", "state_id", "station_name")
-    j1 = st.join(totals, "station_id", "inner")
     c = size_checked_broadcast(
         cities.select("city", F.col("state_id").alias("_c_state"), "state_name", "population")
     )
-    j2 = join_name_contains(j1, c, "state_id", "_c_state", "station_name", "city").drop("_c_state")
+    # The name match depends on station attributes only, so it runs once per
+    # station; the totals (possibly one row per station and period) join after it.
+    matched = join_name_contains(st, c, "state_id", "_c_state", "station_name", "city").drop("_c_state")
+    j2 = matched.join(totals, "station_id", "inner")
     d = size_checked_broadcast(
         density.select(F.col("city").alias("_d_city"), F.col("state").alias("_d_state"), "pop_density")
     )
