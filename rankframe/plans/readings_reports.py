@@ -307,6 +307,18 @@ def temperature_anomalies(
     return j.select("station_id", "obs_date", "obs_time", "value", z.alias("z")).where(F.abs(F.col("z")) > threshold)
 
 
+def station_element_coverage(current: DataFrame, days_per_year: int = DAYS_PER_YEAR) -> DataFrame:
+    """Share of days per year on which each station has a current reading of each
+    element: which stations can feed the daily average, the min/max variant or the
+    precipitation reports.  Days are reduced per station, element and date first."""
+    days = current.select("station_id", "element", "obs_date").distinct()
+    per_year = days.groupBy("station_id", "element", year_of("obs_date").alias("year")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("days")
+    )
+    return per_year.select(
+        "station_id", "element", "year", "days", (F.col("days") / F.lit(float(days_per_year))).alias("coverage")
+    )
+
 # ---------------------------------------------------------------------------------
 # Jobs
 
@@ -387,6 +399,10 @@ def state_mean_temperature_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return state_mean_temperature(_current(spark, data_dir, ["TAVG"]), tables.stations(spark, data_dir))
 
 
+def station_element_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return station_element_coverage(_current(spark, data_dir, None))
+
+
 def temperature_anomalies_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return temperature_anomalies(_current(spark, data_dir, ["TAVG"]))
 
@@ -521,3 +537,8 @@ s AS (SELECT station_id, m, avg(value) AS mu, stddev_pop(value) AS sd, count(*)
 SELECT t.station_id, t.obs_date, t.obs_time, t.value, (t.value - s.mu) / s.sd AS z
 FROM t JOIN s ON t.station_id = s.station_id AND t.m = s.m
 WHERE abs((t.value - s.mu) / s.sd) > 3"""
+
+STATION_ELEMENT_COVERAGE_SQL = f"""{_W}
+SELECT station_id, element, CAST(substr(obs_date, 1, 4) AS INT) AS year,
+       CAST(count(DISTINCT obs_date) AS BIGINT) AS days, count(DISTINCT obs_date) / 365.0 AS coverage
+FROM cur GROUP BY 1, 2, 3"""
