@@ -9,6 +9,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import types as T
@@ -33,33 +34,57 @@ ALERT_STATE = T.StructType(
 )
 
 
+# Stand-in for "no value yet" in the int64 arrays below.
+_NONE = np.iinfo(np.int64).min
+
+
 def record_highs(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Per station: rows above every value with a strictly earlier ingest_ts.
 
     State is three numbers: the maximum over rows before the latest arrival time
     seen, that time, and the maximum at that time.  Rows of one arrival time are
     not compared with each other, even across micro-batches.
+
+    Vectorized over the micro-batch: the maximum per arrival time, a running
+    maximum over earlier arrival times (seeded from the state), and one comparison
+    per row.  The feed arrives in ingest_ts order, so a batch never starts before
+    the stored time.
     """
-    below, last_ts, at_last = (None, None, None)
+    below, last_ts, at_last = _NONE, None, _NONE
     if state.exists:
-        below, last_ts, at_last = state.get
-    rows = pd.concat(list(batches), ignore_index=True).sort_values("ingest_ts", kind="stable")
-    out = []
-    for ts, group in rows.groupby("ingest_ts", sort=True):
-        if last_ts is None or ts > last_ts:
-            if at_last is not None:
-                below = at_last if below is None else max(below, at_last)
-            last_ts, at_last = ts.to_pydatetime(), None
-        if below is not None:
-            hits = group[group["value"] > below]
-            if len(hits):
-                hits = hits.assign(previous_max=below)
-                out.append(hits)
-        group_max = int(group["value"].max())
-        at_last = group_max if at_last is None else max(at_last, group_max)
-    state.update((None if below is None else int(below), last_ts, None if at_last is None else int(at_last)))
-    if out:
-        alerts = pd.concat(out, ignore_index=True)
+        b, t, a = state.get
+        below = _NONE if b is None else int(b)
+        last_ts = t
+        at_last = _NONE if a is None else int(a)
+    rows = pd.concat(list(batches), ignore_index=True)
+    if rows.empty:
+        return
+    rows = rows.sort_values("ingest_ts", kind="stable").reset_index(drop=True)
+    ts = rows["ingest_ts"].to_numpy()
+    values = rows["value"].to_numpy(dtype=np.int64)
+    times, starts = np.unique(ts, return_index=True)
+    group = np.searchsorted(times, ts)
+    group_max = np.maximum.reduceat(values, starts)
+    if last_ts is not None and times[0] == np.datetime64(last_ts):
+        group_max[0] = max(int(group_max[0]), at_last)
+        base = below
+    else:
+        base = max(below, at_last)
+    earlier = np.empty_like(group_max)
+    earlier[0] = _NONE
+    earlier[1:] = np.maximum.accumulate(group_max)[:-1]
+    below_group = np.maximum(earlier, base)
+    row_below = below_group[group]
+    hit = (row_below != _NONE) & (values > row_below)
+    state.update(
+        (
+            None if below_group[-1] == _NONE else int(below_group[-1]),
+            pd.Timestamp(times[-1]).to_pydatetime(),
+            int(group_max[-1]),
+        )
+    )
+    if hit.any():
+        alerts = rows.loc[hit].assign(previous_max=row_below[hit])
         yield alerts[[f.name for f in ALERT_SCHEMA.fields]]
 
 
