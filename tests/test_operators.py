@@ -216,3 +216,18 @@ def test_null_feature_fails(spark):
                                "f_cost double, f_density double, f_income double, f_population double")
     with pytest.raises(PySparkException):
         require_features(df).collect()
+
+
+def test_small_helpers(spark):
+    from rankframe.functions.text import composite_label
+    from rankframe.operators.aggregate import mean_from_totals
+    from rankframe.operators.ranking import sort_by_score
+
+    df = spark.createDataFrame([("Alder", "AA", "S01", 10, 4), ("Reno", "BB", "S04", 5, 0)],
+                               "city string, state string, sid string, total bigint, n bigint")
+    labels = [r.l for r in df.select(composite_label("city", "state", "sid").alias("l")).orderBy("l").collect()]
+    assert labels == ["Alder, AA, S01", "Reno, BB, S04"]
+    means = {r.city: r.mean for r in mean_from_totals(df, "total", "n").collect()}
+    assert means == {"Alder": 2.5, "Reno": None}
+    scores = spark.createDataFrame([("b", 1.0), ("a", 1.0), ("c", 2.0)], "k string, s double")
+    assert [r.k for r in sort_by_score(scores, "s", ["k"]).collect()] == ["c", "a", "b"]

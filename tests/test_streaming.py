@@ -122,3 +122,13 @@ def test_incremental_totals_restart(spark, scratch, feed):
     assert _rows(first) == _rows(again)
     final = incremental.add_new_readings(df, store, T0 + dt.timedelta(days=2))
     assert _rows(final) == _rows(station_totals(df))
+
+
+def test_compacted_change_log_equals_current_table(spark, scratch, feed):
+    from rankframe.streaming.tables import compact_keyed_table, read_keyed_table
+
+    df, landing, chunks = feed
+    out = _run_with_restart(spark, scratch, landing, chunks, jobs.station_totals_stream)
+    snapshot = os.path.join(scratch, "snapshot")
+    compact_keyed_table(spark, out, ["station_id"], snapshot)
+    assert _rows(spark.read.parquet(snapshot)) == _rows(read_keyed_table(spark, out, ["station_id"]))
