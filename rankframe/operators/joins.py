@@ -21,7 +21,10 @@ def size_checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) ->
 
     The check is a ``limit(max_rows + 1).count()`` on the already-projected side,
     so it reads at most ``max_rows + 1`` rows; a larger side is returned as is and
-    joins by shuffle.
+    joins by shuffle.  Use it for sides that are cheap to count -- scans of lookup
+    tables or checkpointed data.  A side that is itself an aggregate over large input
+    is left to adaptive execution, which measures the materialized side at run time
+    and broadcasts it when small, without computing it twice.
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df

@@ -30,12 +30,17 @@ READING_COLUMNS = [
 # Marker of a missing value in the feed.
 MISSING_VALUE = -9999
 
-_EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
-
-
 def ingest_micros(ts: str = "ingest_ts") -> Column:
-    """Microseconds since 1970 of a timestamp without time zone (no zone applied)."""
-    return F.expr(f"timestampdiff(MICROSECOND, {_EPOCH_NTZ}, {ts})")
+    """Microseconds since 1970 of a timestamp without time zone.
+
+    Built from the date and the time-of-day fields, which read a zone-less
+    timestamp as written, so the result does not depend on the session time zone
+    (a cast to a zoned timestamp would shift or merge wall-clock times around
+    daylight-saving changes)."""
+    return F.expr(
+        f"unix_date(to_date({ts})) * 86400000000L + hour({ts}) * 3600000000L"
+        f" + minute({ts}) * 60000000L + CAST(date_part('SECOND', {ts}) * 1000000 AS BIGINT)"
+    )
 
 
 def version_order() -> Column:

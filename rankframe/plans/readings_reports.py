@@ -284,7 +284,8 @@ def temperature_anomalies(
     """TAVG readings more than ``threshold`` population deviations from their
     station's calendar-month mean (groups of at least ``min_readings`` with a
     positive deviation).  Statistics are a grouped aggregate joined back on
-    (station, month), broadcast when their size is checked small."""
+    (station, month); adaptive execution broadcasts them when the materialized
+    aggregate is small and splits a skewed station otherwise."""
     t = current.where(F.col("element") == "TAVG").withColumn(
         "_month", F.substring("obs_date", 5, 2).cast("int")
     )
@@ -299,10 +300,7 @@ def temperature_anomalies(
         )
         .where((F.col("_n") >= min_readings) & (F.col("_sd") > 0) & (F.col("_lo") != F.col("_hi")))
     )
-    j = t.join(
-        size_checked_broadcast(stats),
-        (t["station_id"] == stats["_s_station"]) & (t["_month"] == stats["_s_month"]),
-    )
+    j = t.join(stats, (t["station_id"] == stats["_s_station"]) & (t["_month"] == stats["_s_month"]))
     z = (F.col("value") - F.col("_mean")) / F.col("_sd")
     return j.select("station_id", "obs_date", "obs_time", "value", z.alias("z")).where(F.abs(F.col("z")) > threshold)
 

@@ -231,3 +231,21 @@ def test_small_helpers(spark):
     assert means == {"Alder": 2.5, "Reno": None}
     scores = spark.createDataFrame([("b", 1.0), ("a", 1.0), ("c", 2.0)], "k string, s double")
     assert [r.k for r in sort_by_score(scores, "s", ["k"]).collect()] == ["c", "a", "b"]
+
+
+def test_ingest_micros_ignores_session_time_zone(spark):
+    from datetime import datetime as dt
+
+    from rankframe.operators.readings import ingest_micros
+
+    # made-up arrival times, one inside a daylight-saving gap of New York
+    rows = [(dt(2019, 3, 10, 2, 30, 0, 123456),), (dt(2019, 11, 3, 1, 30),), (dt(1970, 1, 1, 0, 0, 1),)]
+    df = spark.createDataFrame(rows, "ingest_ts timestamp_ntz")
+    expected = [(r[0] - dt(1970, 1, 1)) // __import__("datetime").timedelta(microseconds=1) for r in rows]
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ["UTC", "America/New_York", "Asia/Kolkata"]:
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            assert [r.us for r in df.select(ingest_micros().alias("us")).collect()] == expected
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
