@@ -89,37 +89,29 @@ def city_state_income(cities: DataFrame, income: DataFrame) -> DataFrame:
     return j.select("city_id", "city", "state_name", "median_income")
 
 
-def city_station_candidates(
-    totals: DataFrame,
+def linked_stations(
     stations: DataFrame,
     cities: DataFrame,
     density: DataFrame,
     cost: DataFrame,
     income: DataFrame,
-    carry: list[str] | None = None,
 ) -> DataFrame:
-    """Every combination of matching rows through the five inner joins, in the
-    eleven feature columns (plus any ``carry`` key columns of ``totals``, in front).
+    """Station and city pairs that pass the name match and the three lookup joins.
 
-    Totals are aggregated before they are joined, so the joins see one row per
-    station (and carried key).  The station-to-city name match runs on the station
-    list alone; the inner joins commute, so the result is the same as joining the
-    totals first.  Lookup sides are projected to their join and value columns and
+    None of these joins involves the readings, so this part depends on the lookup
+    tables only: a continuously updated ranking computes it once, and the totals
+    join last.  Lookup sides are projected to their join and value columns and
     broadcast when their size is checked small.
     """
-    carry = list(carry or [])
     st = stations.select("station_id", "state_id", "station_name")
     c = size_checked_broadcast(
         cities.select("city", F.col("state_id").alias("_c_state"), "state_name", "population")
     )
-    # The name match depends on station attributes only, so it runs once per
-    # station; the totals (possibly one row per station and period) join after it.
     matched = join_name_contains(st, c, "state_id", "_c_state", "station_name", "city").drop("_c_state")
-    j2 = matched.join(totals, "station_id", "inner")
     d = size_checked_broadcast(
         density.select(F.col("city").alias("_d_city"), F.col("state").alias("_d_state"), "pop_density")
     )
-    j3 = join_case_insensitive(j2, d, [("city", "_d_city"), ("state_name", "_d_state")]).drop(
+    j3 = join_case_insensitive(matched, d, [("city", "_d_city"), ("state_name", "_d_state")]).drop(
         "_d_city", "_d_state"
     )
     k = size_checked_broadcast(
@@ -129,8 +121,34 @@ def city_station_candidates(
     i = size_checked_broadcast(
         income.select(F.col("state").alias("_i_state"), F.col("median").cast("double").alias("median_income"))
     )
-    j5 = join_exact(j4, i, [("state_name", "_i_state")]).drop("_i_state")
-    return j5.select(*carry, *FEATURE_COLUMNS)
+    return join_exact(j4, i, [("state_name", "_i_state")]).drop("_i_state")
+
+
+def attach_totals(linked: DataFrame, totals: DataFrame, carry: list[str] | None = None) -> DataFrame:
+    """Join station totals (one row per station, and per ``carry`` key) to linked
+    station and city pairs; the eleven feature columns, ``carry`` keys in front."""
+    carry = list(carry or [])
+    return linked.join(totals, "station_id", "inner").select(*carry, *FEATURE_COLUMNS)
+
+
+def city_station_candidates(
+    totals: DataFrame,
+    stations: DataFrame,
+    cities: DataFrame,
+    density: DataFrame,
+    cost: DataFrame,
+    income: DataFrame,
+    carry: list[str] | None = None,
+) -> DataFrame:
+    """Every combination of matching rows through the five inner joins, in the
+    eleven feature columns (plus any ``carry`` key columns of ``totals``, in front).
+
+    Totals are aggregated before they are joined, so the joins see one row per
+    station (and carried key).  The inner joins commute, so linking stations to
+    cities first and joining the totals last gives the same rows as the order
+    stations, totals, cities, density, cost, income.
+    """
+    return attach_totals(linked_stations(stations, cities, density, cost, income), totals, carry)
 
 
 def city_features(candidates: DataFrame, carry: list[str] | None = None) -> DataFrame:

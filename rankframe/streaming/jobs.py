@@ -32,8 +32,9 @@ from rankframe.operators.readings import (
     ingest_micros,
     version_order,
 )
-from rankframe.plans.features import city_features, city_station_candidates
+from rankframe.plans.features import attach_totals, city_features, linked_stations
 from rankframe.plans.index import happiness_index
+from rankframe.session import freeze
 from rankframe.sources import tables
 from rankframe.streaming.record_highs import ALERT_SCHEMA, ALERT_STATE, record_highs
 from rankframe.streaming.tables import BATCH_COLUMN, changelog_writer, read_keyed_table
@@ -198,7 +199,8 @@ def happiness_index_continuous(
     feed: DataFrame, data_dir: str, out: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Keep running station totals (checkpointed) and, after each micro-batch,
-    recompute the ranking from all totals so far with the static lookup tables and
+    recompute the ranking from all totals so far with the static lookup tables
+    (linked to the stations once per run, then joined to the current totals) and
     publish it as ``<out>/ranking/batch=<id>``; the newest batch is the current
     ranking (``read_published_ranking``)."""
     spark = feed.sparkSession
@@ -206,19 +208,21 @@ def happiness_index_continuous(
     ranking_dir = f"{out.rstrip('/')}/ranking"
     write_totals = changelog_writer(totals_log)
 
+    # The lookup tables are static: link stations to cities once, per run.
+    linked = freeze(
+        linked_stations(
+            tables.stations(spark, data_dir),
+            tables.cities(spark, data_dir),
+            tables.city_density(spark, data_dir),
+            tables.living_cost(spark, data_dir),
+            tables.state_income(spark, data_dir),
+        )
+    )
+
     def publish(batch: DataFrame, batch_id: int) -> None:
         write_totals(batch, batch_id)
         totals = read_station_totals(spark, totals_log)
-        feats = city_features(
-            city_station_candidates(
-                totals,
-                tables.stations(spark, data_dir),
-                tables.cities(spark, data_dir),
-                tables.city_density(spark, data_dir),
-                tables.living_cost(spark, data_dir),
-                tables.state_income(spark, data_dir),
-            )
-        )
+        feats = city_features(attach_totals(linked, totals))
         happiness_index(feats).write.mode("overwrite").parquet(f"{ranking_dir}/{BATCH_COLUMN}={int(batch_id)}")
 
     totals = (
