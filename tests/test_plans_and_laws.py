@@ -76,3 +76,23 @@ def test_no_window_over_all_rows_in_ranking(spark, sf001):
     windows = [line for line in plan.splitlines() if "Window [" in line]
     # the only unpartitioned window runs over one row per sorted partition
     assert windows and all("_part" in line for line in windows)
+
+
+def test_hot_keys_are_combined_before_the_shuffle(spark):
+    from rankframe.operators.aggregate import one_row_per_key
+    from rankframe.operators.readings import latest_versions
+    from rankframe.plans.totals import station_totals
+
+    # made-up feed where one station holds a third of the rows
+    rows = [("HOT", "20190101", "TAVG", i % 7, None, None, None, "0700", None) for i in range(300)]
+    rows += [(f"S{i}", "20190101", "TAVG", i, None, None, None, None, None) for i in range(600)]
+    obs = spark.createDataFrame(
+        rows,
+        "station_id string, obs_date string, element string, value bigint, m_flag string, q_flag string, "
+        "s_flag string, obs_time string, ingest_ts timestamp_ntz",
+    ).repartition(4)
+    for df in [station_totals(obs), latest_versions(obs), one_row_per_key(obs, ["station_id"], ["obs_date"])]:
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "partial_" in plan
+    hot = latest_versions(obs).where("station_id = 'HOT'").collect()
+    assert len(hot) == 1 and hot[0].value == 6
