@@ -132,3 +132,53 @@ def test_compacted_change_log_equals_current_table(spark, scratch, feed):
     snapshot = os.path.join(scratch, "snapshot")
     compact_keyed_table(spark, out, ["station_id"], snapshot)
     assert _rows(spark.read.parquet(snapshot)) == _rows(read_keyed_table(spark, out, ["station_id"]))
+
+
+def _land_table_in_chunks(spark, obs, landing, chunks=3):
+    """Write a table's rows as ``chunks`` files in arrival order."""
+    from rankframe.operators.readings import ingest_micros
+
+    lo, hi = obs.select(F.min(ingest_micros()), F.max(ingest_micros())).first()
+    bounds = [lo + (hi - lo) * (i + 1) // chunks for i in range(chunks)]
+    bounds[-1] = hi
+    prev = None
+    for i, b in enumerate(bounds):
+        cond = ingest_micros() <= F.lit(b)
+        if prev is not None:
+            cond = cond & (ingest_micros() > F.lit(prev))
+        obs.where(cond).coalesce(1).write.parquet(f"{landing}/part-{i:04d}")
+        prev = b
+
+
+def test_daily_state_means_and_continuous_index_on_tables(spark, sf0001, scratch):
+    from rankframe.plans.features import features_from_tables
+    from rankframe.plans.index import happiness_index
+    from rankframe.sources import tables
+
+    obs = tables.observations(spark, sf0001)
+    stations = tables.stations(spark, sf0001)
+    landing = os.path.join(scratch, "landing")
+    _land_table_in_chunks(spark, obs, landing)
+    feed = jobs.feed_stream(spark, f"{landing}/part-*", 1)
+
+    out = os.path.join(scratch, "state_means")
+    jobs.run_until_caught_up(jobs.daily_state_means_stream(feed, stations, out, os.path.join(scratch, "c1")))
+    rows = obs.where((F.col("element") == "TAVG") & (F.col("value") != -9999) & F.col("q_flag").isNull()).join(
+        stations.where(F.col("state_id").isNotNull()).select("station_id", "state_id"), "station_id"
+    )
+    expected = rows.groupBy("state_id", "obs_date").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n"), (F.avg("value") / 10.0).alias("mean_c")
+    )
+    got = {(r.state_id, r.obs_date): (r.n, r.mean_c) for r in jobs.read_daily_state_means(spark, out).collect()}
+    exp = {(r.state_id, r.obs_date): (r.n, r.mean_c) for r in expected.collect()}
+    assert got.keys() == exp.keys()
+    for k, (n, m) in exp.items():
+        assert got[k][0] == n and got[k][1] == pytest.approx(m)
+
+    out2 = os.path.join(scratch, "continuous")
+    jobs.run_until_caught_up(jobs.happiness_index_continuous(feed, sf0001, out2, os.path.join(scratch, "c2")))
+    published = jobs.read_published_ranking(spark, out2)
+    batch = happiness_index(features_from_tables(spark, sf0001))
+    assert sorted((r.rank, r.city, r.state, r.station_id) for r in published.collect()) == sorted(
+        (r.rank, r.city, r.state, r.station_id) for r in batch.collect()
+    )
