@@ -124,12 +124,14 @@ def write_csv(
 
 
 def write_ranking(
-    ranking: DataFrame, path: str, sep: str = RANKING_SEP, single_file: bool = True
+    ranking: DataFrame, path: str, sep: str = RANKING_SEP, single_file: bool = False
 ) -> None:
     """Write a ranking in rank order with the upper-case header, overwriting ``path``.
 
-    With ``single_file`` one task sorts and writes the file; otherwise the rows are
-    range-partitioned on rank and the part files, in name order, are in rank order.
+    By default the rows are range-partitioned on rank and written in parallel: the
+    part files, in name order, hold consecutive rank ranges, each with the header.
+    ``single_file`` sorts and writes everything in one task, for small rankings
+    that must be one file.
     """
     named = ranking.select(
         *[F.col(c).alias(h) for (c, _), h in zip(RANKING_COLUMNS, RANKING_HEADER)]

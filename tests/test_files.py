@@ -51,11 +51,17 @@ def test_feature_file_and_ranking_file_round_trip(spark, sf0001, scratch):
     rank_path = os.path.join(scratch, "ranking")
     files.write_ranking(ranking, rank_path)
     files.write_ranking(ranking, rank_path)  # overwrites
-    part = [f for f in os.listdir(rank_path) if f.startswith("part-")]
-    with open(os.path.join(rank_path, part[0])) as fh:
-        text = fh.read().splitlines()
-    assert text[0] == "RANK, CITY, STATE, STATION_ID, HAPPINESS_SCORE"
-    assert [int(t.split(", ")[0]) for t in text[1:]] == list(range(1, len(text)))
+    ranks = []
+    for part in sorted(f for f in os.listdir(rank_path) if f.startswith("part-")):
+        with open(os.path.join(rank_path, part)) as fh:
+            text = fh.read().splitlines()
+        if text:
+            assert text[0] == "RANK, CITY, STATE, STATION_ID, HAPPINESS_SCORE"
+            ranks += [int(t.split(", ")[0]) for t in text[1:]]
+    assert ranks == list(range(1, len(ranks) + 1))
+    one = os.path.join(scratch, "ranking_one")
+    files.write_ranking(ranking, one, single_file=True)
+    assert len([f for f in os.listdir(one) if f.startswith("part-")]) == 1
     again = files.scan_ranking(spark, rank_path)
     assert _rows(again) == _rows(ranking)
 
