@@ -317,6 +317,27 @@ def station_element_coverage(current: DataFrame, days_per_year: int = DAYS_PER_Y
         "station_id", "element", "year", "days", (F.col("days") / F.lit(float(days_per_year))).alias("coverage")
     )
 
+def station_gap_report(current: DataFrame, element: str = "TAVG") -> DataFrame:
+    """Runs of missing days inside each station's daily series of ``element``:
+    for every pair of consecutive reporting days more than one day apart, the first
+    and last missing day and the number of missing days.  Readings are reduced to
+    one row per station and day before the per-station window, so the window holds
+    at most one row per calendar day of the span."""
+    days = (
+        current.where(F.col("element") == element)
+        .select("station_id", reading_date("obs_date").alias("d"))
+        .distinct()
+    )
+    w = Window.partitionBy("station_id").orderBy("d")
+    with_prev = days.withColumn("_prev", F.lag("d").over(w))
+    gaps = with_prev.where(F.datediff("d", "_prev") > 1)
+    return gaps.select(
+        "station_id",
+        F.date_add("_prev", 1).alias("gap_start"),
+        F.date_sub("d", 1).alias("gap_end"),
+        (F.datediff("d", "_prev") - 1).cast("bigint").alias("missing_days"),
+    )
+
 # ---------------------------------------------------------------------------------
 # Jobs
 
@@ -401,6 +422,10 @@ def station_element_coverage_job(spark: SparkSession, data_dir: str) -> DataFram
     return station_element_coverage(_current(spark, data_dir, None))
 
 
+def station_gap_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return station_gap_report(_current(spark, data_dir, ["TAVG"]))
+
+
 def temperature_anomalies_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return temperature_anomalies(_current(spark, data_dir, ["TAVG"]))
 
@@ -540,3 +565,10 @@ STATION_ELEMENT_COVERAGE_SQL = f"""{_W}
 SELECT station_id, element, CAST(substr(obs_date, 1, 4) AS INT) AS year,
        CAST(count(DISTINCT obs_date) AS BIGINT) AS days, count(DISTINCT obs_date) / 365.0 AS coverage
 FROM cur GROUP BY 1, 2, 3"""
+
+STATION_GAP_REPORT_SQL = f"""{_W},
+d AS (SELECT DISTINCT station_id, strptime(obs_date, '%Y%m%d')::DATE AS d FROM cur WHERE element = 'TAVG'),
+p AS (SELECT station_id, d, lag(d) OVER (PARTITION BY station_id ORDER BY d) AS prev FROM d)
+SELECT station_id, CAST(prev + 1 AS DATE) AS gap_start, CAST(d - 1 AS DATE) AS gap_end,
+       CAST(d - prev - 1 AS BIGINT) AS missing_days
+FROM p WHERE d - prev > 1"""

@@ -66,6 +66,7 @@ CASES = [
     (readings_reports.state_mean_temperature_job, readings_reports.STATE_MEAN_TEMPERATURE_SQL),
     (readings_reports.temperature_anomalies_job, readings_reports.TEMPERATURE_ANOMALIES_SQL),
     (readings_reports.station_element_coverage_job, readings_reports.STATION_ELEMENT_COVERAGE_SQL),
+    (readings_reports.station_gap_report_job, readings_reports.STATION_GAP_REPORT_SQL),
     (approximate.approx_busiest_stations_job, approximate.APPROX_BUSIEST_STATIONS_SQL),
     (models.tavg_minmax_regression_job, models.TAVG_MINMAX_REGRESSION_SQL),
     (models.imputed_tavg_job, models.IMPUTED_TAVG_SQL),
