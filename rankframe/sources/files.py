@@ -65,9 +65,11 @@ def _require_numbers(df: DataFrame, columns: list[tuple[str, str]], what: str) -
         if dtype == "string":
             out.append(c.alias(name))
         else:
+            converted = c.try_cast(dtype)
             out.append(
                 F.when(c.isNull(), F.raise_error(F.lit(f"{what}: empty value in column {name}")))
-                .otherwise(c.cast(dtype))
+                .when(converted.isNull(), F.raise_error(F.lit(f"{what}: not a number in column {name}")))
+                .otherwise(converted)
                 .cast(dtype)
                 .alias(name)
             )

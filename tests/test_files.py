@@ -97,3 +97,20 @@ def test_totals_text_export(spark, sf0001, scratch):
         sid, total, n = line[1:-1].split(",")
         assert line.startswith("(") and line.endswith(")") and " " not in line
         int(total), int(n)
+
+
+def test_bad_numbers_fail_without_ansi_mode(spark, scratch):
+    path = os.path.join(scratch, "bad_features_lenient")
+    os.makedirs(path)
+    header = ",".join(n for n, _ in files.CITY_FEATURE_COLUMNS)
+    with open(os.path.join(path, "part-0.csv"), "w") as fh:
+        # made-up feature row with a non-numeric population
+        fh.write(header + "\n")
+        fh.write("S2,AA,X,10,2,Bay,Avalon,many,5.0,90.0,50000\n")
+    old = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        with pytest.raises(PySparkException):
+            files.scan_city_features_positional(spark, path).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", old)
