@@ -30,6 +30,17 @@ def size_checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) ->
     return F.broadcast(df) if n <= max_rows else df
 
 
+def size_checked_broadcasts(*dfs: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> list[DataFrame]:
+    """:func:`size_checked_broadcast` for several sides at once: the limited counts
+    of all sides run as one union, so the checks cost one round of tasks."""
+    parts = [df.limit(max_rows + 1).select(F.lit(i).alias("_side")) for i, df in enumerate(dfs)]
+    stacked = parts[0]
+    for part in parts[1:]:
+        stacked = stacked.unionAll(part)
+    counts = {row["_side"]: row["n"] for row in stacked.groupBy("_side").agg(F.count(F.lit(1)).alias("n")).collect()}
+    return [F.broadcast(df) if counts.get(i, 0) <= max_rows else df for i, df in enumerate(dfs)]
+
+
 def join_exact(
     left: DataFrame,
     right: DataFrame,

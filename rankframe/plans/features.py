@@ -27,6 +27,7 @@ from rankframe.operators.joins import (
     join_exact,
     join_name_contains,
     size_checked_broadcast,
+    size_checked_broadcasts,
 )
 from rankframe.operators.ranking import preview_rows
 from rankframe.plans.output import output_path
@@ -104,23 +105,17 @@ def linked_stations(
     broadcast when their size is checked small.
     """
     st = stations.select("station_id", "state_id", "station_name")
-    c = size_checked_broadcast(
-        cities.select("city", F.col("state_id").alias("_c_state"), "state_name", "population")
+    c, d, k, i = size_checked_broadcasts(
+        cities.select("city", F.col("state_id").alias("_c_state"), "state_name", "population"),
+        density.select(F.col("city").alias("_d_city"), F.col("state").alias("_d_state"), "pop_density"),
+        cost.select(F.col("city").alias("_k_city"), F.col("state").alias("_k_state"), "cost_index"),
+        income.select(F.col("state").alias("_i_state"), F.col("median").cast("double").alias("median_income")),
     )
     matched = join_name_contains(st, c, "state_id", "_c_state", "station_name", "city").drop("_c_state")
-    d = size_checked_broadcast(
-        density.select(F.col("city").alias("_d_city"), F.col("state").alias("_d_state"), "pop_density")
-    )
     j3 = join_case_insensitive(matched, d, [("city", "_d_city"), ("state_name", "_d_state")]).drop(
         "_d_city", "_d_state"
     )
-    k = size_checked_broadcast(
-        cost.select(F.col("city").alias("_k_city"), F.col("state").alias("_k_state"), "cost_index")
-    )
     j4 = join_exact(j3, k, [("city", "_k_city"), ("state_id", "_k_state")]).drop("_k_city", "_k_state")
-    i = size_checked_broadcast(
-        income.select(F.col("state").alias("_i_state"), F.col("median").cast("double").alias("median_income"))
-    )
     return join_exact(j4, i, [("state_name", "_i_state")]).drop("_i_state")
 
 

@@ -249,3 +249,16 @@ def test_ingest_micros_ignores_session_time_zone(spark):
             assert [r.us for r in df.select(ingest_micros().alias("us")).collect()] == expected
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_size_checked_broadcasts_respect_the_bound(spark):
+    from rankframe.operators.joins import size_checked_broadcasts
+
+    small = spark.createDataFrame([(i,) for i in range(3)], "k int")
+    large = spark.createDataFrame([(i,) for i in range(10)], "k int")
+    a, b = size_checked_broadcasts(small, large, max_rows=5)
+    big = spark.createDataFrame([(i,) for i in range(20)], "k int")
+    plan_a = big.join(a, "k")._jdf.queryExecution().optimizedPlan().toString()
+    plan_b = big.join(b, "k")._jdf.queryExecution().optimizedPlan().toString()
+    assert "broadcast" in plan_a.lower()
+    assert "broadcast" not in plan_b.lower()
