@@ -372,6 +372,25 @@ def index_rank_stability_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_stability(happiness_index_by_year_job(spark, data_dir))
 
 
+def state_index_trend(yearly: DataFrame) -> DataFrame:
+    """Per state and year: ranked cities, their mean score and the change of that
+    mean from the year before (null when the state had no ranked city then)."""
+    per_year = yearly.groupBy("state", "year").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_cities"), F.avg("happiness_score").alias("mean_score")
+    )
+    prev = per_year.select(
+        F.col("state").alias("_p_state"), (F.col("year") + 1).alias("_p_year"), F.col("mean_score").alias("_p_mean")
+    )
+    j = per_year.join(
+        prev, (F.col("state") == F.col("_p_state")) & (F.col("year") == F.col("_p_year")), "left"
+    )
+    return j.select("state", "year", "n_cities", "mean_score", (F.col("mean_score") - F.col("_p_mean")).alias("change"))
+
+
+def state_index_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return state_index_trend(happiness_index_by_year_job(spark, data_dir))
+
+
 # ---------------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) over the input tables, used to test the jobs.
 
@@ -523,3 +542,9 @@ INDEX_RANK_STABILITY_SQL = f"""WITH yearly AS ({HAPPINESS_INDEX_BY_YEAR_SQL})
 SELECT a.year, a.city, a.state, a.station_id, a.rank, b.rank AS previous_rank,
        CAST(b.rank - a.rank AS BIGINT) AS rank_change
 FROM yearly a LEFT JOIN yearly b ON a.city = b.city AND a.state = b.state AND a.year = b.year + 1"""
+
+STATE_INDEX_TREND_SQL = f"""WITH yearly AS ({HAPPINESS_INDEX_BY_YEAR_SQL}),
+py AS (SELECT state, year, CAST(count(*) AS BIGINT) AS n_cities, avg(happiness_score) AS mean_score
+       FROM yearly GROUP BY state, year)
+SELECT a.state, a.year, a.n_cities, a.mean_score, a.mean_score - b.mean_score AS change
+FROM py a LEFT JOIN py b ON a.state = b.state AND a.year = b.year + 1"""

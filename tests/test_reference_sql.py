@@ -32,6 +32,7 @@ CASES = [
     (features.unranked_cities_job, features.UNRANKED_CITIES_SQL),
     (features.city_station_distance_job, features.CITY_STATION_DISTANCE_SQL),
     (index.index_rank_stability_job, index.INDEX_RANK_STABILITY_SQL),
+    (index.state_index_trend_job, index.STATE_INDEX_TREND_SQL),
     (index.happiness_index_job, index.HAPPINESS_INDEX_SQL),
     (index.happiness_index_distance_job, index.HAPPINESS_INDEX_DISTANCE_SQL),
     (index.happiness_index_minmax_job, index.HAPPINESS_INDEX_MINMAX_SQL),
