@@ -65,15 +65,18 @@ def busiest_stations(obs: DataFrame, share: float = BUSY_SHARE) -> DataFrame:
 
 
 def approx_state_temperature_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate 10th, 50th and 90th percentiles of current TAVG readings per state."""
     cur = current_readings(tables.observations(spark, data_dir), ["TAVG"])
     return state_temperature_quantiles(cur, tables.stations(spark, data_dir))
 
 
 def approx_distinct_stations_per_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated number of distinct stations reporting on each day (HyperLogLog++)."""
     return distinct_stations_per_day(tables.observations(spark, data_dir))
 
 
 def approx_busiest_stations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations holding at least one percent of all feed rows, with their row counts."""
     return busiest_stations(tables.observations(spark, data_dir))
 
 

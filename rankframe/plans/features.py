@@ -239,28 +239,34 @@ def clean_stations_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stations_with_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The station list joined to each station's TAVG totals."""
     return stations_with_totals(
         tables.stations(spark, data_dir), station_totals(tables.observations(spark, data_dir))
     )
 
 
 def station_city_matches_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every station and city pair of one state where the city name occurs in the station name."""
     return station_city_matches(tables.stations(spark, data_dir), tables.cities(spark, data_dir))
 
 
 def city_density_match_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cities with their population density rows, matched ignoring case."""
     return city_density_match(tables.cities(spark, data_dir), tables.city_density(spark, data_dir))
 
 
 def city_cost_match_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cities with their cost-of-living rows, matched exactly on city and state code."""
     return city_cost_match(tables.cities(spark, data_dir), tables.living_cost(spark, data_dir))
 
 
 def city_state_income_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cities with their state's median household income."""
     return city_state_income(tables.cities(spark, data_dir), tables.state_income(spark, data_dir))
 
 
 def city_station_candidates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All station and city rows through the five joins, before one station is kept per city."""
     return candidates_from_tables(spark, data_dir)
 
 
@@ -290,6 +296,7 @@ def unmatched_stations_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def city_match_fanout_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many cities (ids and distinct names) each station's name matches in its state."""
     m = station_city_matches(tables.stations(spark, data_dir), tables.cities(spark, data_dir))
     return m.groupBy("station_id").agg(
         F.countDistinct("city_id").cast("bigint").alias("n_cities"),
@@ -298,6 +305,7 @@ def city_match_fanout_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unranked_cities_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every city, the join stage at which it drops out of the feature table, or 'joined'."""
     return unranked_cities(
         station_totals(tables.observations(spark, data_dir)),
         tables.stations(spark, data_dir),
@@ -337,6 +345,7 @@ def city_station_distance(features: DataFrame, stations: DataFrame, cities: Data
 
 
 def city_station_distance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distance in km from each ranked city to the station kept for it."""
     return city_station_distance(
         features_from_tables(spark, data_dir), tables.stations(spark, data_dir), tables.cities(spark, data_dir)
     )

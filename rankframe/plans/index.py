@@ -229,15 +229,18 @@ def happiness_index_job(spark: SparkSession, data_dir: str, out: str | None = No
 
 
 def happiness_index_distance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranking with temperature scored by distance from 75 F."""
     return happiness_index(features_from_tables(spark, data_dir), mode="distance")
 
 
 def happiness_index_minmax_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranking built from TMIN and TMAX totals instead of TAVG."""
     totals = station_totals(tables.observations(spark, data_dir), DAILY_MIN_MAX)
     return happiness_index(features_from_tables(spark, data_dir, totals))
 
 
 def happiness_index_by_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One ranking per calendar year of readings, with per-year stations, statistics and ranks."""
     obs = tables.observations(spark, data_dir)
     counted = obs.where(F.col("element") == "TAVG").select(
         F.substring("obs_date", 1, 4).alias("_year_text"), "station_id", "value"
@@ -276,16 +279,19 @@ def rank_score_curve_job(spark: SparkSession, data_dir: str, ranking_path: str |
 
 
 def city_feature_vectors_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five oriented features of each ranked city."""
     v = feature_vectors(features_from_tables(spark, data_dir))
     return v.select("city", "state_name", "station_id", *FEATURES.values())
 
 
 def feature_statistics_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, population deviation, minimum and maximum of each feature."""
     v = feature_vectors(features_from_tables(spark, data_dir))
     return feature_statistics(v, FEATURES)
 
 
 def feature_zscores_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The z-score of each feature for each ranked city (null for a constant feature)."""
     v = freeze(feature_vectors(features_from_tables(spark, data_dir)))
     return zscores(v).select("city", "state_name", "station_id", *Z_COLUMNS)
 
@@ -320,25 +326,30 @@ def station_temperature_zscores_job(spark: SparkSession, data_dir: str) -> DataF
 
 
 def happiness_score_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every city's happiness score, 0.0 when it is not ranked."""
     ranking = happiness_index(features_from_tables(spark, data_dir))
     return score_lookup(tables.cities(spark, data_dir), ranking)
 
 
 def happiness_rank_within_state_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The national ranking numbered again within each state."""
     return rank_within_state(happiness_index(features_from_tables(spark, data_dir)))
 
 
 def top_cities_per_state_job(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """The best-ranked cities of each state (three by default)."""
     return rank_within_state(happiness_index(features_from_tables(spark, data_dir))).where(
         F.col("state_rank") <= k
     )
 
 
 def state_happiness_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state: ranked cities, mean score and best city."""
     return state_summary(happiness_index(features_from_tables(spark, data_dir)))
 
 
 def trimmed_outlier_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranking after repeatedly removing cities with a feature beyond three deviations."""
     return trimmed_outlier_index(features_from_tables(spark, data_dir))
 
 
@@ -369,6 +380,7 @@ def rank_stability(yearly: DataFrame) -> DataFrame:
 
 
 def index_rank_stability_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's yearly rank, its rank the year before and the change."""
     return rank_stability(happiness_index_by_year_job(spark, data_dir))
 
 
@@ -388,6 +400,7 @@ def state_index_trend(yearly: DataFrame) -> DataFrame:
 
 
 def state_index_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state and year, the mean score of its ranked cities and its change."""
     return state_index_trend(happiness_index_by_year_job(spark, data_dir))
 
 

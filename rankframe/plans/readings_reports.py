@@ -355,78 +355,97 @@ def latest_readings_job(spark: SparkSession, data_dir: str, out: str | None = No
 
 
 def daily_station_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per station and day: mean TAVG, highest TMAX, lowest TMIN and PRCP total."""
     return daily_station_summary(_current(spark, data_dir, ["TAVG", "TMAX", "TMIN", "PRCP"]))
 
 
 def station_inventory_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which elements each station reports, over which years, and how many rows."""
     return station_inventory(tables.observations(spark, data_dir))
 
 
 def station_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of days per year with a current TAVG reading, for every listed station."""
     return station_coverage(tables.stations(spark, data_dir), _current(spark, data_dir, ["TAVG"]))
 
 
 def duplicate_readings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings delivered more than once, with row and version counts and arrival span."""
     return duplicate_readings(tables.observations(spark, data_dir))
 
 
 def late_readings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed rows that arrived 30 days or more after the day they describe."""
     return late_readings(tables.observations(spark, data_dir))
 
 
 def flagged_readings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station, rows with missing values or failed quality checks, and their share."""
     return flagged_readings(tables.observations(spark, data_dir))
 
 
 def monthly_station_means_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean current TAVG per station and month (YYYYMM), in degrees C."""
     return monthly_station_means(_current(spark, data_dir, ["TAVG"]))
 
 
 def station_monthly_normals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean current TAVG per station and calendar month across years."""
     return station_monthly_normals(_current(spark, data_dir, ["TAVG"]))
 
 
 def annual_station_means_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean current TAVG per station and year, with the change from the year before."""
     return annual_station_means(_current(spark, data_dir, ["TAVG"]))
 
 
 def daily_temperature_range_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Highest TMAX minus lowest TMIN per station and day."""
     return daily_temperature_range(_current(spark, data_dir, ["TMAX", "TMIN"]))
 
 
 def filled_daily_tavg_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily mean temperature per station: measured TAVG, else derived from TMAX and TMIN."""
     return filled_daily_tavg(_current(spark, data_dir, ["TAVG", "TMAX", "TMIN"]))
 
 
 def frost_days_per_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days with a TMIN reading, and days below freezing, per station and year."""
     return frost_days_per_year(_current(spark, data_dir, ["TMIN"]))
 
 
 def monthly_precipitation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precipitation total and wet days per station and month."""
     return monthly_precipitation(_current(spark, data_dir, ["PRCP"]))
 
 
 def heat_streaks_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of at least three consecutive days with TMAX of 32.0 C or more, per station."""
     return heat_streaks(_current(spark, data_dir, ["TMAX"]))
 
 
 def hottest_days_by_state_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten highest current TMAX readings of each state."""
     return hottest_days_by_state(_current(spark, data_dir, ["TMAX"]), tables.stations(spark, data_dir))
 
 
 def state_mean_temperature_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean current TAVG per state and year, with the number of reporting stations."""
     return state_mean_temperature(_current(spark, data_dir, ["TAVG"]), tables.stations(spark, data_dir))
 
 
 def station_element_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of days per year with a current reading, per station and element."""
     return station_element_coverage(_current(spark, data_dir, None))
 
 
 def station_gap_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of missing days in each station's daily TAVG series."""
     return station_gap_report(_current(spark, data_dir, ["TAVG"]))
 
 
 def temperature_anomalies_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """TAVG readings more than three deviations from their station's calendar-month mean."""
     return temperature_anomalies(_current(spark, data_dir, ["TAVG"]))
 
 

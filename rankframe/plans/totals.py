@@ -167,6 +167,7 @@ def station_totals_minmax_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_mean_temperature_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean TAVG reading per station, in tenths of a degree C and in degrees F."""
     return station_mean_temperature(station_totals(tables.observations(spark, data_dir)))
 
 
@@ -180,10 +181,12 @@ def station_totals_text_export_job(
 
 
 def observation_lines_parsed_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw feed lines with at least four fields, split into station, date, element and value text."""
     return observation_lines_parsed(tables.obs_lines(spark, data_dir))
 
 
 def quarantine_observation_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw feed lines the totals job cannot use, with the reason."""
     return quarantine_lines(tables.obs_lines(spark, data_dir))
 
 
