@@ -262,3 +262,29 @@ def test_size_checked_broadcasts_respect_the_bound(spark):
     plan_b = big.join(b, "k")._jdf.queryExecution().optimizedPlan().toString()
     assert "broadcast" in plan_a.lower()
     assert "broadcast" not in plan_b.lower()
+
+
+def test_name_contains_join_matches_a_brute_force_substring_test(spark):
+    import random
+
+    rng = random.Random(7)
+    letters = "abcé "
+    # made-up names over a small alphabet so that many substrings collide
+    stations = [(f"S{i}", rng.choice(["AA", "BB", None]), "".join(rng.choice(letters) for _ in range(rng.randint(0, 12))).upper())
+                for i in range(60)]
+    cities = [("".join(rng.choice(letters) for _ in range(rng.randint(1, 15))), rng.choice(["AA", "BB"]), i) for i in range(40)]
+    st = spark.createDataFrame(stations, "sid string, st string, name string").select(
+        "sid", "st", trim_to_null("name").alias("name")
+    )
+    ct = spark.createDataFrame(cities, "city string, cst string, cid int").select(
+        trim_to_null("city").alias("city"), "cst", "cid"
+    )
+    got = sorted((r.sid, r.cid) for r in join_name_contains(st, ct, "st", "cst", "name", "city").collect())
+    expected = []
+    for sid, s_state, name in stations:
+        name = name.strip()
+        for city, c_state, cid in cities:
+            city = city.strip()
+            if name and city and s_state is not None and s_state == c_state and city.lower() in name.lower():
+                expected.append((sid, cid))
+    assert got == sorted(expected)
