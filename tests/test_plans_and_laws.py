@@ -96,3 +96,18 @@ def test_hot_keys_are_combined_before_the_shuffle(spark):
         assert "partial_" in plan
     hot = latest_versions(obs).where("station_id = 'HOT'").collect()
     assert len(hot) == 1 and hot[0].value == 6
+
+
+@pytest.mark.parametrize(
+    "job", [readings_reports.latest_readings_job, readings_reports.heat_streaks_job, index.happiness_rank_within_state_job]
+)
+def test_results_do_not_depend_on_shuffle_partitions(spark, sf0001, job):
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        a = sorted(tuple(r) for r in job(spark, sf0001).collect())
+        spark.conf.set("spark.sql.shuffle.partitions", "11")
+        b = sorted(tuple(r) for r in job(spark, sf0001).collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    assert a == b
