@@ -288,3 +288,25 @@ def test_name_contains_join_matches_a_brute_force_substring_test(spark):
             if name and city and s_state is not None and s_state == c_state and city.lower() in name.lower():
                 expected.append((sid, cid))
     assert got == sorted(expected)
+
+
+def test_one_row_per_key_matches_brute_force(spark):
+    import random
+
+    rng = random.Random(11)
+    rows = [
+        (rng.choice(["a", "b", "c", None]), rng.choice(["S1", "S2", "S3", None]), rng.choice([1, 2, None]), rng.random())
+        for _ in range(300)
+    ]
+    df = spark.createDataFrame(rows, "k string, sid string, n int, x double").repartition(5)
+    got = {tuple(r)[0]: tuple(r) for r in one_row_per_key(df, ["k"], ["sid"]).collect()}
+
+    def order(r):
+        # nulls sort first, then values ascending, column by column
+        return tuple((v is not None, v) for v in (r[1], r[2], r[3]))
+
+    expected = {}
+    for r in rows:
+        if r[0] not in expected or order(r) < order(expected[r[0]]):
+            expected[r[0]] = r
+    assert got == expected
