@@ -173,7 +173,7 @@ def packing_plan(histogram: np.ndarray) -> np.ndarray:
             if c:
                 matrix[c - 1, k] += 1
     repeats = np.floor(non_negative_least_squares(matrix, wanted) + 1e-6).astype(np.int64) if wanted.any() else []
-    for pattern, count in zip(patterns, repeats):
+    for pattern, count in reversed([*zip(patterns, repeats)]):
         parts = [c for c in pattern if c]
         while count > 0:
             # The longest piece of each cell; the last one is the best fit for the gap that is left.
