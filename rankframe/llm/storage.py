@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,3 +33,28 @@ def bounded_sample(df: DataFrame, key: str, most: int) -> DataFrame:
         return df
     share = int(most / rows * 1_000_000_000)
     return df.where(F.pmod(F.xxhash64(F.col(key), F.lit("sample")), F.lit(1_000_000_000)) < share)
+
+
+#: Places of a key filter; it takes an eighth of this in bytes.
+FILTER_PLACES = 1 << 24
+
+
+def key_filter(keys: DataFrame, name: str) -> np.ndarray:
+    """A filter of fixed size that tells, for almost every absent key, that it is absent.
+
+    Test keys (64-bit integers) with :func:`may_hold`.  However many keys there are, the driver
+    gets at most FILTER_PLACES bits.
+    """
+    place = F.pmod(F.col(name), F.lit(FILTER_PLACES))
+    words = keys.groupBy(F.floor(place / 64).alias("word")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))).alias("bits")
+    )
+    out = np.zeros(FILTER_PLACES // 64, dtype=np.int64)
+    found = words.toPandas()
+    out[found["word"].to_numpy(dtype=np.int64)] = found["bits"].to_numpy(dtype=np.int64)
+    return out
+
+
+def may_hold(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    place = np.mod(keys, FILTER_PLACES)
+    return (bits[place >> 6] >> (place & 63)) & 1 == 1
