@@ -109,8 +109,8 @@ def shingle_weights(docs: DataFrame) -> np.ndarray:
     total = docs.count()
     counted = docs.select("text").mapInArrow(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n"))
     frequency = np.zeros(COUNTERS)
-    rows = counted.toPandas()
-    frequency[rows["counter"].to_numpy(dtype=np.int64)] = np.minimum(rows["n"].to_numpy(dtype=float), total)
+    rows = counted.toArrow()
+    frequency[rows["counter"].to_numpy()] = np.minimum(rows["n"].to_numpy(), total)
     rarity = np.log((1 + total) / (1 + frequency)) / np.log(2 + total)
     return (1 + RARITY * rarity).astype(np.float32)
 

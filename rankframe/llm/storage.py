@@ -50,8 +50,8 @@ def key_filter(keys: DataFrame, name: str) -> np.ndarray:
         F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))).alias("bits")
     )
     out = np.zeros(FILTER_PLACES // 64, dtype=np.int64)
-    found = words.toPandas()
-    out[found["word"].to_numpy(dtype=np.int64)] = found["bits"].to_numpy(dtype=np.int64)
+    found = words.toArrow()
+    out[found["word"].to_numpy()] = found["bits"].to_numpy()
     return out
 
 
