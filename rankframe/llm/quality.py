@@ -30,23 +30,21 @@ _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _SIGNS = "|#$%&*!<>{}[]=_~^\\/@+"
 
 
-def text_statistics(text: Column) -> dict[str, Column]:
-    """Statistics of a whole text; all are 0 for an empty one."""
-    text = F.coalesce(text, F.lit(""))
+def text_statistics(text: Column, words: Column, lines: Column) -> dict[str, Column]:
+    """Statistics of a whole text, given its words and lines too."""
     chars = F.greatest(F.length(text), F.lit(1))
-    words = F.filter(F.split(text, r"\s+"), lambda w: w != "")
-    n = F.greatest(F.size(words), F.lit(1))
-    lines = F.split(text, "\n")
+    n = F.size(words)
     removed = lambda signs: F.length(text) - F.length(F.translate(text, signs, ""))
+    distinct = F.size(F.array_distinct(words))
     return {
-        "log_words": F.log1p(F.size(words)),
+        "log_words": F.log1p(n),
         "word_chars": F.length(text) / n,
         "upper_share": removed(_UPPER) / chars,
         "sign_share": removed(_SIGNS) / chars,
         "digit_share": removed("0123456789") / chars,
         "stop_share": removed(".,;:?") / chars,
-        "distinct_words": F.size(F.array_distinct(words)) / n,
-        "distinct_growth": F.size(F.array_distinct(words)) / F.pow(n, F.lit(0.75)),
+        "distinct_words": distinct / n,
+        "distinct_growth": distinct / F.pow(n, F.lit(0.75)),
         "distinct_lines": F.size(F.array_distinct(lines)) / F.size(lines),
         "words_per_line": F.log1p(n / F.size(lines)),
     }
@@ -61,11 +59,15 @@ FEATURES = [
 def with_statistics(docs: DataFrame) -> DataFrame:
     """``docs`` and a column of each statistic.
 
-    The statistics pass through a generator, so that the optimizer computes each once per text
-    instead of copying it into every rule that uses it.
+    Words, then statistics pass through a generator, so that the optimizer computes each once
+    per text instead of copying it into every expression that uses it.
     """
-    values = F.struct(*[c.cast("double").alias(f"stat_{k}") for k, c in text_statistics(F.col("text")).items()])
-    return docs.select("*", F.inline(F.array(values)))
+    text = F.coalesce("text", F.lit(""))
+    parts = F.struct(F.split(text, r"\s+").alias("stat_words"), F.split(text, "\n").alias("stat_lines"))
+    split = docs.select("*", F.inline(F.array(parts)))
+    stats = text_statistics(text, F.col("stat_words"), F.col("stat_lines"))
+    values = F.struct(*[c.cast("double").alias(f"stat_{k}") for k, c in stats.items()])
+    return split.select("*", F.inline(F.array(values))).drop("stat_words", "stat_lines")
 
 
 @dataclass(frozen=True)

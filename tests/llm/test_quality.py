@@ -68,5 +68,5 @@ def test_paths_of_a_printed_tree():
 
 
 def test_statistics_are_the_features(spark):
-    assert list(text_statistics(F.lit(""))) == FEATURES
+    assert list(text_statistics(*[F.lit("")] * 3)) == FEATURES
     assert fit_quality_model(*tables(spark)).rules
