@@ -1,8 +1,8 @@
 """Keep one occurrence of every line that recurs across documents, also with small changes.
 
 Lines are normalized and equal ones counted as one.  A 64-bit SimHash of the words is cut into
-five blocks: hashes that differ in at most three bits agree on two whole blocks at least, so
-lines that share such a pair are candidates.  An edit similarity confirms them, and of every
+blocks: of five blocks, hashes that differ in at most three bits agree on two at least, so lines
+that share such a pair are candidates.  An edit similarity confirms them, and of every
 connected group of lines the first occurrence stays.
 """
 
@@ -14,7 +14,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankframe.llm.components import connected_groups
@@ -68,32 +68,43 @@ def _hash_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _candidate_links(lines: DataFrame) -> DataFrame:
-    """Pairs of different lines whose SimHashes differ in at most MOST_BITS bits.
+def _compare_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Near pairs of each bucket; rows come sorted by bucket.
 
-    In each bucket every line is compared with the first one; those too far from it form a
-    smaller bucket for the next round.
+    Every line of a bucket is compared with its first one; those too far from it are compared
+    again among themselves, until none is left.  All buckets of a batch take a round at once.
     """
-    edges = np.linspace(0, 64, BLOCKS + 1).astype(int)
-    blocks = [((1 << int(b)) - (1 << int(a))) for a, b in zip(edges, edges[1:])]
-    masks = [sum(chosen) for chosen in combinations(blocks, BLOCKS - MOST_BITS)]
+    held = [np.zeros(0, dtype=np.int64)] * 3
+    for batch in batches:
+        rows = [np.concatenate([old, new.to_numpy()]) for old, new in zip(held, batch.columns)]
+        whole = np.searchsorted(rows[0], rows[0][-1]) if len(rows[0]) else 0  # the last bucket may go on
+        held = [r[whole:] for r in rows]
+        yield from _near_pairs(*[r[:whole] for r in rows])
+    yield from _near_pairs(*held)
+
+
+def _near_pairs(bucket: np.ndarray, key: np.ndarray, sim: np.ndarray) -> Iterator[pa.RecordBatch]:
+    while len(bucket):
+        begins = np.concatenate([[True], bucket[1:] != bucket[:-1]])
+        first = np.maximum.accumulate(np.where(begins, np.arange(len(bucket)), 0))
+        near = np.bitwise_count((sim ^ sim[first]).view(np.uint64)) <= MOST_BITS
+        tied = near & ~begins
+        yield pa.record_batch([pa.array(key[tied]), pa.array(key[first[tied]])], ["key", "other"])
+        bucket, key, sim = bucket[~near], key[~near], sim[~near]
+
+
+def _candidate_links(lines: DataFrame) -> DataFrame:
+    """Links between different lines whose SimHashes differ in at most MOST_BITS bits."""
+    # More blocks make more, but smaller buckets; the links found are the same.
+    blocks = BLOCKS + sum(lines.count() > n for n in (1 << 24, 1 << 31))
+    edges = np.linspace(0, 64, blocks + 1).astype(int)
+    bits = [((1 << int(b)) - (1 << int(a))) for a, b in zip(edges, edges[1:])]
+    masks = [sum(chosen) for chosen in combinations(bits, blocks - MOST_BITS)]
     signed = [m - (1 << 64) if m >> 63 else m for m in masks]
     buckets = F.array(*[F.xxhash64(F.lit(k), F.col("sim").bitwiseAND(F.lit(m))) for k, m in enumerate(signed)])
-    rest = lines.select("key", "sim", F.explode(buckets).alias("bucket"))
-    links = None
-    while True:
-        first = F.min(F.struct("key", "sim")).over(Window.partitionBy("bucket"))
-        compared = stored(
-            rest.withColumn("first", first)
-            .where(F.col("key") != F.col("first.key"))
-            .withColumn("near", F.bit_count(F.col("sim").bitwiseXOR(F.col("first.sim"))) <= MOST_BITS),
-            "line-buckets",
-        )
-        near = compared.where("near").select("key", F.col("first.key").alias("other"))
-        links = near if links is None else links.unionAll(near)
-        rest = compared.where(~F.col("near")).select("key", "sim", "bucket")
-        if rest.isEmpty():
-            return stored(links.distinct(), "line-candidates")
+    members = lines.select(F.explode(buckets).alias("bucket"), "key", "sim")
+    members = members.repartition("bucket").sortWithinPartitions("bucket", "key")
+    return stored(members.mapInArrow(_compare_buckets, "key long, other long").distinct(), "line-candidates")
 
 
 def _confirmed(docs: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -115,7 +126,16 @@ def _confirmed(docs: DataFrame, candidates: DataFrame) -> DataFrame:
     longer = F.greatest(F.length("line"), F.length("other_line"))
     most = F.floor(longer * (1 - SIMILARITY)).cast("int")
     pairs = candidates.join(lines, "key").join(other, "other").withColumn("most", most)
-    return pairs.where(F.expr("levenshtein(line, other_line, most) >= 0")).select("key", "other")
+    # Replacing the words that differ in place takes no more edits than this, so most near lines
+    # need no edit distance.
+    a, b = F.split("line", " "), F.split("other_line", " ")
+    replaced = F.aggregate(
+        F.zip_with(a, b, lambda x, y: F.when(x == y, 0).otherwise(F.greatest(F.length(x), F.length(y)))),
+        F.lit(0), lambda total, n: total + n,
+    )
+    few = (F.size(a) == F.size(b)) & (replaced <= F.col("most"))
+    near = F.when(few, True).otherwise(F.expr("levenshtein(line, other_line, most) >= 0"))
+    return pairs.where(near).select("key", "other")
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -128,7 +148,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     lines = stored(texts.mapInArrow(_hash_lines, "doc_id long, line_no int, key long, sim long"), "lines")
-    distinct = lines.groupBy("key").agg(F.min("sim").alias("sim"))
+    distinct = stored(lines.groupBy("key").agg(F.min("sim").alias("sim")), "distinct-lines")
     groups = connected_groups(_confirmed(texts, _candidate_links(distinct))).withColumnRenamed("id", "key")
     grouped = lines.join(groups, "key", "left").select(
         "doc_id", "line_no", F.coalesce("group", "key").alias("group")
