@@ -5,7 +5,6 @@ from rankframe.functions.temperature import (
     fahrenheit_from_tenths_c,
     mean_tenths_c,
     temperature_feature,
-    tenths_to_units,
 )
 from rankframe.functions.text import (
     composite_label,
@@ -26,7 +25,6 @@ __all__ = [
     "month_text",
     "reading_date",
     "temperature_feature",
-    "tenths_to_units",
     "trim_to_null",
     "year_of",
 ]

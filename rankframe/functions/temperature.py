@@ -13,11 +13,6 @@ from pyspark.sql import functions as F
 COMFORT_TARGET_F = 75.0
 
 
-def tenths_to_units(value: Column | str) -> Column:
-    """Tenths of a unit (tenths of a degree, tenths of a mm) to whole units, as double."""
-    return F.col(value) / F.lit(10.0) if isinstance(value, str) else value / F.lit(10.0)
-
-
 def mean_tenths_c(total: Column | str, n_obs: Column | str) -> Column:
     """Mean reading from a total and a count; null when the count is zero."""
     total = F.col(total) if isinstance(total, str) else total

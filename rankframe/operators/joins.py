@@ -19,21 +19,20 @@ BROADCAST_MAX_ROWS = 2_000_000
 def size_checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
 
-    The check is a ``limit(max_rows + 1).count()`` on the already-projected side,
-    so it reads at most ``max_rows + 1`` rows; a larger side is returned as is and
+    The check counts the already-projected side; a larger side is returned as is and
     joins by shuffle.  Use it for sides that are cheap to count -- scans of lookup
     tables or checkpointed data.  A side that is itself an aggregate over large input
     is left to adaptive execution, which measures the materialized side at run time
     and broadcasts it when small, without computing it twice.
     """
-    n = df.limit(max_rows + 1).count()
+    n = df.count()
     return F.broadcast(df) if n <= max_rows else df
 
 
 def size_checked_broadcasts(*dfs: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> list[DataFrame]:
-    """:func:`size_checked_broadcast` for several sides at once: the limited counts
+    """:func:`size_checked_broadcast` for several sides at once: the counts
     of all sides run as one union, so the checks cost one round of tasks."""
-    parts = [df.limit(max_rows + 1).select(F.lit(i).alias("_side")) for i, df in enumerate(dfs)]
+    parts = [df.select(F.lit(i).alias("_side")) for i, df in enumerate(dfs)]
     stacked = parts[0]
     for part in parts[1:]:
         stacked = stacked.unionAll(part)

@@ -86,22 +86,3 @@ def current_readings(obs: DataFrame, elements: Sequence[str] | None = None) -> D
     return latest_versions(src).where(
         (F.col("value") != F.lit(MISSING_VALUE)) & F.col("q_flag").isNull()
     )
-
-
-def station_day_values(current: DataFrame) -> DataFrame:
-    """One row per station and obs_date (text) with the day's TAVG mean, greatest
-    TMAX, least TMIN, PRCP sum (tenths) and their counts; null where absent."""
-    e = F.col("element")
-    v = F.col("value")
-    return current.groupBy("station_id", "obs_date").agg(
-        F.avg(F.when(e == "TAVG", v)).alias("tavg"),
-        F.max(F.when(e == "TMAX", v)).alias("tmax"),
-        F.min(F.when(e == "TMIN", v)).alias("tmin"),
-        F.sum(F.when(e == "PRCP", v)).alias("prcp"),
-        F.avg(F.when(e == "TMAX", v)).alias("tmax_mean"),
-        F.avg(F.when(e == "TMIN", v)).alias("tmin_mean"),
-        F.count(F.when(e == "TAVG", v)).alias("n_tavg"),
-        F.count(F.when(e == "TMAX", v)).alias("n_tmax"),
-        F.count(F.when(e == "TMIN", v)).alias("n_tmin"),
-        F.count(F.when(e == "PRCP", v)).alias("n_prcp"),
-    )

@@ -239,18 +239,37 @@ def happiness_index_minmax_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return happiness_index(features_from_tables(spark, data_dir, totals))
 
 
-def happiness_index_by_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One ranking per calendar year of readings, with per-year stations, statistics and ranks."""
+def _ranked_per(spark: SparkSession, data_dir: str, period: Column) -> DataFrame:
+    """One ranking per value of ``period``, a text taken from a reading's date; null is left out."""
     obs = tables.observations(spark, data_dir)
-    counted = obs.where(F.col("element") == "TAVG").select(
-        F.substring("obs_date", 1, 4).alias("_year_text"), "station_id", "value"
-    )
-    totals = counted.groupBy("_year_text", "station_id").agg(
+    counted = obs.where(F.col("element") == "TAVG").select(period.alias("_period"), "station_id", "value")
+    totals = counted.where(F.col("_period").isNotNull()).groupBy("_period", "station_id").agg(
         F.sum("value").cast("bigint").alias("total"), F.count(F.lit(1)).cast("bigint").alias("n_obs")
     )
-    feats = features_from_tables(spark, data_dir, totals, carry=["_year_text"])
-    ranked = happiness_index_grouped(feats, ["_year_text"])
-    return ranked.select(F.col("_year_text").cast("int").alias("year"), *RANKING_COLUMNS)
+    return happiness_index_grouped(features_from_tables(spark, data_dir, totals, carry=["_period"]), ["_period"])
+
+
+def happiness_index_by_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One ranking per calendar year of readings, with per-year stations, statistics and ranks."""
+    ranked = _ranked_per(spark, data_dir, F.substring("obs_date", 1, 4))
+    return ranked.select(F.col("_period").cast("int").alias("year"), *RANKING_COLUMNS)
+
+
+SEASONS = {
+    "winter": ["12", "01", "02"],
+    "spring": ["03", "04", "05"],
+    "summer": ["06", "07", "08"],
+    "autumn": ["09", "10", "11"],
+}
+
+
+def seasonal_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One ranking per season, from the daily averages of its months in all years."""
+    season = F.lit(None).cast("string")
+    for name, months in SEASONS.items():
+        season = F.when(F.substring("obs_date", 5, 2).isin(months), name).otherwise(season)
+    ranked = _ranked_per(spark, data_dir, season)
+    return ranked.select(F.col("_period").alias("season"), *RANKING_COLUMNS)
 
 
 def happiness_index_from_features_job(
@@ -262,7 +281,8 @@ def happiness_index_from_features_job(
     saved, so the job runs end to end: features file -> ranking file."""
     if features_path is None:
         features_path = output_path(spark, None, "city_features")
-        files.write_csv(features_from_tables(spark, data_dir), features_path, single_file=True)
+        # Frozen first, so that only the writing of the finished rows runs in one task.
+        files.write_csv(freeze(features_from_tables(spark, data_dir)), features_path, single_file=True)
     feats = files.scan_city_features_positional(spark, features_path)
     ranking = happiness_index(feats)
     files.write_ranking(ranking, output_path(spark, out, "happiness_index"))

@@ -163,15 +163,10 @@ def annual_station_means(current: DataFrame) -> DataFrame:
     yearly = t.groupBy("station_id", year_of("obs_date").alias("year")).agg(
         F.count(F.lit(1)).cast("bigint").alias("n"), (F.avg("value") / 10.0).alias("mean_c")
     )
-    prev = yearly.select(
-        F.col("station_id").alias("_p_station"),
-        (F.col("year") + 1).alias("_p_year"),
-        F.col("mean_c").alias("_p_mean"),
-    )
-    j = yearly.join(
-        prev, (yearly["station_id"] == prev["_p_station"]) & (yearly["year"] == prev["_p_year"]), "left"
-    )
-    return j.select("station_id", "year", "n", "mean_c", (F.col("mean_c") - F.col("_p_mean")).alias("change_c"))
+    years = Window.partitionBy("station_id").orderBy("year")
+    follows = F.lag("year").over(years) == F.col("year") - 1
+    change = F.when(follows, F.col("mean_c") - F.lag("mean_c").over(years))
+    return yearly.select("station_id", "year", "n", "mean_c", change.alias("change_c"))
 
 
 def _tmax_tmin_days(current: DataFrame) -> DataFrame:

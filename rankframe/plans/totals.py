@@ -13,6 +13,7 @@ from rankframe.functions.temperature import fahrenheit_from_tenths_c, mean_tenth
 from rankframe.functions.text import feed_fields, is_integer_text
 from rankframe.operators.aggregate import sum_count_by_key
 from rankframe.plans.output import output_path
+from rankframe.session import freeze
 from rankframe.sources import files, tables
 
 # Element whose readings the index totals (exact, case-sensitive).
@@ -196,7 +197,11 @@ def station_totals_from_text_job(
     """Parse the raw lines once, write malformed lines to ``<out>/quarantine`` and the
     totals to ``<out>/totals``; returns the totals as written."""
     path = output_path(spark, out, "station_totals_from_text")
-    parsed = parse_feed_lines(tables.obs_lines(spark, data_dir))
+    parsed = freeze(
+        parse_feed_lines(tables.obs_lines(spark, data_dir)).select(
+            "line_id", "file_name", "line_no", "reason", "station_text", "element", "value"
+        )
+    )
     parsed.where(F.col("reason").isNotNull()).select(
         "line_id", "file_name", "line_no", "reason"
     ).write.mode("errorifexists").parquet(f"{path}/quarantine")

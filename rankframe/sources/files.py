@@ -120,9 +120,11 @@ def write_totals_text(totals: DataFrame, path: str) -> None:
 def write_csv(
     df: DataFrame, path: str, single_file: bool = True, mode: str = "errorifexists"
 ) -> None:
-    """Write CSV with a header; by default one part file, failing if the path exists."""
+    """Write CSV with a header; by default one part file, failing if the path exists.
+
+    Quotes inside a field are doubled, as the positional reader expects."""
     out = df.coalesce(1) if single_file else df
-    out.write.mode(mode).option("header", "true").csv(path)
+    out.write.mode(mode).options(header="true", escape='"').csv(path)
 
 
 def write_ranking(

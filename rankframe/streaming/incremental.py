@@ -34,7 +34,9 @@ def last_cutoff(spark: SparkSession, store: str) -> int | None:
     """The newest committed cutoff of the store, in microseconds, or None when empty."""
     try:
         commits = spark.read.parquet(f"{store.rstrip('/')}/commits")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     return commits.select(F.max("cutoff_us")).first()[0]
 

@@ -126,9 +126,27 @@ def test_reading_anomaly_model_matches_brute_force(spark, sf0001):
     train = cur[cur.ingest_ts < cutoff].assign(month=lambda d: d.obs_date.str[4:6].astype(int))
     stats = train.groupby(["station_id", "element", "month"]).value.agg(["mean", "count", "min", "max"])
     stats["sd"] = train.groupby(["station_id", "element", "month"]).value.std(ddof=0)
-    for r in got.head(200).itertuples():
+    known = set(stats[(stats["count"] >= models.READING_MODEL_MIN_ROWS) & (stats["min"] < stats["max"])].index)
+    has_model = [(r.station_id, r.element, int(r.obs_date[4:6])) in known for r in got.itertuples()]
+    assert len(got) == len(cur) - len(train)  # every new reading stays
+    assert 0 < sum(has_model) < len(got)
+    assert (got.z.notna() == has_model).all() and (got.is_anomaly.notna() == has_model).all()
+    for r in got[has_model].head(200).itertuples():
         s = stats.loc[(r.station_id, r.element, int(r.obs_date[4:6]))]
         assert s["count"] >= models.READING_MODEL_MIN_ROWS
         assert r.expected == pytest.approx(s["mean"])
         assert r.z == pytest.approx((r.value - s["mean"]) / s["sd"])
         assert bool(r.is_anomaly) == (abs(r.z) > models.READING_ANOMALY_Z)
+
+
+def test_a_season_ranks_like_its_readings_alone(spark, sf0001, scratch):
+    for table in ["stations", "cities", "city_density", "living_cost", "state_income"]:
+        spark.read.parquet(f"{sf0001}/{table}.parquet").write.parquet(f"{scratch}/{table}.parquet")
+    obs = spark.read.parquet(f"{sf0001}/observations.parquet")
+    obs.where("substr(obs_date, 5, 2) IN ('06', '07', '08')").write.parquet(f"{scratch}/observations.parquet")
+    summer = index.seasonal_index_job(spark, sf0001).where("season = 'summer'").drop("season")
+    alone = {(r.city, r.state): tuple(r) for r in index.happiness_index_job(spark, scratch).collect()}
+    got = {(r.city, r.state): tuple(r) for r in summer.collect()}
+    assert got.keys() == alone.keys() and len(got) > 0
+    for city, row in got.items():
+        assert row[:4] == alone[city][:4] and row[4] == pytest.approx(alone[city][4])

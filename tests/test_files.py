@@ -114,3 +114,13 @@ def test_bad_numbers_fail_without_ansi_mode(spark, scratch):
             files.scan_city_features_positional(spark, path).collect()
     finally:
         spark.conf.set("spark.sql.ansi.enabled", old)
+
+
+def test_feature_file_keeps_quotes_commas_and_backslashes(spark, sf0001, scratch):
+    feats = features_from_tables(spark, sf0001)
+    names = ['OLD "MILL", FIELD', 'THE "X" Y', "BACK\\SLASH", 'ENDS "', "PLAIN"]
+    pick = F.element_at(F.array(*[F.lit(n) for n in names]), (F.crc32("city") % len(names) + 1).cast("int"))
+    named = feats.withColumn("city", F.concat_ws(" ", pick, "city", pick))
+    files.write_csv(named, f"{scratch}/features")
+    back = files.scan_city_features_positional(spark, f"{scratch}/features")
+    assert {r.city for r in back.collect()} == {r.city for r in named.collect()}
