@@ -154,6 +154,49 @@ def city_features(candidates: DataFrame, carry: list[str] | None = None) -> Data
     return kept.select(*carry, *FEATURE_COLUMNS)
 
 
+def features_of_all_cities(
+    totals: DataFrame,
+    stations: DataFrame,
+    cities: DataFrame,
+    density: DataFrame,
+    cost: DataFrame,
+    income: DataFrame,
+) -> DataFrame:
+    """The feature columns of every (city, state_name), null where a lookup has no match.
+
+    The row kept is the lowest of all combinations of matches, by station_id and then the
+    other columns in order, nulls last.  The matches of one city don't depend on each other,
+    so each lookup is reduced to its lowest row first and no combination is ever built.
+    """
+    names = cities.select("city", F.col("state_id").alias("_c_state")).distinct()
+    matched = join_name_contains(
+        stations_with_totals(stations, totals), names, "state_id", "_c_state", "station_name", "city"
+    )
+    station = matched.groupBy(F.col("_c_state").alias("_s_state"), F.col("city").alias("_s_city")).agg(
+        F.min(F.struct("station_id", "station_name", "total", "n_obs")).alias("_station")
+    )
+    d = density.groupBy(F.lower("city").alias("_d_city"), F.lower("state").alias("_d_state")).agg(
+        F.min("pop_density").alias("pop_density")
+    )
+    k = cost.groupBy(F.col("city").alias("_k_city"), F.col("state").alias("_k_state")).agg(
+        F.min("cost_index").alias("cost_index")
+    )
+    i = income.groupBy(F.col("state").alias("_i_state")).agg(F.min("median").cast("double").alias("median_income"))
+    joined = (
+        cities.select("city", "state_id", "state_name", "population")
+        .join(station, (F.col("state_id") == F.col("_s_state")) & (F.col("city") == F.col("_s_city")), "left")
+        .join(d, (F.lower("city") == F.col("_d_city")) & (F.lower("state_name") == F.col("_d_state")), "left")
+        .join(k, (F.col("city") == F.col("_k_city")) & (F.col("state_id") == F.col("_k_state")), "left")
+        .join(i, F.col("state_name") == F.col("_i_state"), "left")
+        .select("*", "_station.*")
+        .select(*FEATURE_COLUMNS)
+    )
+    others = [c for c in FEATURE_COLUMNS if c not in ("city", "state_name")]
+    nulls_last = F.struct(*[F.struct(F.col(c).isNull().alias("missing"), F.col(c)).alias(c) for c in others])
+    lowest = joined.groupBy("city", "state_name").agg(F.min(nulls_last).alias("_row"))
+    return lowest.select("city", "state_name", *[F.col(f"_row.{c}.{c}").alias(c) for c in others]).select(*FEATURE_COLUMNS)
+
+
 def candidates_from_tables(
     spark: SparkSession, data_dir: str, totals: DataFrame | None = None, carry: list[str] | None = None
 ) -> DataFrame:
@@ -393,6 +436,25 @@ feat AS (
              pop_density NULLS FIRST, cost_index NULLS FIRST, median_income NULLS FIRST) = 1)
 """
 
+ALL_CITIES_FEATURES_CTE_SQL = """
+every AS (
+  SELECT s.station_id, c.state_id, s.station_name, s.total, s.n_obs, c.city, c.state_name,
+         c.population, d.pop_density, k.cost_index, i.median_income
+  FROM c
+  LEFT JOIN (SELECT st.*, t.total, t.n_obs FROM st JOIN totals t ON st.station_id = t.station_id) s
+    ON c.state_id = s.state_id AND contains(lower(s.station_name), lower(c.city))
+  LEFT JOIN d ON lower(c.city) = lower(d.city) AND lower(c.state_name) = lower(d.state)
+  LEFT JOIN k ON c.city = k.city AND c.state_id = k.state
+  LEFT JOIN i ON c.state_name = i.state),
+feat AS (
+  SELECT * FROM every
+  QUALIFY row_number() OVER (
+    PARTITION BY city, state_name
+    ORDER BY station_id NULLS LAST, state_id NULLS LAST, station_name NULLS LAST,
+             total NULLS LAST, n_obs NULLS LAST, population NULLS LAST,
+             pop_density NULLS LAST, cost_index NULLS LAST, median_income NULLS LAST) = 1)
+"""
+
 CANDIDATES_PREFIX_SQL = f"WITH {CLEAN_LOOKUPS_SQL}, {STATION_TOTALS_CTE_SQL}, {CITY_STATION_CANDIDATES_CTE_SQL}"
 
 CITY_STATION_CANDIDATES_SQL = f"{CANDIDATES_PREFIX_SQL} SELECT * FROM cand"

@@ -23,6 +23,7 @@ from rankframe.functions.temperature import (
     mean_tenths_c,
     temperature_feature,
 )
+from rankframe.functions.text import composite_label
 from rankframe.operators.joins import size_checked_broadcast
 from rankframe.operators.ranking import rank_within_groups, row_numbers
 from rankframe.operators.scoring import (
@@ -33,12 +34,24 @@ from rankframe.operators.scoring import (
     zscore_expr,
 )
 from rankframe.plans.features import (
+    ALL_CITIES_FEATURES_CTE_SQL,
     CANDIDATES_PREFIX_SQL,
     CITY_FEATURES_CTE_SQL,
+    CITY_STATION_CANDIDATES_CTE_SQL,
+    CLEAN_LOOKUPS_SQL,
+    STATION_TOTALS_CTE_SQL,
+    city_features,
+    city_station_candidates,
     features_from_tables,
+    features_of_all_cities,
 )
 from rankframe.plans.output import output_path
-from rankframe.plans.totals import DAILY_MIN_MAX, station_totals
+from rankframe.plans.totals import (
+    DAILY_MIN_MAX,
+    STATION_TOTALS_FROM_TEXT_SQL,
+    station_totals,
+    totals_beside_quarantine,
+)
 from rankframe.session import freeze
 from rankframe.sources import files, tables
 
@@ -161,32 +174,57 @@ def trimmed_outlier_index(features: DataFrame, threshold: float = OUTLIER_Z) ->
     """Repeatedly drop rows with any feature |z| > ``threshold`` (statistics of the
     current rows) until a round drops nothing, then rank the rest as the index does.
 
-    Each round is one distributed aggregate and filter; the kept rows are frozen to a
-    checkpoint so lineage does not grow with the rounds.  Only counts reach the
-    driver.  ``rounds`` is the number of rounds that removed rows; every such round
-    removes at least one row, so the loop ends after at most N rounds.
+    The rows are frozen once.  A round is one aggregate whose single row of statistics
+    narrows the range that each feature may take; the ranges are constants in a filter
+    on the frozen rows, so the plan stays the same size however many rounds there are.
+    ``rounds`` is the number of rounds that removed rows; every such round removes at
+    least one row, so the loop ends after at most N rounds.
     """
-    current = freeze(require_features(feature_vectors(features)))
-    n_current = current.count()
-    rounds = 0
+    vectors = freeze(require_features(feature_vectors(features)))
+    ranges = {c: (float("-inf"), float("inf")) for c in FEATURES.values()}
+    kept, n_kept, rounds = vectors, None, -1
     while True:
-        z = zscores(current)
-        outlier = F.lit(False)
-        for c in Z_COLUMNS:
-            outlier = outlier | F.coalesce(F.abs(F.col(c)) > F.lit(threshold), F.lit(False))
-        kept = freeze(z.where(~outlier).select(*current.columns))
-        n_kept = kept.count()
-        if n_kept == n_current:
+        stats = feature_stats_row(kept, FEATURES).first()
+        if stats["temp_n"] == n_kept:
             break
+        n_kept = stats["temp_n"]
         rounds += 1
-        current, n_current = kept, n_kept
-    z = zscores(current)
+        for name, c in FEATURES.items():
+            if stats[f"{name}_min"] != stats[f"{name}_max"]:
+                mean, reach = stats[f"{name}_mean"], threshold * stats[f"{name}_sd"]
+                ranges[c] = (max(ranges[c][0], mean - reach), min(ranges[c][1], mean + reach))
+        kept = vectors
+        for c, (low, high) in ranges.items():
+            kept = kept.where(F.col(c).between(low, high))
+    z = zscores(kept)
     scored = z.select(
         "city", F.col("state_id").alias("state"), "station_id", sum_of_zscores(Z_COLUMNS).alias("happiness_score")
     )
     return rank_scores(scored).withColumn("rounds", F.lit(rounds).cast("int"))
 
 
+def happiness_index_all_cities(features: DataFrame) -> DataFrame:
+    """Ranking of cities that may lack features (see ``features_of_all_cities``).
+
+    Each feature is standardized over the cities that have it; one that is missing adds
+    nothing.  ``n_features`` tells how many a score rests on, and ``label`` names the
+    city, its state code and its station, if it has one.  The z-scores are added in a
+    fixed order, so cities with equal features have exactly equal scores.
+    """
+    vectors = freeze(feature_vectors(features))
+    present = sum((F.col(c).isNotNull().cast("int") for c in FEATURES.values()), F.lit(0))
+    scored = zscores(vectors).select(
+        composite_label("city", "state_id", "station_id").alias("label"),
+        "city",
+        "state_name",
+        "station_id",
+        present.cast("int").alias("n_features"),
+        sum_of_zscores(Z_COLUMNS).alias("happiness_score"),
+    )
+    order = [F.col("happiness_score").desc(), F.col("city").asc(), F.col("state_name").asc()]
+    return row_numbers(scored, order, "rank").select("rank", *scored.columns)
+
+
 def rank_within_state(ranking: DataFrame) -> DataFrame:
     """state_rank 1..n within each state by descending score, ties by city then
     station_id; national scores and ranks kept."""
@@ -289,6 +327,47 @@ def happiness_index_from_features_job(
     return ranking
 
 
+def happiness_index_all_cities_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every city ranked by the features it has, also without a station, density, cost or income."""
+    return happiness_index_all_cities(
+        features_of_all_cities(
+            station_totals(tables.observations(spark, data_dir)),
+            tables.stations(spark, data_dir),
+            tables.cities(spark, data_dir),
+            tables.city_density(spark, data_dir),
+            tables.living_cost(spark, data_dir),
+            tables.state_income(spark, data_dir),
+        )
+    )
+
+
+def happiness_index_from_files_job(
+    spark: SparkSession, lines_path: str, lookups_dir: str, out: str | None = None
+) -> DataFrame:
+    """Rank cities straight from delivered files: feed lines as text, lookup tables as CSV.
+
+    ``lines_path`` names the text files; ``lookups_dir`` holds ``stations.csv``,
+    ``cities.csv``, ``city_density.csv``, ``living_cost.csv`` and ``state_income.csv``, each
+    a file or a folder of files with a header.  Malformed feed lines go to
+    ``<out>/quarantine`` with a reason, station totals to ``<out>/totals`` and the ranking
+    file to ``<out>/ranking``."""
+    path = output_path(spark, out, "happiness_index_from_files")
+    lines = files.scan_text(spark, lines_path).select(
+        F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line")
+    )
+    totals = totals_beside_quarantine(lines, ["file_name", "line"], path)
+    lookups = ["stations", "cities", "city_density", "living_cost", "state_income"]
+    ranking = happiness_index(
+        city_features(
+            city_station_candidates(
+                totals, *[tables.csv_table(spark, f"{lookups_dir.rstrip('/')}/{name}.csv", name) for name in lookups]
+            )
+        )
+    )
+    files.write_ranking(ranking, f"{path}/ranking")
+    return ranking
+
+
 def rank_score_curve_job(spark: SparkSession, data_dir: str, ranking_path: str | None = None) -> DataFrame:
     """Read a saved ranking back and return its (rank, happiness_score) series.
     Without ``ranking_path`` the ranking is first built and written."""
@@ -464,6 +543,28 @@ HAPPINESS_INDEX_MINMAX_SQL = (
     _index_sql(_FEAT.replace("element = 'TAVG'", "element IN ('TMIN', 'TMAX')"), f"-(abs({_TEMP_F_SQL}) - 75)")
     + " SELECT * FROM ranking"
 )
+HAPPINESS_INDEX_FROM_FILES_SQL = (
+    _index_sql(
+        f"WITH {CLEAN_LOOKUPS_SQL}, totals AS ({STATION_TOTALS_FROM_TEXT_SQL}), "
+        f"{CITY_STATION_CANDIDATES_CTE_SQL}, {CITY_FEATURES_CTE_SQL}",
+        f"-(abs({_TEMP_F_SQL}) - 75)",
+    )
+    + " SELECT * FROM ranking"
+)
+HAPPINESS_INDEX_ALL_CITIES_SQL = (
+    _index_sql(
+        f"WITH {CLEAN_LOOKUPS_SQL}, {STATION_TOTALS_CTE_SQL}, {ALL_CITIES_FEATURES_CTE_SQL}",
+        f"-(abs({_TEMP_F_SQL}) - 75)",
+    )
+    + """, sums AS (
+  SELECT concat_ws(', ', city, state, station_id) AS label, city, state_name, station_id,
+         CAST((f_temp IS NOT NULL)::INT + (f_cost IS NOT NULL)::INT + (f_density IS NOT NULL)::INT
+              + (f_income IS NOT NULL)::INT + (f_population IS NOT NULL)::INT AS INT) AS n_features,
+         coalesce(z_temp, 0) + coalesce(z_cost, 0) + coalesce(z_density, 0)
+         + coalesce(z_income, 0) + coalesce(z_population, 0) AS happiness_score FROM z)
+SELECT CAST(row_number() OVER (ORDER BY happiness_score DESC, city NULLS FIRST, state_name NULLS FIRST) AS BIGINT)
+       AS rank, * FROM sums"""
+)
 RANK_SCORE_CURVE_SQL = f"{RANKING_CTE_SQL} SELECT rank, happiness_score FROM ranking"
 HAPPINESS_INDEX_FROM_FEATURES_SQL = HAPPINESS_INDEX_SQL
 

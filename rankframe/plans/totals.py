@@ -150,6 +150,21 @@ def station_totals_from_lines(lines: DataFrame) -> DataFrame:
     return sum_count_by_key(good.select(F.col("station_text").alias("station_id"), "value"), ["station_id"], "value")
 
 
+def totals_beside_quarantine(lines: DataFrame, place: Sequence[str], path: str) -> DataFrame:
+    """Parse raw lines once, write malformed ones to ``<path>/quarantine`` and the totals to
+    ``<path>/totals``; returns the totals as written.  ``place`` names the columns that tell
+    where a line came from, kept with its reason."""
+    parsed = freeze(parse_feed_lines(lines).select(*place, "reason", "station_text", "element", "value"))
+    parsed.where(F.col("reason").isNotNull()).select(*place, "reason").write.mode("errorifexists").parquet(
+        f"{path}/quarantine"
+    )
+    good = parsed.where(F.col("reason").isNull() & (F.col("element") == F.lit("TAVG")))
+    sum_count_by_key(
+        good.select(F.col("station_text").alias("station_id"), "value"), ["station_id"], "value"
+    ).write.mode("errorifexists").parquet(f"{path}/totals")
+    return lines.sparkSession.read.parquet(f"{path}/totals")
+
+
 # ---------------------------------------------------------------------------------
 # Jobs
 
@@ -194,19 +209,6 @@ def quarantine_observation_lines_job(spark: SparkSession, data_dir: str) -> Data
 def station_totals_from_text_job(
     spark: SparkSession, data_dir: str, out: str | None = None
 ) -> DataFrame:
-    """Parse the raw lines once, write malformed lines to ``<out>/quarantine`` and the
-    totals to ``<out>/totals``; returns the totals as written."""
+    """Total the TAVG readings of raw feed lines per station, malformed lines set aside."""
     path = output_path(spark, out, "station_totals_from_text")
-    parsed = freeze(
-        parse_feed_lines(tables.obs_lines(spark, data_dir)).select(
-            "line_id", "file_name", "line_no", "reason", "station_text", "element", "value"
-        )
-    )
-    parsed.where(F.col("reason").isNotNull()).select(
-        "line_id", "file_name", "line_no", "reason"
-    ).write.mode("errorifexists").parquet(f"{path}/quarantine")
-    good = parsed.where(F.col("reason").isNull() & (F.col("element") == F.lit("TAVG")))
-    sum_count_by_key(
-        good.select(F.col("station_text").alias("station_id"), "value"), ["station_id"], "value"
-    ).write.mode("errorifexists").parquet(f"{path}/totals")
-    return spark.read.parquet(f"{path}/totals")
+    return totals_beside_quarantine(tables.obs_lines(spark, data_dir), ["line_id", "file_name", "line_no"], path)

@@ -9,9 +9,11 @@ them": every text field trimmed, empty text as null, so null keys match nothing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rankframe.functions.text import trim_to_null
+from rankframe.sources.files import scan_csv_trimmed
 
 OBSERVATIONS = T.StructType(
     [
@@ -133,6 +135,15 @@ def clean_text(df: DataFrame) -> DataFrame:
     )
 
 
+def csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """The lookup table ``name`` from CSV with a header, in any column order.
+
+    Quotes inside quoted fields are doubled; text is trimmed and empty text is null, while
+    ``NA`` and the like stay text.  A missing path or column is an error."""
+    text = scan_csv_trimmed(spark, path, quote='"', escape='"')
+    return clean_text(text.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SCHEMAS[name].fields]))
+
+
 def observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reading feed, untouched: repeats, re-sends and late rows all included."""
     return read_table(spark, data_dir, "observations")

@@ -124,3 +124,15 @@ def test_feature_file_keeps_quotes_commas_and_backslashes(spark, sf0001, scratch
     files.write_csv(named, f"{scratch}/features")
     back = files.scan_city_features_positional(spark, f"{scratch}/features")
     assert {r.city for r in back.collect()} == {r.city for r in named.collect()}
+
+
+def test_lookup_table_from_csv_keeps_names(spark, scratch):
+    # Made-up places with every character that CSV treats specially.
+    names = ['OLD "MILL", FIELD', "BACK\\SLASH", "Cañon O'X", "NA"]
+    path = os.path.join(scratch, "state_income.csv")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("moe,state,median\n")
+        f.writelines('1," {} ",{}\n'.format(n.replace('"', '""'), 10 * k) for k, n in enumerate(names))
+        f.write("2,,7\n")
+    rows = tables.csv_table(spark, path, "state_income").orderBy("median").collect()
+    assert [tuple(r) for r in rows] == [(names[0], 0, 1), (None, 7, 2)] + [(n, 10 * k, 1) for k, n in enumerate(names)][1:]

@@ -36,6 +36,7 @@ CASES = [
     (index.happiness_index_job, index.HAPPINESS_INDEX_SQL),
     (index.happiness_index_distance_job, index.HAPPINESS_INDEX_DISTANCE_SQL),
     (index.happiness_index_minmax_job, index.HAPPINESS_INDEX_MINMAX_SQL),
+    (index.happiness_index_all_cities_job, index.HAPPINESS_INDEX_ALL_CITIES_SQL),
     (index.happiness_index_by_year_job, index.HAPPINESS_INDEX_BY_YEAR_SQL),
     (index.happiness_index_from_features_job, index.HAPPINESS_INDEX_FROM_FEATURES_SQL),
     (index.rank_score_curve_job, index.RANK_SCORE_CURVE_SQL),
