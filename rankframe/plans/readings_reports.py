@@ -43,6 +43,17 @@ ANOMALY_Z = 3.0
 ANOMALY_MIN_READINGS = 10
 
 
+def merge_readings(rows: DataFrame, table: str) -> DataFrame:
+    """Upsert feed rows into the table keyed by reading that is stored at ``table``.
+
+    The rows' current versions are added to the stored ones, and the returned table holds
+    the current version over both.  Batches may come in any order, and merging one again,
+    also after a run that stopped partway, changes nothing.
+    """
+    latest_versions(rows).write.mode("append").parquet(table)
+    return latest_versions(rows.sparkSession.read.parquet(table))
+
+
 def stations_with_state(stations: DataFrame) -> DataFrame:
     """(station_id, state_id) of stations with a state, size-checked for broadcast."""
     return size_checked_broadcast(
@@ -342,11 +353,8 @@ def _current(spark: SparkSession, data_dir: str, elements: Sequence[str] | None)
 
 
 def latest_readings_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Merge the whole feed into a table keyed by reading, the latest version
-    winning, and write it as Parquet; returns the written table."""
-    path = output_path(spark, out, "latest_readings")
-    latest_versions(tables.observations(spark, data_dir)).write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    """Upsert the feed into the table of current readings at ``out``; returns the table."""
+    return merge_readings(tables.observations(spark, data_dir), output_path(spark, out, "latest_readings"))
 
 
 def daily_station_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,8 @@ processing-time trigger instead.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,13 +27,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from rankframe.operators.joins import size_checked_broadcast
 from rankframe.functions.text import reading_date
-from rankframe.operators.readings import (
-    MISSING_VALUE,
-    READING_COLUMNS,
-    READING_KEY,
-    ingest_micros,
-    version_order,
-)
+from rankframe.operators.readings import MISSING_VALUE, ingest_micros, latest_versions
 from rankframe.plans.features import attach_totals, city_features, linked_stations
 from rankframe.plans.index import happiness_index
 from rankframe.session import freeze
@@ -94,26 +90,24 @@ def read_station_totals(spark: SparkSession, out: str) -> DataFrame:
 
 
 def readings_merge_stream(feed: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Upsert readings into a table keyed by (station_id, obs_date, element,
-    obs_time): the state keeps each reading's best version (latest ingest_ts, then
-    greatest value, then smallest flags), and each micro-batch emits the readings
-    it changed."""
-    best = feed.groupBy(*READING_KEY).agg(F.min(version_order()).alias("_v"))
-    merged = best.select(
-        *READING_KEY,
-        F.col("_v.value").alias("value"),
-        F.col("_v.m_flag").alias("m_flag"),
-        F.col("_v.q_flag").alias("q_flag"),
-        F.col("_v.s_flag").alias("s_flag"),
-        F.col("_v.ingest_ts").alias("ingest_ts"),
-    )
-    return _start(merged, checkpoint, "update", changelog_writer(out), available_now)
+    """Upsert readings into a table keyed by (station_id, obs_date, element, obs_time).
+
+    A micro-batch is stored as the current versions among its own rows, and the table
+    is the current version over all of them (``read_merged_readings``).  The choice of
+    version depends on the rows alone, so no streaming state is kept, however many
+    readings there are, and a micro-batch delivered again changes nothing."""
+    return _start(feed, checkpoint, "append", readings_writer(out), available_now)
+
+
+def readings_writer(out: str) -> Callable[[DataFrame, int], None]:
+    """The ``foreachBatch`` function of :func:`readings_merge_stream`."""
+    write = changelog_writer(out)
+    return lambda batch, batch_id: write(latest_versions(batch), batch_id)
 
 
 def read_merged_readings(spark: SparkSession, out: str) -> DataFrame:
-    """The current-version table: the latest emitted version of every reading
-    (grouping treats a null obs_time as one key value)."""
-    return read_keyed_table(spark, out, READING_KEY).select(*READING_COLUMNS)
+    """The current version of every reading merged so far."""
+    return latest_versions(spark.read.parquet(out))
 
 
 def daily_state_means_stream(

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rankframe.operators.readings import latest_versions
+from rankframe.plans.readings_reports import merge_readings
 from rankframe.plans.totals import station_totals
 from rankframe.sources.tables import OBSERVATIONS
 from rankframe.streaming import incremental, jobs
@@ -79,6 +80,22 @@ def test_readings_merge_stream(spark, scratch, feed):
     assert _rows(got) == _rows(latest_versions(df))
 
 
+def test_redelivered_batch_of_readings_changes_nothing(spark, scratch, feed):
+    df, _, chunks = feed
+    merge = jobs.readings_writer(scratch)
+    for k in [0, 1, 2, 1, *range(3, len(chunks))]:
+        merge(spark.createDataFrame(chunks[k], OBSERVATIONS), k)
+    assert _rows(jobs.read_merged_readings(spark, scratch)) == _rows(latest_versions(df))
+
+
+def test_readings_merge_in_any_order(spark, scratch, feed):
+    df, _, chunks = feed
+    for name, order in {"forward": range(len(chunks)), "back": [*reversed(range(len(chunks))), 0]}.items():
+        for k in order:
+            table = merge_readings(spark.createDataFrame(chunks[k], OBSERVATIONS), os.path.join(scratch, name))
+        assert _rows(table) == _rows(latest_versions(df))
+
+
 def test_record_high_alerts_stream(spark, scratch, feed):
     df, landing, chunks = feed
     out = _run_with_restart(spark, scratch, landing, chunks, jobs.record_high_alerts_stream)
