@@ -23,7 +23,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from rankframe.operators.joins import size_checked_broadcast
 from rankframe.functions.text import reading_date
@@ -32,7 +31,7 @@ from rankframe.plans.features import attach_totals, city_features, linked_statio
 from rankframe.plans.index import happiness_index
 from rankframe.session import freeze
 from rankframe.sources import tables
-from rankframe.streaming.record_highs import ALERT_SCHEMA, ALERT_STATE, record_highs
+from rankframe.streaming.record_highs import HISTORY_SCHEMA, next_history, record_highs, running_maxima
 from rankframe.streaming.tables import BATCH_COLUMN, changelog_writer, read_keyed_table
 
 # Watermark delay on the reading date for the late-row dropping daily means.
@@ -158,14 +157,32 @@ def late_rows_watermark_stream(
 def record_high_alerts_stream(feed: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Alerts for TMAX rows above every earlier (strictly smaller ingest_ts) usable
     TMAX row of the same station, with the previous maximum.  The feed must arrive
-    in ingest_ts order; ties may arrive in any order."""
+    in ingest_ts order; ties may arrive in any order.
+
+    Each micro-batch writes its alerts and a new history under its own id, from the
+    history before it, so one delivered again rewrites the same rows."""
+    spark = feed.sparkSession
     rows = feed.where(
         (F.col("element") == "TMAX") & (F.col("value") != MISSING_VALUE) & F.col("q_flag").isNull()
     ).select("station_id", "obs_date", "obs_time", "value", "ingest_ts")
-    alerts = rows.groupBy("station_id").applyInPandasWithState(
-        record_highs, ALERT_SCHEMA, ALERT_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    return _start(alerts, checkpoint, "append", out, available_now)
+    history_dir = f"{out.rstrip('/')}/history"
+    write_alerts, write_history = changelog_writer(f"{out.rstrip('/')}/alerts"), changelog_writer(history_dir)
+    spark.createDataFrame([], HISTORY_SCHEMA).write.mode("ignore").parquet(f"{history_dir}/{BATCH_COLUMN}=-1")
+
+    def alert(batch: DataFrame, batch_id: int) -> None:
+        stored = spark.read.schema(f"{HISTORY_SCHEMA}, {BATCH_COLUMN} int").parquet(history_dir)
+        stored = stored.where(F.col(BATCH_COLUMN) < int(batch_id))
+        newest = stored.select(F.max(BATCH_COLUMN)).scalar()
+        maxima = running_maxima(batch, stored.where(F.col(BATCH_COLUMN) == newest)).persist()
+        write_alerts(record_highs(batch, maxima), batch_id)
+        write_history(next_history(maxima), batch_id)
+        maxima.unpersist()
+
+    return _start(rows, checkpoint, "append", alert, available_now)
+
+
+def read_record_high_alerts(spark: SparkSession, out: str) -> DataFrame:
+    return spark.read.parquet(f"{out.rstrip('/')}/alerts").drop(BATCH_COLUMN)
 
 
 def arrivals_per_hour_stream(

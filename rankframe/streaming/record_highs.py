@@ -1,91 +1,54 @@
-"""Per-station state of the record-high alert stream.
+"""Record highs of stations, one micro-batch after another.
 
-The state function runs in Python workers.  Its module is registered to be
-pickled by value, so executors can run it without this package installed.
+Between micro-batches a history is kept: the arrival times at which a station's maximum
+rose, a few rows per station.  Readings are reduced to one maximum per station and arrival
+time before anything is ordered, and running maxima are taken within slices of arrival time
+and then over the slices, so a station that sends most of the feed spreads over many tasks.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState
+from rankframe.operators.readings import ingest_micros
 
-ALERT_SCHEMA = T.StructType(
-    [
-        T.StructField("station_id", T.StringType()),
-        T.StructField("obs_date", T.StringType()),
-        T.StructField("obs_time", T.StringType()),
-        T.StructField("value", T.LongType()),
-        T.StructField("ingest_ts", T.TimestampNTZType()),
-        T.StructField("previous_max", T.LongType()),
-    ]
-)
-ALERT_STATE = T.StructType(
-    [
-        T.StructField("below_max", T.LongType()),
-        T.StructField("last_ts", T.TimestampNTZType()),
-        T.StructField("at_last_max", T.LongType()),
-    ]
-)
+HISTORY_SCHEMA = "station_id string, ingest_ts timestamp_ntz, top bigint"
+ALERT_COLUMNS = ["station_id", "obs_date", "obs_time", "value", "ingest_ts", "previous_max"]
+# Microseconds of arrival time whose rows of one station are ordered together.
+SLICE = 3_600_000_000
 
 
-# Stand-in for "no value yet" in the int64 arrays below.
-_NONE = np.iinfo(np.int64).min
-
-
-def record_highs(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per station: rows above every value with a strictly earlier ingest_ts.
+def running_maxima(rows: DataFrame, history: DataFrame) -> DataFrame:
+    """``top`` of every station and arrival time, and ``previous_max``, the greatest value
+    that arrived strictly earlier (null for a station's first time)."""
+    values = rows.select("station_id", "ingest_ts", F.col("value").alias("top"))
+    tops = (
+        values.unionByName(history.select("station_id", "ingest_ts", "top"))
+        .groupBy("station_id", "ingest_ts")
+        .agg(F.max("top").alias("top"))
+        .withColumn("_slice", F.floor(ingest_micros() / SLICE))
+    )
+    earlier = lambda window: window.rowsBetween(Window.unboundedPreceding, -1)
+    slices = tops.groupBy("station_id", "_slice").agg(F.max("top").alias("_slice_top"))
+    before = slices.select(
+        "station_id",
+        "_slice",
+        F.max("_slice_top").over(earlier(Window.partitionBy("station_id").orderBy("_slice"))).alias("_before"),
+    )
+    within = F.max("top").over(earlier(Window.partitionBy("station_id", "_slice").orderBy("ingest_ts")))
+    return tops.join(before, ["station_id", "_slice"]).select(
+        "station_id", "ingest_ts", "top", F.greatest("_before", within).alias("previous_max")
+    )
 
-    State is three numbers: the maximum over rows before the latest arrival time
-    seen, that time, and the maximum at that time.  Rows of one arrival time are
-    not compared with each other, even across micro-batches.
 
-    Vectorized over the micro-batch: the maximum per arrival time, a running
-    maximum over earlier arrival times (seeded from the state), and one comparison
-    per row.  The feed arrives in ingest_ts order, so a batch never starts before
-    the stored time.
-    """
-    below, last_ts, at_last = _NONE, None, _NONE
-    if state.exists:
-        b, t, a = state.get
-        below = _NONE if b is None else int(b)
-        last_ts = t
-        at_last = _NONE if a is None else int(a)
-    rows = pd.concat(list(batches), ignore_index=True)
-    if rows.empty:
-        return
-    rows = rows.sort_values("ingest_ts", kind="stable").reset_index(drop=True)
-    ts = rows["ingest_ts"].to_numpy()
-    values = rows["value"].to_numpy(dtype=np.int64)
-    times, starts = np.unique(ts, return_index=True)
-    group = np.searchsorted(times, ts)
-    group_max = np.maximum.reduceat(values, starts)
-    if last_ts is not None and times[0] == np.datetime64(last_ts):
-        group_max[0] = max(int(group_max[0]), at_last)
-        base = below
-    else:
-        base = max(below, at_last)
-    earlier = np.empty_like(group_max)
-    earlier[0] = _NONE
-    earlier[1:] = np.maximum.accumulate(group_max)[:-1]
-    below_group = np.maximum(earlier, base)
-    row_below = below_group[group]
-    hit = (row_below != _NONE) & (values > row_below)
-    state.update(
-        (
-            None if below_group[-1] == _NONE else int(below_group[-1]),
-            pd.Timestamp(times[-1]).to_pydatetime(),
-            int(group_max[-1]),
-        )
-    )
-    if hit.any():
-        alerts = rows.loc[hit].assign(previous_max=row_below[hit])
-        yield alerts[[f.name for f in ALERT_SCHEMA.fields]]
+def record_highs(rows: DataFrame, maxima: DataFrame) -> DataFrame:
+    """The rows above every value of their station that arrived strictly earlier."""
+    alerts = rows.join(maxima.select("station_id", "ingest_ts", "previous_max"), ["station_id", "ingest_ts"])
+    return alerts.where(F.col("value") > F.col("previous_max")).select(*ALERT_COLUMNS)
 
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+def next_history(maxima: DataFrame) -> DataFrame:
+    """The arrival times that raised a station's maximum: all that later rows depend on."""
+    rose = F.col("previous_max").isNull() | (F.col("top") > F.col("previous_max"))
+    return maxima.where(rose).select("station_id", "ingest_ts", "top")

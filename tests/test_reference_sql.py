@@ -8,7 +8,8 @@ import os
 import pytest
 
 from rankframe.plans import approximate, features, index, models, readings_reports, totals
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, duckdb_rows
+from tests.conftest import data_root
 
 CASES = [
     (totals.station_totals_job, totals.STATION_TOTALS_SQL),
@@ -90,8 +91,6 @@ def _ids(case):
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("case", CASES, ids=_ids)
 def test_matches_reference_sql(spark, case, folder):
-    from tests.conftest import data_root
-
     data_dir = os.path.join(data_root(), folder)
     if not os.path.isdir(data_dir):
         data_dir = os.path.join(os.path.dirname(data_root()), folder)
@@ -99,6 +98,13 @@ def test_matches_reference_sql(spark, case, folder):
     assert_same_rows(job(spark, data_dir), data_dir, sql)
 
 
+def test_preview_is_cut_and_in_order(spark):
+    data_dir = os.path.join(data_root(), "sf0.1")
+    _, expected = duckdb_rows(data_dir, features.JOINED_PREVIEW_SQL)
+    assert len(expected) == 500
+    assert [tuple(r) for r in features.joined_preview_job(spark, data_dir).collect()] == expected
+
+
 @pytest.mark.parametrize("case", [c for c in CASES if c[0] in LARGER], ids=_ids)
 def test_matches_reference_sql_sf001(spark, case, sf001):
     job, sql = case

@@ -99,7 +99,7 @@ def test_readings_merge_in_any_order(spark, scratch, feed):
 def test_record_high_alerts_stream(spark, scratch, feed):
     df, landing, chunks = feed
     out = _run_with_restart(spark, scratch, landing, chunks, jobs.record_high_alerts_stream)
-    got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
+    got = _rows(jobs.read_record_high_alerts(spark, out))
     rows = [r for r in _feed_rows() if r[2] == "TMAX" and r[3] != -9999 and r[5] is None]
     expected = []
     for r in rows:
@@ -141,6 +141,18 @@ def test_incremental_totals_restart(spark, scratch, feed):
     assert _rows(final) == _rows(station_totals(df))
 
 
+def test_incremental_totals_after_a_stop_before_the_commit(spark, scratch, feed):
+    df, _, _ = feed
+    store = os.path.join(scratch, "store")
+    first = _rows(incremental.add_new_readings(df, store, T0 + dt.timedelta(hours=4)))
+    # What a stopped run can leave behind: a made-up snapshot without its commit.
+    cut = T0 + dt.timedelta(days=2)
+    half = spark.createDataFrame([("S0", 1, 1)], "station_id string, total bigint, n_obs bigint")
+    half.write.parquet(f"{store}/totals/cutoff_us={incremental.to_micros(cut)}")
+    assert _rows(incremental.read_store(spark, store)) == first
+    assert _rows(incremental.add_new_readings(df, store, cut)) == _rows(station_totals(df))
+
+
 def test_compacted_change_log_equals_current_table(spark, scratch, feed):
     from rankframe.streaming.tables import compact_keyed_table, read_keyed_table
 
