@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import random
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -179,7 +180,7 @@ def scan_licences(docs: DataFrame) -> DataFrame:
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         judge = model.value.judge
-        opening = {r.split(" ")[0] for r in model.value.weights}
+        known = {tuple(r.split(" ")) for r in model.value.weights if r.count(" ") == 1}
         names = ["doc_id", "line_no", "family", "probability", "likeness"]
         kinds = [pa.int64(), pa.int32(), pa.string(), pa.float64(), pa.float64()]
         for batch in batches:
@@ -187,10 +188,13 @@ def scan_licences(docs: DataFrame) -> DataFrame:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 for number, line in enumerate((text.as_py() or "").lower().split("\n")):
                     words = _WORD.findall(line)
+                    held = [k for k, pair in enumerate(zip(words, words[1:])) if pair in known]
                     best = {}
-                    for start in range(0, max(len(words) - WINDOW // 2, 1), WINDOW // 2):
+                    for start in range(0, max(len(words) - WINDOW // 2, 1), WINDOW // 2) if held else ():
                         window = words[start : start + WINDOW]
-                        if not opening.isdisjoint(window) and (found := judge(window)):
+                        # No notice can be confirmed by one pair of words, unless the line has no more.
+                        pairs = bisect_left(held, start + len(window) - 1) - bisect_left(held, start)
+                        if pairs >= min(2, len(window) - 1) and (found := judge(window)):
                             best[found[0]] = max(best.get(found[0], found), found)
                     rows += [(doc_id, number, *found) for found in best.values()]
             yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows) if rows else [[]] * 5, kinds)], names)
