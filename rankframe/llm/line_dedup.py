@@ -41,12 +41,29 @@ def _line_hashes(lines: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         # A word counts by its place too, so that the same words in another order differ.
         place = np.arange(len(words)) - np.repeat(bounds[:-1], counts)
         keys[filled] = np.add.reduceat(mix(words + mix(place.astype(np.uint64))), starts)
-        bits = np.unpackbits(words.view(np.uint8).reshape(-1, 8), axis=1)
-        ones = np.add.reduceat(bits, starts, axis=0, dtype=np.int32)
-        sims[filled] = np.packbits(2 * ones > counts[filled][:, None], axis=1).view(np.uint64).ravel()
+        sims[filled] = _majority_bits(words, starts, counts[filled])
     return keys.view(np.int64), sims.view(np.int64), counts
 
 
+def _majority_bits(words: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For every line, the bits that more than half of its word hashes have.
+
+    Eight bits are counted at once in the bytes of one integer, for runs of at most 255 words.
+    """
+    runs = -(-counts // 255)
+    first = np.cumsum(runs) - runs
+    begins = np.repeat(starts - 255 * first, runs) + 255 * np.arange(runs.sum())
+    most = (counts // 2)[:, None]
+    out = np.zeros((len(starts), 8), dtype=np.uint8)
+    for bit in range(8):
+        ones = np.add.reduceat((words >> np.uint64(bit)) & np.uint64(0x0101010101010101), begins)
+        ones = ones.view(np.uint8).reshape(-1, 8)
+        if len(begins) > len(starts):
+            ones = np.add.reduceat(ones, first, axis=0, dtype=np.int64)
+        out |= (ones > most).astype(np.uint8) << bit
+    return out.view(np.uint64).ravel()
+
+
 def _hashed_lines(texts: list[str | None]) -> Iterator[tuple]:
     """Per slice of texts: text number, line number, line, and its hashes, for lines long enough."""
     for begin, end in slices(texts, 500_000):

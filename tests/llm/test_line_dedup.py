@@ -3,8 +3,10 @@
 import random
 import re
 
+import numpy as np
+
 from rankframe.llm.components import connected_groups
-from rankframe.llm.line_dedup import _line_hashes, drop_repeated_lines, repeated_lines
+from rankframe.llm.line_dedup import _line_hashes, _majority_bits, drop_repeated_lines, repeated_lines
 
 DOCS = "doc_id long, text string, n_chars int, gone string, `group` string"
 
@@ -80,3 +82,14 @@ def test_connected_groups(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(5, 9), (9, 7), (3, 3), (2, 1), (1, 2)]
     got = {r.id: r.group for r in connected_groups(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {**{i: 100 for i in range(100, 161)}, 5: 5, 7: 5, 9: 5, 1: 1, 2: 1}
+
+
+def test_simhash_bits_are_those_of_most_words():
+    counts = np.array([1, 2, 5, 254, 255, 256, 1_000])
+    words = np.random.default_rng(3).integers(0, 1 << 64, counts.sum(), dtype=np.uint64)
+    words[-700:] |= np.uint64(1 << 63 | 1)
+    starts = np.cumsum(counts) - counts
+    found = _majority_bits(words, starts, counts)
+    for bits, start, n in zip(found.tolist(), starts, counts):
+        own = words[start : start + n].tolist()
+        assert bits == sum(1 << b for b in range(64) if 2 * sum(w >> b & 1 for w in own) > n)
