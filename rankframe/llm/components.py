@@ -1,4 +1,4 @@
-"""Connected groups of a graph whose links are a DataFrame."""
+"""Connected groups of a graph whose links are a DataFrame, and tasks that compare its members."""
 
 from __future__ import annotations
 
@@ -34,3 +34,30 @@ def connected_groups(links: DataFrame) -> DataFrame:
         if now == state:
             return edges.unionAll(edges.select(F.col("group").alias("id"), "group").distinct())
         state = now
+
+
+def comparison_tasks(members: DataFrame, families: DataFrame, most: int) -> DataFrame:
+    """Tasks of bounded size in which all ids that share a bucket meet: ``id``, ``task``, ``part``.
+
+    ``members`` has ``id``, ``bucket`` and ``load``, ``families`` the connected groups of its ids.
+    A family with a load of up to ``most`` is one task; a larger one is compared bucket by bucket.
+    """
+    known = members.groupBy("id").agg(F.first("load").alias("load")).join(families, "id")
+    loads = known.groupBy("group").agg(F.sum("load").alias("total"))
+    placed = known.join(loads, "group")
+    small = placed.where(F.col("total") <= most).select("id", F.col("group").alias("task"), F.lit(0).cast("long").alias("part"))
+    large = members.join(placed.where(F.col("total") > most).select("id"), "id")
+    return small.unionAll(paired_parts(large, most))
+
+
+def paired_parts(members: DataFrame, most: int) -> DataFrame:
+    """A task for each bucket, or for every two parts of one whose load is over ``most``."""
+    total = F.sum("load")
+    parts = members.groupBy("bucket").agg(F.when(total <= most, 1).otherwise(F.ceil(2 * total / most)).alias("parts"))
+    own, other = F.pmod(F.xxhash64("id", "bucket"), F.col("parts")), F.col("other")
+    dealt = members.join(parts, "bucket").select(
+        "id", "bucket", "parts", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("other")
+    )
+    dealt = dealt.where((F.col("own") != other) | (F.col("parts") == 1))
+    part = F.least("own", "other") * F.col("parts") + F.greatest("own", "other")
+    return dealt.select("id", F.col("bucket").alias("task"), part.alias("part"))

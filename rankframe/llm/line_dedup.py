@@ -1,48 +1,74 @@
 """Keep one occurrence of every line that recurs across documents, also with small changes.
 
-Lines are normalized and equal ones counted as one.  A 64-bit SimHash of the words is cut into
-blocks: of five blocks, hashes that differ in at most three bits agree on two at least, so lines
-that share such a pair are candidates.  An edit similarity confirms them, and of every
-connected group of lines the first occurrence stays.
+Lines are normalized and equal ones counted as one.  MinHash samples of the words bring lines
+that share most of them into common buckets, and a 64-bit SimHash tells chance meetings there
+apart.  What is left ties lines into families, within which an edit similarity decides; of
+every connected group of lines the first occurrence stays.
 """
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankframe.llm.components import connected_groups
+from rankframe.llm.components import comparison_tasks, connected_groups
 from rankframe.llm.storage import key_filter, may_hold, read_table, stored
-from rankframe.llm.words import mix, slices, word_hashes
+from rankframe.llm.words import measured_words, mix, slices, word_hashes
 
-#: Shorter lines recur by nature and are left alone.
+#: Shorter lines are near to many that say something else; only their exact copies count.
 LEAST_WORDS = 5
-#: SimHash bits in which near lines may differ, and blocks that make it so.
-MOST_BITS, BLOCKS = 3, 5
+#: Buckets of a line, and the samples that lines of one bucket share.
+BANDS, BAND_SAMPLES = 12, 4
+#: SimHash bits in which near lines may differ; unrelated ones differ in about 32.
+MOST_BITS = 22
 #: Edit similarity of near lines: 1 - distance / length of the longer one.
 SIMILARITY = 0.8
+#: Lines compared with each other in one task.
+TASK_LINES = 4_000
 
 
-def _line_hashes(lines: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Content key, SimHash and number of words of every line."""
-    words, bounds = word_hashes(lines)
+def _line_keys(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Content key of every line, from its word hashes."""
     counts = np.diff(bounds)
-    keys = np.zeros(len(lines), dtype=np.uint64)
-    sims = np.zeros(len(lines), dtype=np.uint64)
+    keys = np.zeros(len(counts), dtype=np.uint64)
     filled = np.flatnonzero(counts)
     if len(filled):
-        starts = bounds[filled]
         # A word counts by its place too, so that the same words in another order differ.
         place = np.arange(len(words)) - np.repeat(bounds[:-1], counts)
-        keys[filled] = np.add.reduceat(mix(words + mix(place.astype(np.uint64))), starts)
-        sims[filled] = _majority_bits(words, starts, counts[filled])
-    return keys.view(np.int64), sims.view(np.int64), counts
+        keys[filled] = np.add.reduceat(mix(words + mix(place.astype(np.uint64))), bounds[filled])
+    return keys.view(np.int64)
+
+
+def _simhashes(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """SimHash of the words of every line."""
+    counts = np.diff(bounds)
+    sims = np.zeros(len(counts), dtype=np.uint64)
+    filled = np.flatnonzero(counts)
+    if len(filled):
+        sims[filled] = _majority_bits(words, bounds[filled], counts[filled])
+    return sims.view(np.int64)
+
+
+def _bands(words: np.ndarray, lengths: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Bucket numbers of every line, a row for each; every line has words.
+
+    A word is drawn in proportion to the square of its length: long words make up most of an edit
+    similarity, and short frequent ones would bring many unrelated lines together.
+    """
+    out = np.zeros((len(starts), BANDS), dtype=np.uint64)
+    factors = mix(np.arange(1, BANDS * BAND_SAMPLES + 1, dtype=np.uint64)) | np.uint64(1)
+    share = -1 / lengths.astype(np.float32) ** 2
+    for k, factor in enumerate(factors):
+        drawn = ((words * factor) >> np.uint64(40)).astype(np.float32) + np.float32(0.5)
+        least = np.minimum.reduceat(np.log(drawn * np.float32(2**-24)) * share, starts)
+        out[:, k // BAND_SAMPLES] = mix(out[:, k // BAND_SAMPLES] * np.uint64(31) + least.view(np.uint32))
+    return (out >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
 
 def _majority_bits(words: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -64,95 +90,161 @@ def _majority_bits(words: np.ndarray, starts: np.ndarray, counts: np.ndarray) ->
     return out.view(np.uint64).ravel()
 
 
-def _hashed_lines(texts: list[str | None]) -> Iterator[tuple]:
-    """Per slice of texts: text number, line number, line, and its hashes, for lines long enough."""
+def _split_lines(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray, list[str]]]:
+    """Per slice of texts: text number, line number and line."""
     for begin, end in slices(texts, 500_000):
         lines = [(t or "").split("\n") for t in texts[begin:end]]
         number = np.concatenate([np.arange(len(own)) for own in lines])
         text = np.repeat(np.arange(begin, end), [len(own) for own in lines])
-        flat = [line for own in lines for line in own]
-        keys, sims, counts = _line_hashes(flat)
-        at = np.flatnonzero(counts >= LEAST_WORDS)
-        yield text[at], number[at], [flat[k] for k in at], keys[at], sims[at]
+        yield text, number, [line for own in lines for line in own]
 
 
 def _hash_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All lines that have words; of equal ones in a slice, only the first has buckets."""
     for batch in batches:
-        for text, number, _, keys, sims in _hashed_lines(batch.column(1).to_pylist()):
+        for text, number, lines in _split_lines(batch.column(1).to_pylist()):
+            words, lengths, bounds = measured_words(lines)
+            counts = np.diff(bounds)
+            at = np.flatnonzero(counts >= LEAST_WORDS)
+            keys = _line_keys(words, bounds)[at]
+            bands = np.zeros((0, BANDS), dtype=np.int32)
+            compared = np.zeros(len(at), dtype=bool)
+            compared[np.unique(keys, return_index=True)[1]] = True
+            compared &= counts[at] >= LEAST_WORDS
+            if len(at):
+                bands = _bands(words, lengths, bounds[np.flatnonzero(counts)])[np.searchsorted(np.flatnonzero(counts), at)][compared]
+            ends = np.concatenate([[0], np.cumsum(compared * BANDS)]).astype(np.int32)
             yield pa.record_batch(
-                [batch.column(0).take(pa.array(text)), pa.array(number.astype("int32")), pa.array(keys), pa.array(sims)],
-                ["doc_id", "line_no", "key", "sim"],
+                [batch.column(0).take(pa.array(text[at])), pa.array(number[at].astype("int32")), pa.array(keys),
+                 pa.array(_simhashes(words, bounds)[at]), pa.ListArray.from_arrays(pa.array(ends), pa.array(bands.ravel()))],
+                ["doc_id", "line_no", "key", "sim", "bands"],
             )
 
 
-def _compare_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Near pairs of each bucket; rows come sorted by bucket.
-
-    Every line of a bucket is compared with its first one; those too far from it are compared
-    again among themselves, until none is left.  All buckets of a batch take a round at once.
-    """
-    held = [np.zeros(0, dtype=np.int64)] * 3
+def _whole_groups(batches: Iterator[pa.RecordBatch], by: int) -> Iterator[pa.Table]:
+    """The rows of ``batches``, cut only where one of the first ``by`` columns changes; they come sorted."""
+    held = []
     for batch in batches:
-        rows = [np.concatenate([old, new.to_numpy()]) for old, new in zip(held, batch.columns)]
-        whole = np.searchsorted(rows[0], rows[0][-1]) if len(rows[0]) else 0  # the last bucket may go on
-        held = [r[whole:] for r in rows]
-        yield from _near_pairs(*[r[:whole] for r in rows])
-    yield from _near_pairs(*held)
-
-
-def _near_pairs(bucket: np.ndarray, key: np.ndarray, sim: np.ndarray) -> Iterator[pa.RecordBatch]:
-    while len(bucket):
-        begins = np.concatenate([[True], bucket[1:] != bucket[:-1]])
-        first = np.maximum.accumulate(np.where(begins, np.arange(len(bucket)), 0))
-        near = np.bitwise_count((sim ^ sim[first]).view(np.uint64)) <= MOST_BITS
-        tied = near & ~begins
-        yield pa.record_batch([pa.array(key[tied]), pa.array(key[first[tied]])], ["key", "other"])
-        bucket, key, sim = bucket[~near], key[~near], sim[~near]
-
-
-def _candidate_links(lines: DataFrame) -> DataFrame:
-    """Links between different lines whose SimHashes differ in at most MOST_BITS bits."""
-    # More blocks make more, but smaller buckets; the links found are the same.
-    blocks = BLOCKS + sum(lines.count() > n for n in (1 << 24, 1 << 31))
-    edges = np.linspace(0, 64, blocks + 1).astype(int)
-    bits = [((1 << int(b)) - (1 << int(a))) for a, b in zip(edges, edges[1:])]
-    masks = [sum(chosen) for chosen in combinations(bits, blocks - MOST_BITS)]
-    signed = [m - (1 << 64) if m >> 63 else m for m in masks]
-    buckets = F.array(*[F.xxhash64(F.lit(k), F.col("sim").bitwiseAND(F.lit(m))) for k, m in enumerate(signed)])
-    members = lines.select(F.explode(buckets).alias("bucket"), "key", "sim")
-    members = members.repartition("bucket").sortWithinPartitions("bucket", "key")
-    return stored(members.mapInArrow(_compare_buckets, "key long, other long").distinct(), "line-candidates")
-
-
-def _confirmed(docs: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The candidate pairs whose lines have an edit similarity of SIMILARITY or more."""
-    keys = candidates.select(F.explode(F.array("key", "other")).alias("key"))
-    wanted = docs.sparkSession.sparkContext.broadcast(key_filter(keys, "key"))
+        if not batch.num_rows:
+            continue
+        changes = np.zeros(batch.num_rows, dtype=bool)
+        for k in range(by):
+            own = batch.column(k).to_numpy()
+            changes[1:] |= own[1:] != own[:-1]
+            changes[0] |= bool(held) and held[-1].column(k)[-1].as_py() != own[0]
+        if changes.any():
+            last = int(np.flatnonzero(changes)[-1])
+            if held or last:
+                yield pa.Table.from_batches([*held, batch.slice(0, last)])
+            held = []
+            batch = batch.slice(last)
+        held.append(batch)
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _tie_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Lines of each bucket that their SimHashes connect, with the first one of them."""
+    for rows in _whole_groups(batches, 1):
+        bucket, key, sim = (c.to_numpy() for c in rows.columns)
+        new = np.ones(len(key), dtype=bool)
+        new[1:] = (bucket[1:] != bucket[:-1]) | (key[1:] != key[:-1])
+        bucket, key, sim = bucket[new], key[new], sim[new]
+        first = _connected_in_buckets(bucket, sim)
+        tied = np.bincount(first, minlength=len(first))[first] > 1
+        own = mix(bucket.view(np.uint64) + mix(key[first].view(np.uint64))).view(np.int64)
+        yield pa.record_batch([pa.array(key[tied]), pa.array(key[first][tied]), pa.array(own[tied])], ["id", "first", "bucket"])
+
+
+def _connected_in_buckets(bucket: np.ndarray, sim: np.ndarray) -> np.ndarray:
+    """For every row, the first row that near SimHashes within its bucket connect it with.
+
+    Rows are compared with the first one of their bucket.
+    """
+    rows = np.arange(len(bucket))
+    begins = np.ones(len(bucket), dtype=bool)
+    begins[1:] = bucket[1:] != bucket[:-1]
+    start = np.maximum.accumulate(np.where(begins, rows, 0))
+    near = np.bitwise_count((sim ^ sim[start]).view(np.uint64)) <= MOST_BITS
+    first = np.where(near, start, rows)
+    return first
+
+
+def _alike(a: str, b: str) -> bool:
+    """Whether two lines have an edit similarity of SIMILARITY or more."""
+    most = int(max(len(a), len(b)) * (1 - SIMILARITY) + 1e-9)
+    for _ in range(2):  # what they begin or end with alike costs nothing
+        same = len(os.path.commonprefix([a, b]))
+        a, b = a[same:][::-1], b[same:][::-1]
+    if max(len(a), len(b)) <= most:
+        return True
+    if abs(len(a) - len(b)) > most:
+        return False
+    # A column of the distance table is held as the bits of its upward and downward steps.
+    places: dict[str, int] = {}
+    for k, c in enumerate(a):
+        places[c] = places.get(c, 0) | 1 << k
+    full, distance = (1 << len(a)) - 1, len(a)
+    up, down = full, 0
+    for left, c in zip(range(len(b) - 1, -1, -1), b):
+        same = places.get(c, 0)
+        across = (((same & up) + up) ^ up) | same
+        more, less = down | full & ~(across | up), up & across
+        distance += (more >> len(a) - 1 & 1) - (less >> len(a) - 1 & 1)
+        if distance - left > most:
+            return False
+        more, less = more << 1 | 1, less << 1
+        same |= down
+        up, down = full & (less | ~(same | more)), full & more & same
+    return distance <= most
+
+
+def _compare_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Ties every line of a task to the first one of its group of near lines."""
+    for rows in _whole_groups(batches, 2):
+        task, part, ids = (rows.column(k).to_numpy() for k in range(3))
+        lines = rows.column(3).to_pylist()
+        sims = _simhashes(*word_hashes(lines)).view(np.uint64)
+        sizes = np.array([len(line) for line in lines])
+        begins = np.flatnonzero(np.concatenate([[True], (task[1:] != task[:-1]) | (part[1:] != part[:-1])]))
+        first = np.arange(len(ids))
+        for begin, end in zip(begins, np.append(begins[1:], len(ids))):
+            group = first[begin:end]
+            for i in range(begin, end - 1):
+                if (group == begin).all():
+                    break
+                shorter, longer = np.minimum(sizes[i], sizes[i + 1 : end]), np.maximum(sizes[i], sizes[i + 1 : end])
+                near = (np.bitwise_count(sims[i] ^ sims[i + 1 : end]) <= MOST_BITS) & (shorter >= longer * SIMILARITY - 1e-6)
+                for j in np.flatnonzero(near & (first[i + 1 : end] != first[i])) + i + 1:
+                    if first[j] != first[i] and _alike(lines[i], lines[j]):
+                        low, high = sorted((first[i], first[j]))
+                        group[group == high] = low
+        tied = first != np.arange(len(ids))
+        yield pa.record_batch([pa.array(ids[tied]), pa.array(ids[first[tied]])], ["id", "other"])
+
+
+def _near_links(docs: DataFrame, lines: DataFrame) -> DataFrame:
+    """Links that connect all lines of an edit similarity of SIMILARITY or more that share a bucket."""
+    members = lines.select("key", "sim", F.posexplode("bands").alias("band", "number"))
+    bucket = F.col("band") * F.lit(1 << 32) + F.col("number")
+    members = members.select(bucket.alias("bucket"), "key", "sim").repartition("bucket").sortWithinPartitions("bucket", "key")
+    members = stored(members.mapInArrow(_tie_buckets, "id long, first long, bucket long"), "line-buckets")
+    families = connected_groups(members.select("id", "first"))
+    wanted = docs.sparkSession.sparkContext.broadcast(key_filter(families, "id"))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, _, lines, keys, _ in _hashed_lines(batch.column(0).to_pylist()):
-                at = np.flatnonzero(may_hold(wanted.value, keys))
-                at = at[np.unique(keys[at], return_index=True)[1]]
-                plain = [re.sub(r"[\W_]+", " ", lines[k].lower()).strip() for k in at]
-                yield pa.record_batch([pa.array(keys[at]), pa.array(plain, pa.string())], ["key", "line"])
-
-    lines = docs.select("text").mapInArrow(find, "key long, line string").groupBy("key").agg(F.min("line").alias("line"))
-    lines = stored(lines, "line-texts")
-    other = lines.select(F.col("key").alias("other"), F.col("line").alias("other_line"))
-    longer = F.greatest(F.length("line"), F.length("other_line"))
-    most = F.floor(longer * (1 - SIMILARITY)).cast("int")
-    pairs = candidates.join(lines, "key").join(other, "other").withColumn("most", most)
-    # Replacing the words that differ in place takes no more edits than this, so most near lines
-    # need no edit distance.
-    a, b = F.split("line", " "), F.split("other_line", " ")
-    replaced = F.aggregate(
-        F.zip_with(a, b, lambda x, y: F.when(x == y, 0).otherwise(F.greatest(F.length(x), F.length(y)))),
-        F.lit(0), lambda total, n: total + n,
-    )
-    few = (F.size(a) == F.size(b)) & (replaced <= F.col("most"))
-    near = F.when(few, True).otherwise(F.expr("levenshtein(line, other_line, most) >= 0"))
-    return pairs.where(near).select("key", "other")
+            for _, _, lines in _split_lines(batch.column(0).to_pylist()):
+                keys, at = np.unique(_line_keys(*word_hashes(lines)), return_index=True)
+                held = may_hold(wanted.value, keys)
+                plain = [re.sub(r"[\W_]+", " ", lines[k].lower()).strip() for k in at[held]]
+                yield pa.record_batch([pa.array(keys[held]), pa.array(plain, pa.string())], ["id", "line"])
+
+    found = docs.select("text").mapInArrow(find, "id long, line string").groupBy("id").agg(F.min("line").alias("line"))
+    tasks = comparison_tasks(members.select("id", "bucket", F.lit(1).alias("load")), families, TASK_LINES)
+    rows = tasks.join(found, "id").select("task", "part", "id", "line")
+    rows = rows.repartition("task", "part").sortWithinPartitions("task", "part", "id")
+    return rows.mapInArrow(_compare_lines, "id long, other long")
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -160,13 +252,12 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored.  ``kept`` is true for the
     first occurrence of each group by ``doc_id`` and line number.  Case, punctuation and white
-    space don't count; lines of fewer than LEAST_WORDS words are left alone.  Null and empty
-    texts have no lines.  Rows with one ``doc_id`` are one document, and a null id comes first.
+    space don't count.  Lines of fewer than LEAST_WORDS words are left alone.  Null and empty texts have no lines.  Rows with one ``doc_id`` are one document, and a null id comes first.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    lines = stored(texts.mapInArrow(_hash_lines, "doc_id long, line_no int, key long, sim long"), "lines")
-    distinct = stored(lines.groupBy("key").agg(F.min("sim").alias("sim")), "distinct-lines")
-    groups = connected_groups(_confirmed(texts, _candidate_links(distinct))).withColumnRenamed("id", "key")
+    schema = "doc_id long, line_no int, key long, sim long, bands array<int>"
+    lines = stored(texts.mapInArrow(_hash_lines, schema), "lines")
+    groups = connected_groups(_near_links(texts, lines)).withColumnRenamed("id", "key")
     grouped = lines.join(groups, "key", "left").select(
         "doc_id", "line_no", F.coalesce("group", "key").alias("group")
     )

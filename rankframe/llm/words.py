@@ -55,10 +55,15 @@ def word_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
 
     The words of text ``i`` are ``hashes[bounds[i]:bounds[i + 1]]``.  Null is an empty text.
     """
+    return measured_words(texts)[::2]
+
+
+def measured_words(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """As :func:`word_hashes`, with the length of each word in bytes between the two."""
     parts = [(t or "").lower().encode() + b"\n" for t in texts]
     data = np.frombuffer(b"".join(parts), dtype=np.uint8)
     if not len(data):
-        return np.zeros(0, dtype=np.uint64), np.zeros(len(texts) + 1, dtype=np.int64)
+        return np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64), np.zeros(len(texts) + 1, dtype=np.int64)
     word = _in_word(data)
     edges = np.flatnonzero(np.diff(word, prepend=False, append=False))
     starts, ends = edges[::2], edges[1::2]
@@ -74,7 +79,7 @@ def word_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         hashes[first:last] = (sums[e] - sums[s]) * _INVERSE[s]
         first = last
     bounds = np.searchsorted(starts, np.concatenate([[0], np.cumsum([len(p) for p in parts])]))
-    return mix(hashes), bounds
+    return mix(hashes), ends - starts, bounds
 
 
 def slices(texts: list[str | None], chars: int = SLICE_CHARS) -> Iterator[tuple[int, int]]:

@@ -4,9 +4,11 @@ import random
 import re
 
 import numpy as np
+import pytest
 
+from rankframe.llm import line_dedup
 from rankframe.llm.components import connected_groups
-from rankframe.llm.line_dedup import _line_hashes, _majority_bits, drop_repeated_lines, repeated_lines
+from rankframe.llm.line_dedup import _alike, _majority_bits, drop_repeated_lines, repeated_lines
 
 DOCS = "doc_id long, text string, n_chars int, gone string, `group` string"
 
@@ -23,12 +25,11 @@ def edit_distance(a, b):
 def brute_groups(lines):
     """Groups of lines near each other, compared pair by pair."""
     plain = sorted({re.sub(r"[\W_]+", " ", line.lower()).strip() for line in lines})
-    sims = _line_hashes(plain)[1]
     root = {p: p for p in plain}
     for i, a in enumerate(plain):
         for j in range(i):
             b = plain[j]
-            if ((int(sims[i]) ^ int(sims[j])) & (2**64 - 1)).bit_count() <= 3:
+            if min(len(a.split()), len(b.split())) >= 5 and abs(len(a) - len(b)) <= 0.2 * max(len(a), len(b)):
                 if edit_distance(a, b) <= int(max(len(a), len(b)) * 0.2 + 1e-9):
                     old, new = root[a], root[b]
                     root = {k: new if v == old else v for k, v in root.items()}
@@ -68,6 +69,39 @@ def test_equals_brute_force(spark):
         assert (r.n_chars, r.gone) == (len(r.text) if r.text != text else r.n_chars, "x")
 
 
+def test_lines_with_one_changed_word_are_found(spark):
+    rng = random.Random(5)
+    word = lambda n: "".join(rng.choices("abcdefghijklmnop", k=n))
+    rows = []
+    for i in range(0, 1200, 2):
+        own = [word(rng.randrange(3, 9)) for _ in range(5 + i % 56)]
+        at = min(range(len(own)), key=lambda k: len(own[k])) if len(own) < 10 else rng.randrange(len(own))
+        rows += [(i, " ".join(own)), (i + 1, " ".join([*own[:at], word(len(own[at])), *own[at + 1 :]]))]
+    near = {i for (i, a), (_, b) in zip(rows[::2], rows[1::2]) if edit_distance(a, b) <= 0.2 * max(len(a), len(b))}
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id for r in repeated_lines(docs).where("kept").collect()}
+    assert len(near) > 550 and found <= near
+    assert len(found) >= 0.98 * len(near), sorted(near - found)
+
+
+@pytest.mark.parametrize("most", [4_000, 6])
+def test_chains_of_near_lines_are_one_group(spark, monkeypatch, most):
+    monkeypatch.setattr(line_dedup, "TASK_LINES", most)
+    own = ["word%02d" % k for k in range(20)]
+    rows = [(i, " ".join(["other%02d" % k for k in range(i)] + own[i:])) for i in range(20)]
+    got = repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(got) == 20 and [r.doc_id for r in got if r.kept] == [0]
+
+
+def test_edit_similarity():
+    rng = random.Random(8)
+    for _ in range(600):
+        a = "".join(rng.choices("abc ", k=rng.randrange(1, 90)))
+        b = "".join(c for c in a if rng.random() > 0.1)
+        b = "".join(rng.choice("abc ") + c if rng.random() < 0.08 else c for c in b)
+        assert _alike(a, b) == (5 * edit_distance(a, b) <= max(len(a), len(b))), (a, b)
+
+
 def test_odd_rows(spark):
     same = "one two three four five six"
     rows = [(None, same), (None, None), (1, ""), (2, same), (2, same), (3, same + "\n" + same), (4, "w " * 300_000)]
