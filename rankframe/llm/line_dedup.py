@@ -105,14 +105,14 @@ def _hash_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for text, number, lines in _split_lines(batch.column(1).to_pylist()):
             words, lengths, bounds = measured_words(lines)
             counts = np.diff(bounds)
-            at = np.flatnonzero(counts >= LEAST_WORDS)
+            at = np.flatnonzero(counts)
             keys = _line_keys(words, bounds)[at]
             bands = np.zeros((0, BANDS), dtype=np.int32)
             compared = np.zeros(len(at), dtype=bool)
             compared[np.unique(keys, return_index=True)[1]] = True
             compared &= counts[at] >= LEAST_WORDS
             if len(at):
-                bands = _bands(words, lengths, bounds[np.flatnonzero(counts)])[np.searchsorted(np.flatnonzero(counts), at)][compared]
+                bands = _bands(words, lengths, bounds[at])[compared]
             ends = np.concatenate([[0], np.cumsum(compared * BANDS)]).astype(np.int32)
             yield pa.record_batch(
                 [batch.column(0).take(pa.array(text[at])), pa.array(number[at].astype("int32")), pa.array(keys),
@@ -252,7 +252,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored.  ``kept`` is true for the
     first occurrence of each group by ``doc_id`` and line number.  Case, punctuation and white
-    space don't count.  Lines of fewer than LEAST_WORDS words are left alone.  Null and empty texts have no lines.  Rows with one ``doc_id`` are one document, and a null id comes first.
+    space don't count.  Of lines of fewer than LEAST_WORDS words only exact copies recur, and
+    lines without words never do.  Null and empty texts have no lines.  Rows with one ``doc_id`` are one document, and a null id comes first.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     schema = "doc_id long, line_no int, key long, sim long, bands array<int>"

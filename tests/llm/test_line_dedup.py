@@ -50,7 +50,7 @@ def test_equals_brute_force(spark):
         return " ".join(own)
 
     rows = [(i, "\n".join(rng.choice([line(), line(), "short line", ""]) for _ in range(5)), 1, "x", "y") for i in range(80)]
-    lines = {(i, k): t for i, text, *_ in rows for k, t in enumerate(text.split("\n")) if len(t.split()) >= 5}
+    lines = {(i, k): t for i, text, *_ in rows for k, t in enumerate(text.split("\n")) if t}
     root = brute_groups(lines.values())
     of = {at: root[re.sub(r"[\W_]+", " ", t.lower()).strip()] for at, t in lines.items()}
     groups = {}
@@ -84,6 +84,11 @@ def test_lines_with_one_changed_word_are_found(spark):
     assert len(found) >= 0.98 * len(near), sorted(near - found)
 
 
+def test_short_exact_copies_recur(spark):
+    docs = spark.createDataFrame([(1, "All rights reserved."), (2, "x\nall rights reserved"), (3, "***\nx1"), (4, "***")], "doc_id long, text string")
+    assert {(r.doc_id, r.line_no, r.kept) for r in repeated_lines(docs).collect()} == {(1, 0, True), (2, 1, False)}
+
+
 @pytest.mark.parametrize("most", [4_000, 6])
 def test_chains_of_near_lines_are_one_group(spark, monkeypatch, most):
     monkeypatch.setattr(line_dedup, "TASK_LINES", most)
