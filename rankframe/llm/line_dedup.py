@@ -159,7 +159,7 @@ def _tie_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _connected_in_buckets(bucket: np.ndarray, sim: np.ndarray) -> np.ndarray:
     """For every row, the first row that near SimHashes within its bucket connect it with.
 
-    Rows are compared with the first one of their bucket.
+    All rows of a bucket are compared with each other, unless all are near its first one.
     """
     rows = np.arange(len(bucket))
     begins = np.ones(len(bucket), dtype=bool)
@@ -167,12 +167,30 @@ def _connected_in_buckets(bucket: np.ndarray, sim: np.ndarray) -> np.ndarray:
     start = np.maximum.accumulate(np.where(begins, rows, 0))
     near = np.bitwise_count((sim ^ sim[start]).view(np.uint64)) <= MOST_BITS
     first = np.where(near, start, rows)
+    left = rows[np.bincount(start, ~near, minlength=len(rows))[start] > 0]
+    step = 1
+    while len(left):
+        left = left[left + step < len(rows)]
+        left = left[bucket[left] == bucket[left + step]]
+        a = left[np.bitwise_count((sim[left] ^ sim[left + step]).view(np.uint64)) <= MOST_BITS]
+        b = a + step
+        while len(a := a[apart := first[a] != first[b]]):
+            b = b[apart]
+            low, high = np.minimum(first[a], first[b]), np.maximum(first[a], first[b])
+            np.minimum.at(first, high, low)
+            while (first[first] != first).any():
+                first = first[first]
+        step += 1
     return first
 
 
 def _alike(a: str, b: str) -> bool:
     """Whether two lines have an edit similarity of SIMILARITY or more."""
     most = int(max(len(a), len(b)) * (1 - SIMILARITY) + 1e-9)
+    # Replacing the words that differ in place often takes few enough edits.
+    own, other = a.split(" "), b.split(" ")
+    if len(own) == len(other) and sum(max(len(x), len(y)) for x, y in zip(own, other) if x != y) <= most:
+        return True
     for _ in range(2):  # what they begin or end with alike costs nothing
         same = len(os.path.commonprefix([a, b]))
         a, b = a[same:][::-1], b[same:][::-1]

@@ -8,7 +8,7 @@ import pytest
 
 from rankframe.llm import line_dedup
 from rankframe.llm.components import connected_groups
-from rankframe.llm.line_dedup import _alike, _majority_bits, drop_repeated_lines, repeated_lines
+from rankframe.llm.line_dedup import _alike, _connected_in_buckets, _majority_bits, drop_repeated_lines, repeated_lines
 
 DOCS = "doc_id long, text string, n_chars int, gone string, `group` string"
 
@@ -89,6 +89,12 @@ def test_short_exact_copies_recur(spark):
     assert {(r.doc_id, r.line_no, r.kept) for r in repeated_lines(docs).collect()} == {(1, 0, True), (2, 1, False)}
 
 
+def test_lines_of_a_bucket_connect_through_any_line():
+    # The second line is near the first and the third, which are far from each other.
+    sims = np.array([0, (1 << 20) - 1, (1 << 40) - 1, -1, 0, -1], dtype=np.int64)
+    assert _connected_in_buckets(np.array([1, 1, 1, 1, 2, 2]), sims).tolist() == [0, 0, 0, 3, 4, 5]
+
+
 @pytest.mark.parametrize("most", [4_000, 6])
 def test_chains_of_near_lines_are_one_group(spark, monkeypatch, most):
     monkeypatch.setattr(line_dedup, "TASK_LINES", most)
