@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankframe.llm.components import connected_groups
+from rankframe.llm.components import connected_groups, paired_parts
 from rankframe.llm.storage import key_filter, may_hold, read_table, stored
 from rankframe.llm.words import mix, shingles, slices, word_hashes
 
@@ -197,7 +197,8 @@ def _verified_links(texts: DataFrame, members: DataFrame, families: DataFrame, w
 
     A family that fits into one task is compared as a whole.  A larger one is compared bucket by
     bucket, and a bucket that is too large as well in several parts; a few documents of the
-    family go to every part and tie the parts together.
+    family go to every part and tie the parts together.  Where that leaves several classes in
+    a bucket, every two of its parts are compared with each other.
     """
     context = texts.sparkSession.sparkContext
     wanted, shared = context.broadcast(key_filter(families, "id")), context.broadcast(weights)
@@ -236,11 +237,17 @@ def _verified_links(texts: DataFrame, members: DataFrame, families: DataFrame, w
     )
     tasks = small.unionAll(split).unionAll(tied)
     described = texts.mapInArrow(describe, "id long, shingles binary, weights binary")
-    return (
-        tasks.join(described, "id")
-        .groupBy("task", "part")
-        .applyInPandas(_links_within, "id long, other long")
-    )
+
+    def compare(tasks: DataFrame) -> DataFrame:
+        return tasks.join(described, "id").groupBy("task", "part").applyInPandas(_links_within, "id long, other long")
+
+    links = stored(compare(tasks), "near-links")
+    cut = in_large.join(parts.where(F.col("parts") > 1).select("bucket"), "bucket").select("id", "bucket", load.alias("load"))
+    if cut.isEmpty():
+        return links
+    classes = cut.join(connected_groups(links), "id", "left").withColumn("class", F.coalesce("group", "id"))
+    apart = classes.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low <> high")
+    return links.unionAll(compare(paired_parts(cut.join(apart.select("bucket"), "bucket"), TASK_WORDS)))
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:

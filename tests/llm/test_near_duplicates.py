@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from rankframe.llm import near_duplicates
@@ -60,6 +61,17 @@ def test_equals_brute_force(spark, monkeypatch, task_words):
     assert {r.doc_id for r in kept.collect()} == set(got.values())
 
 
+def test_all_pairs_of_a_large_bucket_are_compared(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "TASK_WORDS", 20_000)
+    texts = [" ".join(f"w{i // 2}x{k}" for k in range(50)) + " end" * (i % 2) for i in range(60)]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    members = spark.createDataFrame([(i, 50, 7, 0, 60) for i in range(60)], "id long, words long, bucket long, first long, n long")
+    families = spark.createDataFrame([(i, 0) for i in range(60)], "id long, group long")
+    weights = np.ones(near_duplicates.COUNTERS, dtype=np.float32)
+    links = near_duplicates._verified_links(docs, members, families, weights).collect()
+    assert {tuple(sorted(r)) for r in links} == {(i, i + 1) for i in range(0, 60, 2)}
+
+
 def test_odd_rows(spark):
     long = " ".join("w%d" % k for k in range(200_000))
     rows = [(1, None), (2, ""), (3, "!?"), (4, "!?"), (5, "one two"), (6, "One, two!"), (7, long), (8, long + " end"),
