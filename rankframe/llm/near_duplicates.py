@@ -9,6 +9,7 @@ similarity decides.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -54,7 +55,7 @@ def _weighted_shingles(texts: list[str | None], weights: np.ndarray | None) -> t
     sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(words + mix(place.astype(np.uint64))))])
     key = mix(sums[bounds[1:]] - sums[bounds[:-1]] + counts.astype(np.uint64))
     for k in np.flatnonzero(counts == 0):  # only equal texts are copies if there are no words
-        key[k] = int.from_bytes((texts[k] or "").encode()[-8:], "little") ^ len(texts[k] or "")
+        key[k] = int.from_bytes(hashlib.blake2b((texts[k] or "").encode(), digest_size=8).digest(), "little")
     found, starts = shingles(words, bounds, SHINGLE_WORDS)
     text = np.repeat(np.arange(len(texts)), np.diff(starts))
     order = np.lexsort((found, text))

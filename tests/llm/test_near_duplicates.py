@@ -72,6 +72,11 @@ def test_all_pairs_of_a_large_bucket_are_compared(spark, monkeypatch):
     assert {tuple(sorted(r)) for r in links} == {(i, i + 1) for i in range(0, 60, 2)}
 
 
+def test_texts_without_words_are_told_by_all_their_signs():
+    keys = near_duplicates._weighted_shingles(["?!........", "!?........", "?!........", None, ""], None)[3]
+    assert keys[0] == keys[2] != keys[1] and keys[3] == keys[4]
+
+
 def test_odd_rows(spark):
     long = " ".join("w%d" % k for k in range(200_000))
     rows = [(1, None), (2, ""), (3, "!?"), (4, "!?"), (5, "one two"), (6, "One, two!"), (7, long), (8, long + " end"),
