@@ -42,7 +42,10 @@ _LISTED = "|".join(n.title() for names in GIVEN_NAMES for n in names)
 PATTERNS = {
     "email": r"[\w.+-]*[^\W_]@[^\W_][\w-]*(?:\.[\w-]+)*\.[^\W\d_]{2,}",
     "secret": r"(?<![^\W_])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128}|(?:AKIA|ghp_|sk-|xox[bp]-)[A-Za-z0-9-]{16,})(?![^\W_])",
-    "phone": r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\w)",
+    "phone": r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\w)"
+    # National forms: an area code of three digits, or one that begins with 0.
+    r"|(?<![\w+])(?<!\d[.-])(?:(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}|0\d(?:[ .-]\d{2}){4}"
+    r"|(?:\(0\d{1,4}\) ?|0\d{2,4}[ /-])(?:\d{3,4}[ -]\d{3,6}|\d{5,8})(?![ -]\d{4}(?!\d)))(?!\w)",
     "ip": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)",
     "id_number": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "card": r"(?<!\w)\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\w)",
@@ -130,7 +133,7 @@ def surrogate(kind: str, text: str, key: bytes) -> str:
     if kind == "ip":
         return str(ipaddress.IPv4Address(permute(int(ipaddress.IPv4Address(".".join(str(int(p)) for p in text.split(".")))), 1 << 32, key, kind)))
     if kind == "phone":
-        country = re.match(r"\+\d{1,3}(?=\D)|\+\d", text)[0]
+        country = re.match(r"\+\d{1,3}(?=\D)|\+\d|\(?0|", text)[0]
         return country + _digits_replaced(text[len(country):], lambda d: _same_format(d, key, kind + country))
     if kind == "card":
 

@@ -35,6 +35,15 @@ def test_each_kind_keeps_its_format():
     assert replace_in_text("Анна Иванова", KEY)[0].split()[0].lower() in GIVEN_NAMES[3]
 
 
+def test_national_phone_numbers_are_replaced():
+    for value in ["(509) 555-6973", "509-555-6973", "509.555.6973", "01 23 45 67 89", "030 1234567", "(030) 123 4567", "020 7946 0958"]:
+        text, entities = replace_in_text(f"Call ({value}) or {value}, 12 times", KEY)
+        assert [e[0] for e in entities] == ["phone", "phone"] and value not in text, value
+        assert shape(entities[0][2]) == shape(value) and entities[0][2] == entities[1][2]
+    for text in ["On 01.02.2019 or 01-02-2019", "pages 100-200, 007 123", "0.123 4567"]:
+        assert replace_in_text(text, KEY) == (text, [])
+
+
 def test_ordinary_text_stays():
     for text in ["", "Version 2.0.1, page 12 of 1,234", "It cost 1234567 in 2019-12-31", "a@b", "The Mark of", "1.2.3.4.5"]:
         assert replace_in_text(text, KEY) == (text, [])
