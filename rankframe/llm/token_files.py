@@ -6,7 +6,7 @@ A file image holds whole documents, about ``FILE_IDS`` ids in all:
   compressed directory;
 * the directory: which documents lack an id, the others' ids, how many token ids each document
   has, the frequency table that all blocks share, and a checkpoint for each block (its ids,
-  states, words and the CRC-32 of its ids);
+  states, words and CRC-32);
 * the blocks, each independent of the others: final states, then 32-bit words.
 
 All numbers are little-endian.  Images lie in the ``image`` column of a Parquet table, so that
@@ -48,8 +48,8 @@ def pack_image(doc_ids: list[int | None], lengths: list[int], ids: np.ndarray) -
     for start in range(0, len(ids), BLOCK_IDS):
         own = ids[start : start + BLOCK_IDS]
         states, words = rans.encode(own, table)
-        checkpoints.append((len(own), len(states), len(words), zlib.crc32(own.astype("<u4").tobytes())))
-        blocks += [states.astype("<u8").tobytes(), words.astype("<u4").tobytes()]
+        blocks.append(states.astype("<u8").tobytes() + words.astype("<u4").tobytes())
+        checkpoints.append((len(own), len(states), len(words), zlib.crc32(blocks[-1])))
     directory = zlib.compress(b"".join([
         np.array([d is None for d in doc_ids], dtype="u1").tobytes(),
         np.array([d or 0 for d in doc_ids], dtype="<i8").tobytes(),
@@ -97,9 +97,9 @@ class Image:
             if first < stop and first + n > start:
                 states = np.frombuffer(self.blocks[at : at + 8 * n_states], dtype="<u8")
                 words = np.frombuffer(self.blocks[at + 8 * n_states : end], dtype="<u4")
-                own = rans.decode(states, words, n, self.table)
-                if zlib.crc32(own.astype("<u4", copy=False)) != checksum:
+                if zlib.crc32(self.blocks[at:end]) != checksum:
                     raise ValueError(f"the block of ids from {first} on is damaged")
+                own = rans.decode(states, words, n, self.table)
                 found.append(own[max(start - first, 0) : stop - first])
             first, at = first + n, end
         return np.concatenate(found)
