@@ -4,7 +4,8 @@
 2. Texts are tokenized and aligned in blocks of bounded size.  Both vocabularies split texts at
    the same gaps, so that alignments are remembered word by word; a block keeps its words'
    links, its texts as word numbers and how often each pair of ids is linked.
-3. Pair counts are added up over all blocks, and each block gets the totals of its own pairs.
+3. Pair counts are added up over all blocks.  Blocks meet the totals of their own pairs in groups
+   of about one full block each, so that few copies of the totals are sent.
 4. The measures of distinct texts are joined to the documents.  Texts with many copies are spread
    over several tasks.
 """
@@ -24,10 +25,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rankframe.llm.storage import read_table, stored
-from rankframe.llm.tokens import BYTE_CHARS, ByteTokenizer, Memo, chunks, spelled
+from rankframe.llm.tokens import BYTE_CHARS, ByteTokenizer, chunks, spelled
+from rankframe.llm.words import slices
 
 #: Characters of text in one block.
 BLOCK_CHARS = 16_000_000
+#: Characters of text cut into chunks at once.
+SLICE_CHARS = 1_000_000
 #: Chunks whose alignment one worker remembers.
 REMEMBERED = 500_000
 #: A text whose copies are more than one in so many documents is spread over several tasks.
@@ -35,7 +39,7 @@ HOT = 1000
 
 _TEXT = "struct<text_key: binary, copies: bigint, n_a: bigint, n_b: bigint, n_groups: bigint, groups_sha256: string>"
 _BLOCKS = (
-    f"block long, texts array<{_TEXT}>, words binary, text_ends binary, word_links binary, word_ends binary,"
+    f"block long, chars long, texts array<{_TEXT}>, words binary, text_ends binary, word_links binary, word_ends binary,"
     " pairs array<struct<pair: bigint, n: bigint>>"
 )
 _MEASURES = (
@@ -47,10 +51,10 @@ _MEASURES = (
 class Aligner:
     """Aligned tokens of text chunks under a byte-level vocabulary and a sentencepiece model.
 
-    Chunks are numbered in the order in which they are first met.  For each: its numbers of
-    tokens, its groups as text, and the (first vocabulary, second vocabulary) ids whose byte
-    ranges end together, as one 64-bit number per pair.  A chunk that either vocabulary cannot
-    spell has -1 tokens.
+    Chunks get numbers in the order in which they are met.  For each: its numbers of tokens, its
+    groups as text, and the (first vocabulary, second vocabulary) ids whose byte ranges end
+    together, as one 64-bit number per pair.  A chunk that either vocabulary cannot spell has no
+    tokens.
     """
 
     def __init__(self, byte_path: str, piece_path: str):
@@ -60,9 +64,16 @@ class Aligner:
         self.second = SentencePieceProcessor(model_file=piece_path)
         to_byte = {c: b for b, c in BYTE_CHARS.items()}
         vocabulary = self.first.tokenizer.get_vocab(with_added_tokens=False)
-        self.first_bytes = {i: bytes(map(to_byte.__getitem__, t)) for t, i in vocabulary.items()}
+        self.first_bytes = [b""] * (max(vocabulary.values()) + 1)
+        for token, i in vocabulary.items():
+            self.first_bytes[i] = bytes(map(to_byte.__getitem__, token))
         self.second_bytes = [self._piece_bytes(i) for i in range(self.second.get_piece_size())]
         self.blank = self.second.piece_to_id("▁")
+        #: Every id of either vocabulary as text, inside and at the end of its half of a group.
+        self.written = [f"{i}{mark}" for i in range(len(self.first_bytes)) for mark in ",|"]
+        self.written += [f"{i}{mark}" for i in range(len(self.second_bytes)) for mark in ",;"]
+        self.written_chars = np.array([*map(len, self.written)])
+        self.sizes = [np.array([*map(len, b)]) for b in (self.first_bytes, self.second_bytes)]
         self.start()
 
     def _piece_bytes(self, i: int) -> bytes:
@@ -73,48 +84,57 @@ class Aligner:
 
     def start(self) -> None:
         """Forget all chunks."""
-        self.number = Memo(self._align)
-        self.n_first, self.n_second = array("q"), array("q")
+        self.number: dict[str, int] = {}
         self.groups: list[str] = []
-        #: The links of all chunks, one chunk after another, and where each chunk's links end.
-        self.links, self.link_ends = array("q"), array("q")
+        self.n_first, self.n_second, self.n_links = array("q"), array("q"), array("q")
+        self.links = array("q")
 
-    def _align(self, chunk: str) -> int:
-        whole = spelled(chunk)
-        a = np.frombuffer(self.first.chunk_ids(chunk), dtype="<u4").tolist()
+    def learn(self, new: list[str]) -> None:
+        """Number and align chunks that are not known yet."""
+        whole = [*map(spelled, new)]
+        first = [self.first.chunk_ids(c) for c in new]
         # The model puts a blank before what it gets.
-        b = self.second.encode(whole[1:] if whole[0] == " " else whole)
-        if whole[0] != " " and b and b[0] == self.blank:
-            b = b[1:]
-        elif whole == " ":
-            b = [self.blank]
-        first, second = [self.first_bytes.get(i, b"") for i in a], [self.second_bytes[i] for i in b]
-        text = whole.encode()
-        groups: list[str] = []
-        if b"".join(first) == text == b"".join(second):
-            i = j = from_a = from_b = 0
-            end_a, end_b = len(first[0]), len(second[0])
-            while True:
-                if end_a == end_b:
-                    own_a, own_b = a[from_a : i + 1], b[from_b : j + 1]
-                    groups.append(f"{','.join(map(str, own_a))}|{','.join(map(str, own_b))}")
-                    self.links.append(a[i] << 32 | b[j])
-                    i, j = i + 1, j + 1
-                    if i == len(a):
-                        break
-                    from_a, from_b = i, j
-                    end_a, end_b = end_a + len(first[i]), end_b + len(second[j])
-                elif end_a < end_b:
-                    i += 1
-                    end_a += len(first[i])
-                else:
-                    j += 1
-                    end_b += len(second[j])
-        self.n_first.append(len(a) if groups else -1)
-        self.n_second.append(len(b))
-        self.groups.append(";".join(groups))
-        self.link_ends.append(len(self.links))
-        return len(self.groups) - 1
+        second = self.second.encode([w[1:] if w[0] == " " else w for w in whole], num_threads=1)
+        for k, w in enumerate(whole):
+            if w == " ":
+                second[k] = [self.blank]
+            elif w[0] != " " and second[k][:1] == [self.blank]:
+                second[k] = second[k][1:]
+        self._drop_misspelt(whole, first, second)
+
+        a = np.frombuffer(b"".join(first), dtype="<u4").astype(np.int64)
+        b = np.array([i for ids in second for i in ids], dtype=np.int64)
+        n_a, n_b = np.array([len(x) // 4 for x in first]), np.array([*map(len, second)])
+        end_a, end_b = np.cumsum(self.sizes[0][a]), np.cumsum(self.sizes[1][b])
+        last_a, last_b = np.isin(end_a, end_b), np.isin(end_b, end_a)
+        # Write each group's first ids, then its second ids.
+        groups_a, groups_b = np.flatnonzero(last_a) + 1, np.flatnonzero(last_b) + 1
+        group_of_a, group_of_b = np.cumsum(last_a) - last_a, np.cumsum(last_b) - last_b
+        codes = np.empty(len(a) + len(b), dtype=np.int64)
+        codes[np.arange(len(a)) + np.append(0, groups_b)[group_of_a]] = 2 * a + last_a
+        codes[np.arange(len(b)) + groups_a[group_of_b]] = 2 * (len(self.first_bytes) + b) + last_b
+        text = "".join(map(self.written.__getitem__, codes.tolist()))
+        ends = np.append(0, np.cumsum(self.written_chars[codes]))[np.append(0, np.cumsum(n_a + n_b))].tolist()
+
+        self.number |= zip(new, range(len(self.groups), len(self.groups) + len(new)))
+        self.groups += [text[i:j] for i, j in zip(ends, ends[1:])]
+        self.n_first.frombytes(n_a.tobytes())
+        self.n_second.frombytes(n_b.tobytes())
+        self.n_links.frombytes(stretch_sums(last_a.astype(np.int64), np.cumsum(n_a)).tobytes())
+        self.links.frombytes((a[last_a] << 32 | b[last_b]).tobytes())
+
+    def _drop_misspelt(self, whole: list[str], first: list[bytes], second: list[list[int]]) -> None:
+        """Leave no tokens to chunks whose tokens do not spell them."""
+        for k, (w, a, b) in enumerate(zip(whole, first, second)):
+            text = w.encode()
+            ids = memoryview(a).cast("I")
+            if b"".join([self.first_bytes[i] for i in ids]) != text or b"".join([self.second_bytes[i] for i in b]) != text:
+                first[k], second[k] = b"", []
+
+
+def stretch_sums(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Sums of the stretches of ``values`` that stop at ``ends``, one after another."""
+    return np.diff(np.append(0, np.cumsum(values))[ends], prepend=0)
 
 
 _aligners: dict[tuple[str, str], Aligner] = {}
@@ -122,71 +142,75 @@ _aligners: dict[tuple[str, str], Aligner] = {}
 
 def _block(aligner: Aligner, number: int, texts: list[str], copies: list[int]) -> pa.RecordBatch:
     """Alignments of the distinct ``texts`` as one row."""
-    out, held = [], []
-    for text, n in zip(texts, copies):
-        own = [*map(aligner.number.__getitem__, chunks(" " + text))]
-        n_first = [*map(aligner.n_first.__getitem__, own)]
-        row = {
-            "text_key": hashlib.sha256(text.encode()).digest(), "copies": n,
-            "n_a": 0, "n_b": 0, "n_groups": 0, "groups_sha256": "",
-        }
-        if min(n_first) < 0:
-            own = []
-        else:
-            groups = ";".join(map(aligner.groups.__getitem__, own))
-            row |= {
-                "n_a": sum(n_first), "n_b": sum(map(aligner.n_second.__getitem__, own)),
-                "n_groups": groups.count("|"), "groups_sha256": hashlib.sha256(groups.encode()).hexdigest(),
-            }
-        out.append(row)
-        held.append(np.array(own, dtype=np.int64))
+    digests, held, lengths = [], [], []
+    for begin, end in slices(texts, SLICE_CHARS):
+        cut = [chunks(" " + t) for t in texts[begin:end]]
+        if new := set().union(*cut).difference(aligner.number):
+            aligner.learn([*new])
+        for own in cut:
+            numbers = [*map(aligner.number.__getitem__, own)]
+            groups = [*map(aligner.groups.__getitem__, numbers)]
+            spelt = all(groups)
+            digests.append(hashlib.sha256("".join(groups)[:-1].encode()).hexdigest() if spelt else "")
+            held.append(np.array(numbers if spelt else [], dtype=np.uint32))
+            lengths.append(len(held[-1]))
+    text_ends = np.cumsum(lengths)
     used, words = np.unique(np.concatenate(held), return_inverse=True)
-    lengths = np.array([len(h) for h in held])
-    times = np.zeros(len(used), dtype=np.int64)
-    np.add.at(times, words, np.repeat(np.array(copies, dtype=np.int64), lengths))
-    ends = np.array(aligner.link_ends, dtype=np.int64)
-    n_links = np.diff(ends, prepend=0)[used]
+    n_links = np.array(aligner.n_links, dtype=np.int64)
+    link_ends, n_links = np.cumsum(n_links)[used], n_links[used]
     word_ends = np.cumsum(n_links)
-    at = np.repeat(ends[used] - word_ends, n_links) + np.arange(n_links.sum())
+    at = np.repeat(link_ends - word_ends, n_links) + np.arange(n_links.sum())
     pairs, link = np.unique(np.array(aligner.links, dtype=np.int64)[at], return_inverse=True)
+
+    times = np.zeros(len(used), dtype=np.int64)
+    np.add.at(times, words, np.repeat(np.array(copies, dtype=np.int64), lengths))
     counts = np.zeros(len(pairs), dtype=np.int64)
     np.add.at(counts, link, np.repeat(times, n_links))
-    counted = pa.StructArray.from_arrays([pa.array(pairs), pa.array(counts)], ["pair", "n"])
+
+    n_a, n_b, n_groups = (
+        stretch_sums(np.array(n, dtype=np.int64)[used][words], text_ends)
+        for n in (aligner.n_first, aligner.n_second, aligner.n_links)
+    )
+    columns = {
+        "text_key": pa.array([hashlib.sha256(t.encode()).digest() for t in texts], pa.binary()),
+        "copies": pa.array(copies, pa.int64()), "n_a": pa.array(n_a), "n_b": pa.array(n_b),
+        "n_groups": pa.array(n_groups), "groups_sha256": pa.array(digests, pa.string()),
+    }
+
+    def one_list(fields: dict[str, pa.Array]) -> pa.ListArray:
+        values = pa.StructArray.from_arrays([*fields.values()], [*fields])
+        return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+
     row = {
         "block": pa.array([number], pa.int64()),
-        "texts": pa.array([out], pa.list_(pa.struct([
-            ("text_key", pa.binary()), ("copies", pa.int64()), ("n_a", pa.int64()), ("n_b", pa.int64()),
-            ("n_groups", pa.int64()), ("groups_sha256", pa.string()),
-        ]))),
+        "chars": pa.array([sum(map(len, texts))], pa.int64()),
+        "texts": one_list(columns),
         "words": pa.array([words.astype("<u4").tobytes()], pa.binary()),
-        "text_ends": pa.array([np.cumsum(lengths).astype("<i8").tobytes()], pa.binary()),
+        "text_ends": pa.array([text_ends.astype("<i8").tobytes()], pa.binary()),
         "word_links": pa.array([link.astype("<u4").tobytes()], pa.binary()),
         "word_ends": pa.array([word_ends.astype("<i8").tobytes()], pa.binary()),
-        "pairs": pa.ListArray.from_arrays(pa.array([0, len(pairs)], pa.int32()), counted),
+        "pairs": one_list({"pair": pa.array(pairs), "n": pa.array(counts)}),
     }
     return pa.record_batch([*row.values()], [*row])
 
 
-def _measures(block: pa.Table, totals: pa.Table) -> pa.Table:
-    """Measures of a block's texts, given the corpus-wide counts of its pairs in their order."""
-    if not block.num_rows:
-        return pa.table({f.split()[0]: [] for f in _MEASURES.split(", ")})
-    row = {name: block.column(name)[0] for name in block.column_names}
-    words, links = (np.frombuffer(row[k].as_py(), dtype="<u4") for k in ("words", "word_links"))
-    text_ends, word_ends = (np.frombuffer(row[k].as_py(), dtype="<i8") for k in ("text_ends", "word_ends"))
+def _measures(blocks: pa.Table, totals: pa.Table) -> pa.Table:
+    """Measures of the blocks' texts, given the corpus-wide counts of all pairs in them."""
+    names = [f.split()[0] for f in _MEASURES.split(", ")]
     totals = totals.sort_by("pair")
-    total, best = totals.column("total").to_numpy(), totals.column("best").to_numpy().astype(np.int64)
-
-    def summed(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Sums of the stretches of ``values`` that stop at ``ends``."""
-        return np.diff(np.concatenate([[0], np.cumsum(values)])[ends], prepend=0)
-
-    texts = row["texts"].values
-    columns = {name: texts.field(name) for name in ("text_key", "copies", "n_a", "n_b", "n_groups", "groups_sha256")}
-    for name, values in (("n_links", np.ones_like(total)), ("n_best", best), ("count_sum", total)):
-        of_words = summed(values[links], word_ends) if len(links) else np.zeros(len(word_ends), dtype=np.int64)
-        columns[name] = pa.array(summed(of_words[words], text_ends))
-    return pa.table({name: columns[name] for name in (f.split()[0] for f in _MEASURES.split(", "))})
+    known, total, best = (totals.column(c).to_numpy() for c in ("pair", "total", "best"))
+    parts = []
+    for k in range(blocks.num_rows):
+        row = {name: blocks.column(name)[k] for name in blocks.column_names}
+        words, links = (np.frombuffer(row[c].as_py(), dtype="<u4") for c in ("words", "word_links"))
+        text_ends, word_ends = (np.frombuffer(row[c].as_py(), dtype="<i8") for c in ("text_ends", "word_ends"))
+        at = np.searchsorted(known, row["pairs"].values.field("pair").to_numpy())[links]
+        texts = row["texts"].values
+        columns = {name: texts.field(name) for name in ("text_key", "copies", "n_a", "n_b", "n_groups", "groups_sha256")}
+        for name, values in (("n_links", np.ones_like(at)), ("n_best", best[at].astype(np.int64)), ("count_sum", total[at])):
+            columns[name] = pa.array(stretch_sums(stretch_sums(values, word_ends)[words], text_ends))
+        parts.append(pa.table([columns[name] for name in names], names))
+    return pa.concat_tables(parts) if parts else pa.table({name: [] for name in names})
 
 
 def aligned_blocks(texts: DataFrame, byte_path: str, piece_path: str) -> DataFrame:
@@ -221,13 +245,14 @@ def aligned_blocks(texts: DataFrame, byte_path: str, piece_path: str) -> DataFra
 
 def text_measures(blocks: DataFrame) -> DataFrame:
     """Measures of each distinct text of ``blocks``, with counts of linked pairs over all of them."""
-    pairs = blocks.select(F.col("block").alias("pair_block"), F.inline("pairs"))
+    groups = (blocks.agg(F.sum("chars")).first()[0] or 0) // BLOCK_CHARS + 1
+    grouped = blocks.withColumn("bucket", F.pmod(F.xxhash64("block"), F.lit(groups)))
+    pairs = grouped.select(F.col("bucket").alias("pair_bucket"), F.inline("pairs"))
     counts = pairs.groupBy("pair").agg(F.sum("n").alias("total"))
     of_second = Window.partitionBy(F.col("pair").bitwiseAND(F.lit(0xFFFFFFFF)))
     ranked = counts.withColumn("best", F.col("total") == F.max("total").over(of_second))
-    totals = pairs.drop("n").join(ranked, "pair")
-    own_totals = totals.groupBy("pair_block")
-    return blocks.drop("pairs").groupBy("block").cogroup(own_totals).applyInArrow(_measures, _MEASURES)
+    own_totals = pairs.select("pair_bucket", "pair").distinct().join(ranked, "pair").groupBy("pair_bucket")
+    return grouped.drop("block", "chars").groupBy("bucket").cogroup(own_totals).applyInArrow(_measures, _MEASURES)
 
 
 def align_documents(docs: DataFrame, byte_path: str, piece_path: str) -> DataFrame:
