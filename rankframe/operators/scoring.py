@@ -78,17 +78,19 @@ def standardize(
 
 
 def combine_zscores(
-    parts: Sequence[DataFrame], keys: Sequence[str], z: str = "z", out: str = "score"
+    parts: Sequence[DataFrame], keys: Sequence[str], z: str = "z", out: str = "score", count: str = "n_values"
 ) -> DataFrame:
     """Add several keyed score lists, unweighted.
 
     The lists are stacked (UNION ALL) and summed per key: a key missing from a list
-    adds 0, a key repeated in a list adds each time, and a null z adds 0.
+    adds 0, a key repeated in a list adds each time, and a null z adds 0.  ``count`` is the number of rows added.
     """
     stacked = reduce(
         DataFrame.unionByName, [p.select(*keys, F.col(z).cast("double").alias("_z")) for p in parts]
     )
-    return stacked.groupBy(*keys).agg(F.coalesce(F.sum("_z"), F.lit(0.0)).alias(out))
+    return stacked.groupBy(*keys).agg(
+        F.coalesce(F.sum("_z"), F.lit(0.0)).alias(out), F.count(F.lit(1)).cast("bigint").alias(count)
+    )
 
 
 def sum_of_zscores(cols: Sequence[str]) -> Column:

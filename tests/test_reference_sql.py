@@ -7,7 +7,17 @@ import os
 
 import pytest
 
-from rankframe.plans import approximate, features, index, models, readings_reports, totals
+from rankframe.plans import (
+    approximate,
+    features,
+    index,
+    models,
+    nearby,
+    reading_versions,
+    readings_reports,
+    summaries,
+    totals,
+)
 from tests.compare import assert_same_rows, duckdb_rows
 from tests.conftest import data_root
 
@@ -73,6 +83,13 @@ CASES = [
     (approximate.approx_busiest_stations_job, approximate.APPROX_BUSIEST_STATIONS_SQL),
     (models.tavg_minmax_regression_job, models.TAVG_MINMAX_REGRESSION_SQL),
     (models.imputed_tavg_job, models.IMPUTED_TAVG_SQL),
+    (nearby.city_nearest_station_job, nearby.CITY_NEAREST_STATION_SQL),
+    (nearby.station_neighbour_check_job, nearby.STATION_NEIGHBOUR_CHECK_SQL),
+    (nearby.similar_cities_job, nearby.SIMILAR_CITIES_SQL),
+    (reading_versions.readings_as_of_job, reading_versions.READINGS_AS_OF_SQL),
+    (reading_versions.backfilled_readings_job, reading_versions.BACKFILLED_READINGS_SQL),
+    (summaries.climate_rollup_job, summaries.CLIMATE_ROLLUP_SQL),
+    (summaries.city_scores_from_lists_job, summaries.CITY_SCORES_FROM_LISTS_SQL),
 ]
 
 # The central jobs also run against the larger tables.
