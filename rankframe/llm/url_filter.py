@@ -73,7 +73,7 @@ def lexical_features(urls: DataFrame) -> DataFrame:
     chars = F.length(url)
     labels = F.filter(F.split("host", r"\."), lambda x: x != "")
     of_each = F.transform(
-        F.array_distinct(F.split(url, "")), lambda c: (chars - F.length(F.replace(url, c, F.lit("")))) / chars
+        F.array_distinct(F.split(url, "")), lambda c: _ratio(chars - F.length(F.replace(url, c, F.lit(""))), chars)
     )
     entropy = F.aggregate(of_each, F.lit(0.0), lambda s, p: s - F.when(p > 0, p * F.log2(p)).otherwise(0.0))
     query = F.regexp_extract(url, r"\?([^#]*)", 1)
@@ -117,7 +117,7 @@ def fit_url_model(labelled: DataFrame, most: int = TRAINING_ROWS) -> UrlModel |
     ``labelled`` has ``url``, ``host``, ``path`` and ``label``.  A sample of about ``most``
     rows is used.
     """
-    sample = lexical_features(bounded_sample(labelled, "url", most)).coalesce(8).cache()
+    sample = lexical_features(bounded_sample(labelled, "url", most)).repartition(8, "url").cache()
     counts = sample.agg(F.avg("label"), F.count_distinct("label")).first()
     if counts[1] < 2:
         sample.unpersist()

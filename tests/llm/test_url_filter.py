@@ -30,6 +30,15 @@ def plain(url):
     return host, path, *(max(fitting)[1:] if fitting else (None, None))
 
 
+def test_urls_without_text_beside_both_labels(spark):
+    hosts = [f"{'casino' if k % 2 else 'news'}-{k}.org" for k in range(80)]
+    rows = [(k, f"http://{host}/{k}") for k, host in enumerate(hosts)] + [(100, None), (101, "")]
+    got = {r.page_id: r for r in filter_urls(spark.createDataFrame(rows, "page_id long, url string")).collect()}
+    assert len(got) == len(rows) and got[1].unwanted is not None
+    for k in (100, 101):
+        assert (got[k].host, got[k].path, got[k].rule) == ("", "", None) and got[k].verdict in ("allow", "block")
+
+
 def test_rules_on_odd_urls(spark):
     rows = [(i, u, "clash") for i, u in enumerate(URLS * 2)]
     got = filter_urls(spark.createDataFrame(rows, "page_id long, url string, host string")).collect()
