@@ -22,12 +22,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rankframe.llm.storage import read_table, stored
+from rankframe.llm.tokens import BYTE_CHARS, Memo, id_bytes, is_latin_word
 
 SEQUENCE_LENGTH = 2048
 #: Cells of the grid on which patterns are enumerated.
 GRID = 128
-#: Words whose token ids a Python worker remembers.
-REMEMBERED_WORDS = 1_000_000
 
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, part int, number long"
 
@@ -35,46 +34,35 @@ _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, part
 class WordTokenizer:
     """Token ids of texts under a tokenizer whose tokens never span white space.
 
-    The ids of every white-space-separated word are remembered, since most words recur.
+    The ids of every white-space-separated word are remembered, since most words recur.  Control
+    strings of the vocabulary inside a text become their own ids, as the library does by default;
+    pass ``control_strings=False`` to keep them ordinary text.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, control_strings: bool = True):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
-        printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-        others = [b for b in range(256) if b not in printable]
-        #: The character by which byte-level vocabularies write each byte.
-        self.byte_chars = {b: chr(b) for b in printable} | {b: chr(256 + k) for k, b in enumerate(others)}
+        self.tokenizer.encode_special_tokens = not control_strings
+        self.known = Memo(self._ids)
+        self.tails = Memo(self._plain_ids)
+
+    def _plain_ids(self, text: str) -> bytes:
+        return id_bytes(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
     def _ids(self, word: str) -> bytes:
         core = word.rstrip(".,")
-        if core.isalpha() and core.isascii() or core.isalpha() and max(core) < "\u0100":
-            # One run of letters: no normalization or splitting applies but lower case.
-            letters = core.lower().encode().decode("latin-1").translate(self.byte_chars)
-            ids = [t.id for t in self.tokenizer.model.tokenize(letters)]
-            if tail := word[len(core):]:
-                ids += self.tokenizer.encode(tail, add_special_tokens=False).ids
-        else:
-            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        return np.array(ids, dtype="<u4").tobytes()
+        if not is_latin_word(core):
+            return self._plain_ids(word)
+        # One run of letters: no normalization or splitting applies but lower case.
+        letters = core.lower().encode().decode("latin-1").translate(BYTE_CHARS)
+        ids = id_bytes([t.id for t in self.tokenizer.model.tokenize(letters)])
+        return ids + self.tails[word[len(core):]] if len(core) < len(word) else ids
 
     def encode(self, text: str) -> bytes:
         """Little-endian 32-bit ids of ``text``."""
-        words = text.replace("\n", " ").split(" ")
-        known = self.known
-        try:
-            return b"".join([known[w] for w in words])
-        except KeyError:
-            pass
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
-        for w in words:
-            if w not in known:
-                known[w] = self._ids(w)
-        return b"".join([known[w] for w in words])
+        self.known.trim()
+        return b"".join(map(self.known.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 _tokenizers: dict[str, WordTokenizer] = {}
@@ -90,13 +78,13 @@ def tokenized_pieces(docs: DataFrame, tokenizer_path: str, length: int = SEQUENC
         if tokenizer_path not in _tokenizers:
             _tokenizers[tokenizer_path] = WordTokenizer(tokenizer_path)
         encode, part = _tokenizers[tokenizer_path].encode, TaskContext.get().partitionId()
-        seen = np.zeros(length + 1, dtype=np.int64)
+        seen = [0] * (length + 1)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 ids = encode(text.as_py() or "") + b"\0\0\0\0"
                 for k in range(0, len(ids) // 4, length):
-                    own = ids[4 * k : 4 * (k + length)]
+                    own = ids[4 * k : 4 * (k + length)] if k or len(ids) > 4 * length else ids
                     n = len(own) // 4
                     rows.append((doc_id, k // length, k, n, zlib.crc32(own), part, seen[n]))
                     seen[n] += 1
