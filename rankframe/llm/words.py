@@ -10,7 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-#: Bytes hashed at once; a longer run without any separator is cut there.
+#: Bytes hashed at once; a longer word is hashed piece by piece.
 BLOCK = 1 << 19
 #: Characters of text that the functions below hold as arrays at once.
 SLICE_CHARS = 2_000_000
@@ -36,6 +36,15 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def _long_hash(word: np.ndarray) -> int:
+    """Hash of the bytes of a word of any length."""
+    total = 0
+    for at in range(0, len(word), BLOCK):
+        piece = word[at : at + BLOCK].astype(np.uint64) + np.uint64(1)
+        total = (total * 0x100000001B3 + int((piece * _POWER[: len(piece)]).sum())) % (1 << 64)
+    return total
+
+
 def _in_word(data: np.ndarray) -> np.ndarray:
     """Which bytes of UTF-8 text belong to words."""
     word = _IN_WORD[data]
@@ -71,6 +80,10 @@ def measured_words(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.
     first = 0
     while first < len(starts):
         begin = starts[first]
+        if ends[first] - begin > BLOCK:
+            hashes[first] = _long_hash(data[begin : ends[first]])
+            first += 1
+            continue
         last = max(first + 1, int(np.searchsorted(ends, begin + BLOCK, side="right")))
         stop = min(int(ends[last - 1]), begin + BLOCK)
         sums = np.zeros(stop - begin + 1, dtype=np.uint64)

@@ -9,6 +9,7 @@ import pytest
 
 from rankframe.llm import near_duplicates
 from rankframe.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
+from rankframe.llm.words import word_hashes
 
 DOCS = "doc_id long, text string, id string, class_id string"
 
@@ -77,6 +78,11 @@ def test_texts_without_words_are_told_by_all_their_signs():
     assert keys[0] == keys[2] != keys[1] and keys[3] == keys[4]
 
 
+def test_long_words_are_told_by_their_ends():
+    words, bounds = word_hashes(["a" * 1_500_000 + end for end in ("b", "c", "b")] + ["a b"])
+    assert words[0] == words[2] != words[1] and bounds.tolist() == [0, 1, 2, 3, 5]
+
+
 def test_odd_rows(spark):
     long = " ".join("w%d" % k for k in range(200_000))
     rows = [(1, None), (2, ""), (3, "!?"), (4, "!?"), (5, "one two"), (6, "One, two!"), (7, long), (8, long + " end"),
