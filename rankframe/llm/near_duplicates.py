@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankframe.llm.components import connected_groups, paired_parts
@@ -119,18 +119,23 @@ def shingle_weights(docs: DataFrame) -> np.ndarray:
 def _links_within(pdf: pd.DataFrame) -> pd.DataFrame:
     """Ties every document of a group to the first one of its near-duplicate class.
 
-    A document is compared with all others of the group, until all are in one class.
+    ``known`` are classes that are tied already.  Each document outside the largest of them is
+    compared with all others of the group, until all are in one class.
     """
-    pdf = pdf.drop_duplicates("id").sort_values("id", ignore_index=True)
+    pdf = pdf.drop_duplicates("id")
+    members = pdf["known"].map(pdf["known"].value_counts())
+    pdf = pdf.assign(members=members).sort_values(["members", "known", "id"], ignore_index=True)
+    classes = pdf["known"].to_numpy()
     found = [np.frombuffer(b, dtype=np.uint64) for b in pdf["shingles"]]
     weight = np.concatenate([np.frombuffer(b, dtype=np.float32) for b in pdf["weights"]])
     sizes = np.array([len(f) for f in found])
     starts = np.cumsum(sizes) - sizes
-    known, place = np.unique(np.concatenate(found), return_inverse=True)
+    distinct, place = np.unique(np.concatenate(found), return_inverse=True)
     totals = np.add.reduceat(weight, starts, dtype=np.float64)
-    own = np.zeros(len(known), dtype=np.float32)
-    group = np.arange(len(pdf))
-    for i in range(len(pdf) - 1):
+    own = np.zeros(len(distinct), dtype=np.float32)
+    begins = np.append(True, classes[1:] != classes[:-1])
+    group = np.maximum.accumulate(np.where(begins, np.arange(len(pdf)), 0))
+    for i in np.flatnonzero(classes != classes[-1]):
         if not group.any():
             break
         mine = slice(starts[i], starts[i] + sizes[i])
@@ -199,7 +204,7 @@ def _verified_links(texts: DataFrame, members: DataFrame, families: DataFrame, w
     A family that fits into one task is compared as a whole.  A larger one is compared bucket by
     bucket, and a bucket that is too large as well in several parts; a few documents of the
     family go to every part and tie the parts together.  Where that leaves several classes in
-    a bucket, every two of its parts are compared with each other.
+    a bucket, the documents outside its largest class are compared with all of the bucket.
     """
     context = texts.sparkSession.sparkContext
     wanted, shared = context.broadcast(key_filter(families, "id")), context.broadcast(weights)
@@ -240,15 +245,46 @@ def _verified_links(texts: DataFrame, members: DataFrame, families: DataFrame, w
     described = texts.mapInArrow(describe, "id long, shingles binary, weights binary")
 
     def compare(tasks: DataFrame) -> DataFrame:
+        if "known" not in tasks.columns:
+            tasks = tasks.withColumn("known", F.col("id"))
         return tasks.join(described, "id").groupBy("task", "part").applyInPandas(_links_within, "id long, other long")
 
     links = stored(compare(tasks), "near-links")
     cut = in_large.join(parts.where(F.col("parts") > 1).select("bucket"), "bucket").select("id", "bucket", load.alias("load"))
     if cut.isEmpty():
         return links
-    classes = cut.join(connected_groups(links), "id", "left").withColumn("class", F.coalesce("group", "id"))
-    apart = classes.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low <> high")
-    return links.unionAll(compare(paired_parts(cut.join(apart.select("bucket"), "bucket"), TASK_WORDS)))
+    classes = cut.join(connected_groups(links), "id", "left").withColumn("known", F.coalesce("group", "id"))
+    across, others = _across_classes(classes)
+    return links.unionAll(compare(across)).unionAll(compare(paired_parts(others, TASK_WORDS)))
+
+
+def _across_classes(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Tasks in which the documents outside a bucket's largest class meet those of that class.
+
+    ``members`` has ``id``, ``bucket``, ``load`` and ``known``, the class.  Also returned are the
+    members of buckets whose other documents do not fit into one task and have to meet too.
+    """
+    of_class = members.groupBy("bucket", "known").agg(F.sum("load").alias("own"))
+    buckets = of_class.groupBy("bucket").agg(
+        F.max_by("known", F.struct("own", "known")).alias("largest"), F.max("own").alias("main"), F.sum("own").alias("total"),
+        F.count("*").alias("classes"),
+    ).where(F.col("classes") > 1)
+
+    def parts(load: Column) -> Column:
+        return F.ceil(2 * load / TASK_WORDS)
+
+    dealt = members.join(buckets, "bucket").select(
+        "id", "bucket", "load", "known", (F.col("known") == F.col("largest")).alias("in_largest"),
+        parts(F.col("main")).alias("main_parts"), parts(F.col("total") - F.col("main")).alias("other_parts"),
+    )
+    own = F.pmod(F.xxhash64("id", "bucket"), F.when(F.col("in_largest"), F.col("main_parts")).otherwise(F.col("other_parts")))
+    facing = F.when(F.col("in_largest"), F.col("other_parts")).otherwise(F.col("main_parts"))
+    met = dealt.select("*", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), facing - 1)).alias("facing"))
+    part = F.when(F.col("in_largest"), F.col("own") * F.col("other_parts") + F.col("facing")).otherwise(
+        F.col("facing") * F.col("other_parts") + F.col("own")
+    )
+    others = dealt.where(~F.col("in_largest") & (F.col("other_parts") > 1)).select("id", "bucket", "load")
+    return met.select("id", F.col("bucket").alias("task"), part.alias("part"), "known"), others
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:

@@ -73,6 +73,20 @@ def test_all_pairs_of_a_large_bucket_are_compared(spark, monkeypatch):
     assert {tuple(sorted(r)) for r in links} == {(i, i + 1) for i in range(0, 60, 2)}
 
 
+def test_outsiders_meet_the_largest_class_of_a_bucket(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "TASK_WORDS", 20)
+    rows = [(i, bucket, 4, 0 if i < 60 else i) for bucket in (1, 2) for i in range(60 + 10 * bucket)] + [(5, 3, 4, 0), (6, 3, 4, 0)]
+    across, others = near_duplicates._across_classes(spark.createDataFrame(rows, "id long, bucket long, load long, known long"))
+    tasks = {}
+    for r in across.collect() + near_duplicates.paired_parts(others, 20).collect():
+        tasks.setdefault((r.task, r.part, "known" in r), []).append(r.id)
+    met = {(task, a, b) for (task, *_), own in tasks.items() for a in own for b in own}
+    assert {t for t, *_ in met} == {1, 2}
+    assert all((bucket, a, b) in met for bucket in (1, 2) for a in range(60, 60 + 10 * bucket) for b in range(60 + 10 * bucket))
+    load = spark.createDataFrame([r[:3] for r in rows], "id long, bucket long, load long")
+    assert 2 * sum(map(len, tasks.values())) < near_duplicates.paired_parts(load, 20).count()
+
+
 def test_texts_without_words_are_told_by_all_their_signs():
     keys = near_duplicates._weighted_shingles(["?!........", "!?........", "?!........", None, ""], None)[3]
     assert keys[0] == keys[2] != keys[1] and keys[3] == keys[4]
