@@ -36,20 +36,6 @@ def connected_groups(links: DataFrame) -> DataFrame:
         state = now
 
 
-def comparison_tasks(members: DataFrame, families: DataFrame, most: int) -> DataFrame:
-    """Tasks of bounded size in which all ids that share a bucket meet: ``id``, ``task``, ``part``.
-
-    ``members`` has ``id``, ``bucket`` and ``load``, ``families`` the connected groups of its ids.
-    A family with a load of up to ``most`` is one task; a larger one is compared bucket by bucket.
-    """
-    known = members.groupBy("id").agg(F.first("load").alias("load")).join(families, "id")
-    loads = known.groupBy("group").agg(F.sum("load").alias("total"))
-    placed = known.join(loads, "group")
-    small = placed.where(F.col("total") <= most).select("id", F.col("group").alias("task"), F.lit(0).cast("long").alias("part"))
-    large = members.join(placed.where(F.col("total") > most).select("id"), "id")
-    return small.unionAll(paired_parts(large, most))
-
-
 def paired_parts(members: DataFrame, most: int) -> DataFrame:
     """A task for each bucket, or for every two parts of one whose load is over ``most``."""
     total = F.sum("load")

@@ -2,8 +2,8 @@
 
 Lines are normalized and equal ones counted as one.  MinHash samples of the words bring lines
 that share most of them into common buckets, and a 64-bit SimHash tells chance meetings there
-apart.  What is left ties lines into families, within which an edit similarity decides; of
-every connected group of lines the first occurrence stays.
+apart.  Within a bucket an edit similarity decides; of every connected group of lines the first
+occurrence stays.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankframe.llm.components import comparison_tasks, connected_groups
+from rankframe.llm.components import connected_groups, paired_parts
 from rankframe.llm.storage import key_filter, may_hold, read_table, stored
 from rankframe.llm.words import measured_words, mix, slices, word_hashes
 
@@ -217,6 +217,20 @@ def _alike(a: str, b: str) -> bool:
     return distance <= most
 
 
+def _sign_pairs(lines: list[str]) -> np.ndarray:
+    """How often each of 256 kinds of neighbouring signs occurs, a row for each line.
+
+    One edit changes two of them at most, which rules out most lines before their edit distance
+    is computed.
+    """
+    signs = np.frombuffer("\0".join([*lines, ""]).encode("utf-32-le"), dtype="<u4")
+    line = np.cumsum(signs == 0) - (signs == 0)
+    kind = (signs[:-1] * np.uint32(0x9E3779B1) + signs[1:] * np.uint32(0x85EBCA6B)) >> np.uint32(24)
+    within = (signs[:-1] != 0) & (signs[1:] != 0)
+    places = line[:-1][within] * 256 + kind[within]
+    return np.bincount(places, minlength=256 * len(lines)).reshape(-1, 256).astype(np.int32)
+
+
 def _compare_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Ties every line of a task to the first one of its group of near lines."""
     for rows in _whole_groups(batches, 2):
@@ -228,12 +242,16 @@ def _compare_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         first = np.arange(len(ids))
         for begin, end in zip(begins, np.append(begins[1:], len(ids))):
             group = first[begin:end]
+            pairs = _sign_pairs(lines[begin:end])
             for i in range(begin, end - 1):
                 if (group == begin).all():
                     break
                 shorter, longer = np.minimum(sizes[i], sizes[i + 1 : end]), np.maximum(sizes[i], sizes[i + 1 : end])
                 near = (np.bitwise_count(sims[i] ^ sims[i + 1 : end]) <= MOST_BITS) & (shorter >= longer * SIMILARITY - 1e-6)
-                for j in np.flatnonzero(near & (first[i + 1 : end] != first[i])) + i + 1:
+                likely = np.flatnonzero(near & (first[i + 1 : end] != first[i]))
+                change = pairs[likely + i + 1 - begin] - pairs[i - begin]
+                change = np.maximum(np.maximum(change, 0).sum(axis=1), np.maximum(-change, 0).sum(axis=1))
+                for j in likely[change <= 2 * np.floor(longer[likely] * (1 - SIMILARITY) + 1e-9)] + i + 1:
                     if first[j] != first[i] and _alike(lines[i], lines[j]):
                         low, high = sorted((first[i], first[j]))
                         group[group == high] = low
@@ -247,8 +265,7 @@ def _near_links(docs: DataFrame, lines: DataFrame) -> DataFrame:
     bucket = F.col("band") * F.lit(1 << 32) + F.col("number")
     members = members.select(bucket.alias("bucket"), "key", "sim").repartition("bucket").sortWithinPartitions("bucket", "key")
     members = stored(members.mapInArrow(_tie_buckets, "id long, first long, bucket long"), "line-buckets")
-    families = connected_groups(members.select("id", "first"))
-    wanted = docs.sparkSession.sparkContext.broadcast(key_filter(families, "id"))
+    wanted = docs.sparkSession.sparkContext.broadcast(key_filter(members, "id"))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -259,7 +276,11 @@ def _near_links(docs: DataFrame, lines: DataFrame) -> DataFrame:
                 yield pa.record_batch([pa.array(keys[held]), pa.array(plain, pa.string())], ["id", "line"])
 
     found = docs.select("text").mapInArrow(find, "id long, line string").groupBy("id").agg(F.min("line").alias("line"))
-    tasks = comparison_tasks(members.select("id", "bucket", F.lit(1).alias("load")), families, TASK_LINES)
+    # Near lines meet in several buckets; of buckets that hold the same lines, one is compared.
+    own = [F.bit_xor(F.xxhash64("id", F.lit(seed))).alias(f"ids{seed}") for seed in (0, 1)]
+    held = members.groupBy("bucket").agg(F.count("*").alias("lines"), *own)
+    different = held.groupBy("lines", "ids0", "ids1").agg(F.min("bucket").alias("bucket")).select("bucket")
+    tasks = paired_parts(members.select("id", "bucket", F.lit(1).alias("load")).join(different, "bucket"), TASK_LINES)
     rows = tasks.join(found, "id").select("task", "part", "id", "line")
     rows = rows.repartition("task", "part").sortWithinPartitions("task", "part", "id")
     return rows.mapInArrow(_compare_lines, "id long, other long")
