@@ -89,3 +89,31 @@ def preview_rows(df: DataFrame, order: Sequence[Column], n: int = 500) -> DataFr
     """The first ``n`` rows in a repeatable ``order``; Spark keeps only the top ``n``
     of each partition before merging."""
     return df.orderBy(*order).limit(n)
+
+
+def count_above(df: DataFrame, values: Sequence[str], score: str, per_range: int = 100_000) -> DataFrame:
+    """Add ``<value>_above``: how many rows of ``df`` have a ``score`` greater than each value.
+
+    Rows and values are dealt into ranges of about ``per_range`` rows and counted within each; the
+    rows of higher ranges come from one small table.  ``df`` is read several times, so freeze it
+    first; values and scores must not be null.
+    """
+    ranges = 1 + df.count() // per_range
+    cuts = df.approxQuantile(score, [k / ranges for k in range(1, ranges)], 0.1 / ranges) if ranges > 1 else []
+    bounds = F.array(*[F.lit(float(c)) for c in cuts]).cast("array<double>")
+    # One entry per value, and one without a number that stands for the row's own score.
+    entries = [F.struct(F.lit(k).alias("_k"), F.col(v).alias("_v")) for k, v in enumerate(values)]
+    own = F.struct(F.lit(None).cast("int").alias("_k"), F.col(score).alias("_v"))
+    dealt = df.select(F.struct(*df.columns).alias("_row"), F.inline(F.array(*entries, own)))
+    dealt = dealt.withColumn("_range", F.size(F.filter(bounds, lambda b: b <= F.col("_v"))))
+    sizes = dealt.groupBy("_range").agg(F.count(F.when(F.col("_k").isNull(), 1)).alias("_n"))
+    higher = Window.orderBy(F.col("_range").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    sizes = sizes.select("_range", F.coalesce(F.sum("_n").over(higher), F.lit(0)).alias("_higher"))
+    # At equal numbers the values come first, so equal scores are not counted.
+    down = Window.partitionBy("_range").orderBy(F.col("_v").desc(), F.col("_k").desc_nulls_last())
+    inside = F.count(F.when(F.col("_k").isNull(), 1)).over(down.rowsBetween(Window.unboundedPreceding, 0))
+    counted = dealt.withColumn("_inside", inside).where("_k IS NOT NULL").join(F.broadcast(sizes), "_range")
+    per_row = counted.groupBy("_row").agg(
+        *[F.max(F.when(F.col("_k") == k, F.col("_inside") + F.col("_higher"))).alias(f"{v}_above") for k, v in enumerate(values)]
+    )
+    return per_row.select("_row.*", *[f"{v}_above" for v in values])

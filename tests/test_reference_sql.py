@@ -15,6 +15,8 @@ from rankframe.plans import (
     nearby,
     reading_versions,
     readings_reports,
+    station_choice,
+    station_series,
     summaries,
     totals,
 )
@@ -88,6 +90,9 @@ CASES = [
     (nearby.similar_cities_job, nearby.SIMILAR_CITIES_SQL),
     (reading_versions.readings_as_of_job, reading_versions.READINGS_AS_OF_SQL),
     (reading_versions.backfilled_readings_job, reading_versions.BACKFILLED_READINGS_SQL),
+    (station_choice.index_station_choice_job, station_choice.INDEX_STATION_CHOICE_SQL),
+    (station_series.complete_daily_series_job, station_series.COMPLETE_DAILY_SERIES_SQL),
+    (station_series.climate_regions_job, station_series.CLIMATE_REGIONS_SQL),
     (summaries.climate_rollup_job, summaries.CLIMATE_ROLLUP_SQL),
     (summaries.city_scores_from_lists_job, summaries.CITY_SCORES_FROM_LISTS_SQL),
 ]
