@@ -2,7 +2,8 @@
 
 Every item and every document is hashed under fixed masks that skip some of the words they
 span (spaced seeds), so a replaced word spoils only the hashes that look at it.  Equal hashes
-point to an alignment of document and item, which is then compared word by word.
+point to an alignment of document and item, which is then compared word by word.  Short items,
+which ordinary prose can hold by chance, count only if every word is in place.
 """
 
 from __future__ import annotations
@@ -20,11 +21,13 @@ from rankframe.llm.storage import read_table
 from rankframe.llm.words import mix, slices, word_hashes
 
 #: Word positions that each seed looks at.
-MASKS = ((0, 1, 3, 4, 5), (0, 2, 3, 5, 6), (0, 1, 4, 6, 7))
+MASKS = ((0, 1, 2, 4), (0, 1, 3, 4), (0, 2, 3, 6), (0, 1, 4, 6), (0, 3, 5, 6), (0, 2, 5, 7))
 #: Share of an item's words that a document must hold in place.
 OVERLAP = 0.7
-#: Items of fewer words say too little to be recognized and take no part.
+#: Items of fewer words must be held word for word.
 LEAST_WORDS = 8
+#: Items of fewer words still say too little within a text; they must be a document's only words.
+LEAST_WITHIN = 5
 #: Characters of benchmark text compared in one pass; a larger benchmark takes several.
 PASS_CHARS = 4_000_000
 
@@ -33,8 +36,13 @@ _PLACES = 1 << 22
 
 @dataclass
 class Seeds:
-    """Hashes of benchmark items under all masks, sorted, with the item and place of each."""
+    """Hashes of benchmark items under all masks, sorted, with the item and place of each.
 
+    ``masks`` holds those in use, and ``alone`` the items that count only as a whole document.
+    """
+
+    masks: list[tuple[int, ...]]
+    alone: dict[bytes, list[int]]
     item_ids: list
     words: np.ndarray
     bounds: np.ndarray
@@ -56,12 +64,18 @@ def _seed_hashes(words: np.ndarray, mask: tuple[int, ...]) -> np.ndarray:
 def _seeds(rows: list) -> Seeds:
     words, bounds = word_hashes([r["text"] for r in rows])
     item_of = np.repeat(np.arange(len(rows)), np.diff(bounds))
-    long_enough = np.diff(bounds) >= LEAST_WORDS
+    lengths = np.diff(bounds)
+    # A short item has one seed, of all its words.
+    short = [n for n in range(LEAST_WITHIN, LEAST_WORDS) if (lengths == n).any()]
+    fits = [(mask, lengths >= LEAST_WORDS) for mask in MASKS] + [(tuple(range(n)), lengths == n) for n in short]
+    alone = {}
+    for item in np.flatnonzero((lengths > 0) & (lengths < LEAST_WITHIN)):
+        alone.setdefault(words[bounds[item] : bounds[item + 1]].tobytes(), []).append(int(item))
     keys, at = [], []
-    for mask in MASKS:
+    for mask, fit in fits:
         hashes = _seed_hashes(words, mask)
         start = np.arange(len(hashes))
-        own = (item_of[start] == item_of[start + mask[-1]]) & long_enough[item_of[start]] if len(start) else start > 0
+        own = (item_of[start] == item_of[start + mask[-1]]) & fit[item_of[start]] if len(start) else start > 0
         keys.append(hashes[own])
         at.append(start[own])
     keys, at = np.concatenate(keys), np.concatenate(at)
@@ -70,11 +84,11 @@ def _seeds(rows: list) -> Seeds:
     filled = np.zeros(_PLACES, dtype=bool)
     filled[keys % np.uint64(_PLACES)] = True
     items = item_of[at] if len(at) else at
-    return Seeds([r["item_id"] for r in rows], words, bounds, keys, items, at - bounds[items], filled)
+    return Seeds([mask for mask, _ in fits], alone, [r["item_id"] for r in rows], words, bounds, keys, items, at - bounds[items], filled)
 
 
 def _overlap(document: np.ndarray, item: np.ndarray, shifts: np.ndarray) -> tuple[int, int]:
-    """How many words of ``item`` the document holds in dense runs, and where the first run begins."""
+    """How many words of ``item`` the document holds in or near dense runs, and where the first is."""
     held = np.zeros(len(item), dtype=bool)
     first = len(document)
     # The neighbours of a shift hold the rest of the item after a word that was added or left out.
@@ -85,7 +99,8 @@ def _overlap(document: np.ndarray, item: np.ndarray, shifts: np.ndarray) -> tupl
         same = document[low + shift : high + shift] == item[low:high]
         sums = np.concatenate([[0], np.cumsum(same)])
         left, right = np.maximum(np.arange(len(same)) - 4, 0), np.minimum(np.arange(len(same)) + 5, len(same))
-        run = same & (sums[right] - sums[left] > 0.55 * (right - left))
+        dense = np.concatenate([[0], np.cumsum(sums[right] - sums[left] > 0.55 * (right - left))])
+        run = same & (dense[right] > dense[left])
         held[low:high] |= run
         if run.any():
             first = min(first, int(low + shift + run.argmax()))
@@ -96,8 +111,11 @@ def find_items(texts: list[str | None], seeds: Seeds) -> Iterator[tuple[int, int
     """(text number, item number, share of the item's words, first word) of every overlap."""
     for begin, end in slices(texts):
         words, bounds = word_hashes(texts[begin:end])
+        for text in np.flatnonzero(np.diff(bounds) < LEAST_WITHIN) if seeds.alone else ():
+            for item in seeds.alone.get(words[bounds[text] : bounds[text + 1]].tobytes(), ()):
+                yield begin + int(text), item, 1.0, 0
         hits = []
-        for mask in MASKS:
+        for mask in seeds.masks:
             hashes = _seed_hashes(words, mask)
             maybe = np.flatnonzero(seeds.filled[hashes % np.uint64(_PLACES)])
             low = np.searchsorted(seeds.keys, hashes[maybe], side="left")
@@ -111,7 +129,7 @@ def find_items(texts: list[str | None], seeds: Seeds) -> Iterator[tuple[int, int
         for (text, item), own in zip(pairs, np.split(hits[:, 2], where[1:]) if len(where) else []):
             wanted = seeds.words[seeds.bounds[item] : seeds.bounds[item + 1]]
             held, first = _overlap(words[bounds[text] : bounds[text + 1]], wanted, own)
-            if held >= OVERLAP * len(wanted):
+            if held >= (OVERLAP if len(wanted) >= LEAST_WORDS else 1) * len(wanted):
                 yield begin + int(text), int(item), held / len(wanted), first
 
 
@@ -128,8 +146,9 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Every document that holds a benchmark item: ``doc_id``, ``item_id``, ``overlap``, ``first_word``.
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``; other
-    columns are ignored.  ``overlap`` is the share of the item's words found in place, at least
-    OVERLAP.  Null and empty texts hold nothing; repeated documents are reported each, repeated
+    columns are ignored.  ``overlap`` is the share of the item's words found in place: at least
+    OVERLAP, or all words of an item of fewer than LEAST_WORDS.  An item of fewer than LEAST_WITHIN
+    words counts only where a document has no other words.  Empty tables give no rows.  Null and empty texts hold nothing; repeated documents are reported each, repeated
     items once; a null id stays null.  The documents are read once for each PASS_CHARS
     characters of the benchmark and never shuffled.
     """

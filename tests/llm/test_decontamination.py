@@ -43,3 +43,31 @@ def test_planted_passages(spark, monkeypatch):
     assert kept.schema == docs.schema
     assert kept.count() == len(rows) - len({d for d, _ in pairs}) - 1
     assert benchmark_overlaps(docs, benchmark.limit(0)).count() == benchmark_overlaps(docs.limit(0), benchmark).count() == 0
+
+
+def test_items_with_many_replaced_words():
+    rng = random.Random(10)
+    vocabulary = ["the", "of", "and", "to"] * 20 + ["w%d" % i for i in range(300)]
+    for n in (8, 12, 20, 40, 100):
+        items = [[rng.choice(vocabulary) for _ in range(n)] for _ in range(200)]
+        texts = []
+        for words in items:
+            copy = list(words)
+            for k in rng.sample(range(n), int(round((1 - decontamination.OVERLAP) * n - 0.5))):
+                copy[k] = "new%d" % rng.randrange(10**6)
+            texts.append(" ".join([*rng.choices(vocabulary, k=60), *copy, *rng.choices(vocabulary, k=60)]))
+        seeds = decontamination._seeds([{"item_id": k, "text": " ".join(w)} for k, w in enumerate(items)])
+        found = {(text, item) for text, item, _, _ in decontamination.find_items(texts, seeds)}
+        assert sum((k, k) in found for k in range(200)) >= 0.9 * 200, n
+        assert len(found) <= 1.02 * 200, n
+
+
+def test_short_items_are_found_word_for_word():
+    items = ["Who wrote the Iliad first?", "one two three four five six seven", "Yes.", "two words", ""]
+    texts = [
+        "He asked: who wrote the Iliad, first of all", "who wrote an Iliad first", "yes", "Yes, yes", "Two   WORDS!", "two words more",
+        "zero one two three four five six seven eight", "one two three four five six eight", None, "", "...",
+    ]
+    seeds = decontamination._seeds([{"item_id": k, "text": t} for k, t in enumerate(items)])
+    found = sorted((text, item, overlap) for text, item, overlap, _ in decontamination.find_items(texts, seeds))
+    assert found == [(0, 0, 1.0), (2, 2, 1.0), (4, 3, 1.0), (6, 1, 1.0)]
