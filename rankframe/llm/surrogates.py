@@ -3,7 +3,7 @@
 Each surrogate is a keyed permutation of the value within its own format: letters stay letters
 of the same script and case, digits stay digits, and a given name becomes another of the same
 gender.  The same value therefore always gets the same surrogate, in all documents and without
-a shared table, and two values never get the same one; :func:`colliding_surrogates` checks this.
+a shared table, and two values never get the same one; :func:`checked_surrogates` makes sure of it.
 """
 
 from __future__ import annotations
@@ -11,14 +11,16 @@ from __future__ import annotations
 import hashlib
 import ipaddress
 import re
-from collections.abc import Callable, Iterator
+import secrets
+from bisect import bisect_left
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankframe.llm.storage import read_table
+from rankframe.llm.storage import read_table, stored
 
 #: Given names by script and gender.
 GIVEN_NAMES = [
@@ -26,6 +28,8 @@ GIVEN_NAMES = [
     "mary patricia jennifer linda elizabeth susan sarah karen nancy anna emma julia claudia marie sophie maria carmen lucia".split(),
     "иван сергей александр дмитрий алексей андрей николай михаил".split(),
     "анна мария елена ольга наталья ирина татьяна светлана".split(),
+    "wei jun hiroshi kenji amit rahul raj ahmed mohammed omar ali ibrahim".split(),
+    "mei ling yuki sakura priya anita deepa fatima aisha leila noor zainab".split(),
 ]
 #: Forms of address, which gendered names follow.
 TITLES = "Mr Mrs Ms Miss Dr Herr Frau Monsieur Madame Mme Señor Señora Sr Sra".split()
@@ -40,7 +44,7 @@ _NAME = r"[^\W\d_a-zа-яà-þ][^\W\d_]+"
 _LISTED = "|".join(n.title() for names in GIVEN_NAMES for n in names)
 #: What is looked for, by kind; the first kind that matches at a place wins.
 PATTERNS = {
-    "email": r"[\w.+-]*[^\W_]@[^\W_][\w-]*(?:\.[\w-]+)*\.[^\W\d_]{2,}",
+    "email": r"(?<![\w.+-])[\w.+-]*[^\W_]@[^\W_][\w-]*(?:\.[\w-]+)*\.[^\W\d_]{2,}",
     "secret": r"(?<![^\W_])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128}|(?:AKIA|ghp_|sk-|xox[bp]-)[A-Za-z0-9-]{16,})(?![^\W_])",
     "phone": r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\w)"
     # National forms: an area code of three digits, or one that begins with 0.
@@ -49,10 +53,12 @@ PATTERNS = {
     "ip": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)",
     "id_number": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "card": r"(?<!\w)\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\w)",
-    "name": rf"(?<!\w)(?:(?:{'|'.join(TITLES)})\.?\s{_NAME}(?:\s{_NAME})?|(?:{_LISTED})\s{_NAME})(?!\w)",
+    "name": rf"(?<!\w)(?:(?:{'|'.join(TITLES)})\.?\s{_NAME}(?:\s{_NAME})?|(?:{_LISTED})\s{_NAME}"
+    rf"|(?:(?<=[Nn]ame is )|(?<=[Nn]ame: )){_NAME}(?:\s{_NAME})?)(?!\w)",
 }
 _ANY = re.compile("|".join(f"(?P<{k}>{p})" for k, p in PATTERNS.items() if k != "name"))
 _NAMES = re.compile(PATTERNS["name"])
+_CAPITALIZED = re.compile(rf"(?<!\w){_NAME}(?!\w)")
 
 
 def permute(value: int, size: int, key: bytes, label: str) -> int:
@@ -149,13 +155,26 @@ def surrogate(kind: str, text: str, key: bytes) -> str:
     return re.sub(r"[^\W\d_]+", lambda m: m[0] if m[0] in TITLES else _name_part(m[0], key), text)
 
 
+def _with_free(found: list[tuple[int, int, str]], names: Iterable[re.Match]) -> list[tuple[int, int, str]]:
+    """``found``, in the order of the text, with those of the names that overlap nothing in it."""
+    starts, out = [a for a, _, _ in found], list(found)
+    for m in names:
+        after = bisect_left(starts, m.end())  # the first that begins behind the name
+        if not after or found[after - 1][1] <= m.start():
+            out.append((m.start(), m.end(), "name"))
+    return sorted(out)
+
+
 def replace_in_text(text: str, key: bytes) -> tuple[str, list[tuple[str, int, str, str]]]:
     """The text with surrogates, and for each its kind, place, text and a keyed digest of the original."""
     found = [(m.start(), m.end(), m.lastgroup) for m in _ANY.finditer(text)]
-    taken = [(a, b) for a, b, _ in found]
-    found += [(m.start(), m.end(), "name") for m in _NAMES.finditer(text) if not any(a < m.end() and m.start() < b for a, b in taken)]
+    found = _with_free(found, _NAMES.finditer(text))
+    # A part of a name that was found gives the person away wherever it stands alone.
+    parts = {w for a, b, kind in found if kind == "name" for w in _CAPITALIZED.findall(text, a, b) if w not in TITLES}
+    if parts:
+        found = _with_free(found, (m for m in _CAPITALIZED.finditer(text) if m[0] in parts))
     out, entities, end, length = [], [], 0, 0
-    for a, b, kind in sorted(found):
+    for a, b, kind in found:
         new = surrogate(kind, text[a:b], key)
         digest = hashlib.blake2b(text[a:b].lower().encode(), key=key, digest_size=16).hexdigest()
         out += [text[end:a], new]
@@ -198,7 +217,19 @@ def colliding_surrogates(replaced: DataFrame) -> DataFrame:
     return found.agg(F.min("original_digest").alias("a"), F.max("original_digest").alias("b")).where("a <> b").select("kind", "surrogate")
 
 
+def checked_surrogates(docs: DataFrame, key: bytes) -> DataFrame:
+    """:func:`replace_personal_data`, written to a table; an error if a surrogate stands for two originals."""
+    replaced = stored(replace_personal_data(docs, key), "surrogates")
+    if not colliding_surrogates(replaced).isEmpty():
+        raise ValueError("some surrogates stand for several originals")
+    return replaced
+
+
 def surrogate_documents_job(spark: SparkSession, data_dir: str, key: str | None = None) -> DataFrame:
-    """All documents with surrogates; the key comes from the session's ``spark.rankframe.surrogateKey``."""
-    secret = key or spark.conf.get("spark.rankframe.surrogateKey", "set a key of your own")
-    return replace_personal_data(read_table(spark, data_dir, "documents"), secret.encode())
+    """All documents with surrogates.
+
+    The key comes from the session's ``spark.rankframe.surrogateKey``.  Without one, a random key
+    is drawn for this run and forgotten, so other runs give other surrogates.
+    """
+    key = key or spark.conf.get("spark.rankframe.surrogateKey", None)
+    return checked_surrogates(read_table(spark, data_dir, "documents"), key.encode() if key else secrets.token_bytes(32))

@@ -2,10 +2,13 @@
 
 import random
 import re
+import time
 
+import pytest
 from pyspark.sql import functions as F
 
-from rankframe.llm.surrogates import GIVEN_NAMES, colliding_surrogates, permute, replace_in_text, replace_personal_data
+from rankframe.llm import surrogates
+from rankframe.llm.surrogates import GIVEN_NAMES, checked_surrogates, colliding_surrogates, permute, replace_in_text, replace_personal_data
 
 KEY = b"test key"
 MADE_UP = {
@@ -68,3 +71,37 @@ def test_no_collisions_over_documents(spark):
     assert found.count() == 9000
     assert found.select("surrogate").distinct().count() == found.select("original_digest").distinct().count()
     assert replace_personal_data(docs.limit(0), KEY).count() == 0
+
+
+def test_later_mentions_of_a_name_are_replaced():
+    # All names are made up.
+    for text, names in [
+        ("Mary Smith wrote. Smith said Mary left", ["Mary", "Smith"]), ("Wei Zhang met Priya Patel; Patel left", ["Wei", "Zhang", "Priya", "Patel"]),
+        ("My name is Tova Lindqvist. Tova is 40", ["Tova", "Lindqvist"]),
+    ]:
+        new, entities = replace_in_text(text, KEY)
+        assert not any(re.search(rf"\b{n}\b", new) for n in names), new
+        assert all(new[start : start + len(s)] == s for _, start, s, _ in entities)
+    first, last = replace_in_text("Mary Smith wrote. Smith said Mary left", KEY)[0].split(" wrote. ")
+    assert last == "{1} said {0} left".format(*first.split())  # still the same person
+
+
+def test_long_unbroken_runs_take_little_time():
+    rng = random.Random(22)
+    for text in ["".join(rng.choices("abcXYZ019+-._", k=1_000_000)), "a@" * 200_000, "x@" + "1." * 300_000, "Ab" * 500_000]:
+        start = time.perf_counter()
+        replace_in_text(text, KEY)
+        assert time.perf_counter() - start < 5
+    many = "Mary Smith a.b@mail.org " * 20_000
+    start = time.perf_counter()
+    assert len(replace_in_text(many, KEY)[1]) == 40_000
+    assert time.perf_counter() - start < 5
+
+
+def test_surrogates_for_two_originals_are_an_error(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, "a@mail.org"), (2, "b@mail.org")], "doc_id long, text string")
+    assert checked_surrogates(docs, KEY).count() == 2
+    clash = "array(named_struct('kind', 'email', 'start', 0, 'surrogate', 'c@mail.org', 'original_digest', text)) AS entities"
+    monkeypatch.setattr(surrogates, "replace_personal_data", lambda docs, key: docs.selectExpr("doc_id", "text", clash))
+    with pytest.raises(ValueError):
+        checked_surrogates(docs, KEY)
