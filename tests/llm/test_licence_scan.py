@@ -33,3 +33,26 @@ def test_notices_among_prose(spark):
     assert len(got & want) >= 0.95 * len(want), sorted(want - got)[:9]
     assert len(got - want) <= 0.05 * len(want), sorted(got - want)[:9]
     assert scan_licences(docs.limit(0)).count() == 0
+
+
+def test_several_wrapped_and_tagged_licences(spark):
+    texts = {
+        "Licensed under the MIT License or the Apache License, Version 2.0": {"MIT", "Apache"},
+        "Dual licensed under MIT and GPL v2 or later": {"MIT", "GPL"},
+        "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU Affero General\nPublic License as published by the Free Software Foundation": {"AGPL"},
+        "This library is free software: you can redistribute it and/or modify\nit under the terms of the GNU Lesser General Public License": {"LGPL"},
+        "# SPDX-License-Identifier: Apache-2.0": {"Apache"},
+        "# SPDX-License-Identifier: MIT\nimport os": {"MIT"},
+        "# SPDX-License-Identifier: Zlib": set(),
+        "First words\nReleased under\nthe MIT\nLicense": {"MIT"},
+        "Licensed under CC BY-NC-SA 4.0.": {"CC-BY-NC"},
+        "The license of the driver was under version control": set(),
+    }
+    rng = random.Random(19)
+    plain = [" ".join(rng.choice("the of a license work free under public version to all".split()) for _ in range(30)) for _ in range(200)]
+    rows = [*enumerate([*texts, *plain])]
+    found = scan_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    got = {k: {r.family for r in found if r.doc_id == k} for k in range(len(rows))}
+    wrong = {text: got[k] for k, (text, families) in enumerate(texts.items()) if got[k] != families}
+    assert not wrong
+    assert sum(bool(got[k]) for k in range(len(texts), len(rows))) <= 2
