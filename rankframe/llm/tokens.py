@@ -15,7 +15,7 @@ from typing import Any
 #: Chunks that one worker remembers.
 REMEMBERED = 1_000_000
 
-_WIDE_GAP = re.compile(r"\s[ \n]")
+_WIDE_GAP = re.compile(r"\s\s")
 _CUT = re.compile(r"(?<=\S)(?=[ \n])")
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _OTHERS = [b for b in range(256) if b not in _PRINTABLE]

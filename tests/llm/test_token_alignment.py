@@ -73,6 +73,12 @@ def test_alignment_of_odd_texts_copies_and_blocks(spark, monkeypatch):
     assert in_order(align_documents(docs, byte_vocabulary(), piece_model()).collect()) == in_order(plain_alignment(rows))
 
 
+def test_white_space_other_than_blanks_at_the_start_and_after_a_blank(spark):
+    rows = [*enumerate(["\ta", "a \tb", "\u3000a", "a \rb", "\r\r\r\u00b2", "\x0b", "a b"])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert in_order(align_documents(docs, byte_vocabulary(), piece_model()).collect()) == in_order(plain_alignment(rows))
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert align_documents(docs, byte_vocabulary(), piece_model()).count() == 0

@@ -29,3 +29,9 @@ def test_ids_equal_those_of_whole_texts():
             text = ("" if k % 2 else " ").join(rng.choices(PARTS, k=rng.randrange(8)))
             ids = np.frombuffer(own.encode(text), dtype="<u4").tolist()
             assert ids == plain.encode(text, add_special_tokens=False).ids, text
+
+
+def test_blank_before_other_white_space_is_kept():
+    plain, own = Tokenizer.from_file(byte_vocabulary()), ByteTokenizer(byte_vocabulary())
+    for text in ("a \tb", "a \u3000b c", " \r", "a\n\tb \x85", "a \x0bb"):
+        assert np.frombuffer(own.encode(text), dtype="<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, text
