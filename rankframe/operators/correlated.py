@@ -8,29 +8,37 @@ much are dropped, and the rest are correlated exactly.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from rankframe.session import freeze
 
-#: Bits that must agree for a comparison, and how many such bands a sketch has.
-BAND_BITS, BANDS = 12, 80
+#: Bands of a sketch, and the bits of a band, which must all agree for a comparison.  More series
+#: have wider bands, so that each still meets only a few unrelated ones.
+BANDS, LEAST_BAND_BITS, MOST_BAND_BITS = 80, 12, 24
 #: Share of differing bits up to which sketches are compared exactly; unrelated ones differ in half.
 MOST_DIFFERENT = 0.35
 
 
-@F.pandas_udf(T.ArrayType(T.IntegerType()))
-def _bands(days: pd.Series, values: pd.Series) -> pd.Series:
-    """Sketches of one year's values, given with their days of the year."""
-    planes = np.random.default_rng(7).standard_normal((367, BANDS * BAND_BITS), dtype=np.float32)
-    series = np.zeros((len(days), 367), dtype=np.float32)
-    for row, (at, own) in enumerate(zip(days, values)):
-        series[row, at] = own
-    sides = (series @ planes > 0).reshape(len(days), BANDS, BAND_BITS)
-    return pd.Series([*(sides @ (1 << np.arange(BAND_BITS))).astype(np.int32)])
+def _sketches(band_bits: int) -> Callable[..., Column]:
+    """Sketches of one year's values, given with their days of the year: by band, and as a whole."""
+
+    @F.pandas_udf("bands array<int>, bits array<bigint>")
+    def sketches(days: pd.Series, values: pd.Series) -> pd.DataFrame:
+        planes = np.random.default_rng(7).standard_normal((367, BANDS * band_bits), dtype=np.float32)
+        series = np.zeros((len(days), 367), dtype=np.float32)
+        for row, (at, own) in enumerate(zip(days, values)):
+            series[row, at] = own
+        sides = series @ planes > 0
+        bands = sides.reshape(len(days), BANDS, band_bits) @ (1 << np.arange(band_bits))
+        whole = np.packbits(np.pad(sides, ((0, 0), (0, -sides.shape[1] % 64))), axis=1).view(np.int64)
+        return pd.DataFrame({"bands": [*bands.astype(np.int32)], "bits": [*whole]})
+
+    return sketches
 
 
 def correlated_pairs(series: DataFrame, key: str, day: str, value: str, least_days: int, least_corr: float) -> DataFrame:
@@ -49,14 +57,16 @@ def correlated_pairs(series: DataFrame, key: str, day: str, value: str, least_da
     yearly = series.groupBy("_key", F.year("_day").alias("_year")).agg(
         F.collect_list(F.struct(F.dayofyear("_day").alias("at"), F.col("_value").cast("float").alias("value"))).alias("_s")
     )
-    sketches = yearly.where(F.size("_s") >= per_year).select("_key", "_year", _bands("_s.at", "_s.value").alias("_bits"))
-    dealt = freeze(sketches).select("_key", "_year", "_bits", F.posexplode("_bits").alias("_band", "_part"))
+    n = series.select("_key").distinct().count()
+    band_bits = min(max(LEAST_BAND_BITS, n.bit_length()), MOST_BAND_BITS)
+    sketches = yearly.where(F.size("_s") >= per_year).select("_key", "_year", _sketches(band_bits)("_s.at", "_s.value").alias("_k"))
+    dealt = freeze(sketches).select("_key", "_year", F.col("_k.bits").alias("_bits"), F.posexplode("_k.bands").alias("_band", "_part"))
     one, other = (dealt.select("_year", "_band", "_part", F.col("_key").alias(k), F.col("_bits").alias(f"_{k}")) for k in "ab")
     differ = F.aggregate(
         F.zip_with("_a", "_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, bits: total + bits
     )
     near = one.join(other, ["_year", "_band", "_part"]).where(F.col("a") < F.col("b"))
-    pairs = near.where(differ <= MOST_DIFFERENT * BANDS * BAND_BITS).select("a", "b").distinct()
+    pairs = near.where(differ <= MOST_DIFFERENT * BANDS * band_bits).select("a", "b").distinct()
 
     first = series.select(F.col("_key").alias("a"), "_day", F.col("_value").alias("_va"))
     second = series.select(F.col("_key").alias("b"), "_day", F.col("_value").alias("_vb"))
