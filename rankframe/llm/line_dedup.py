@@ -8,7 +8,6 @@ occurrence stays.
 
 from __future__ import annotations
 
-import os
 import re
 from collections.abc import Iterator
 
@@ -31,6 +30,10 @@ MOST_BITS = 22
 SIMILARITY = 0.8
 #: Lines compared with each other in one task.
 TASK_LINES = 4_000
+#: Pairs whose edit distances are computed side by side, and the length from which each is computed alone.
+PAIRS_AT_ONCE, LONG_LINE = 128, 10_000
+#: More edits than any two such lines need.
+FAR = 12_000
 
 
 def _line_keys(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -184,6 +187,51 @@ def _connected_in_buckets(bucket: np.ndarray, sim: np.ndarray) -> np.ndarray:
     return first
 
 
+def _same_start(a: str, b: str) -> int:
+    """How many signs two lines begin with alike."""
+    low, high = 0, min(len(a), len(b))
+    while low < high:
+        middle = (low + high + 1) // 2
+        if a[low:middle] == b[low:middle]:
+            low = middle
+        else:
+            high = middle - 1
+    return low
+
+
+def _differing(a: str, b: str) -> tuple[str, str]:
+    """Two lines without what they begin or end with alike, which costs no edits; both reversed or none."""
+    same = _same_start(a, b)
+    a, b = a[same:][::-1], b[same:][::-1]
+    same = _same_start(a, b)
+    return a[same:], b[same:]
+
+
+#: Words skipped in two lines where they differ, fewest first.
+_SKIPS = sorted(((x, y) for x in range(4) for y in range(4) if x or y), key=lambda s: (max(s), abs(s[0] - s[1])))
+
+
+def _word_edits(a: str, b: str, most: int) -> int:
+    """Edits that turn ``a`` into ``b`` word by word, often more than needed; counted up to ``most`` + 1."""
+    own, other = a.split(" "), b.split(" ")
+    i = j = edits = 0
+    while edits <= most:
+        for x, y in zip(own[i:] if i else own, other[j:] if j else other):
+            if x != y:
+                break
+            i, j = i + 1, j + 1
+        if i == len(own) or j == len(other):
+            return edits + max(sum(map(len, own[i:])) + len(own) - i, sum(map(len, other[j:])) + len(other) - j)
+        for x, y in _SKIPS:
+            if own[i + x : i + x + 2] == other[j + y : j + y + 2]:
+                break
+        else:
+            return most + 1
+        edits += max(sum(map(len, own[i : i + x])) + x, sum(map(len, other[j : j + y])) + y)
+        i, j = i + x, j + y
+    return edits
+
+
 def _alike(a: str, b: str) -> bool:
     """Whether two lines have an edit similarity of SIMILARITY or more."""
     most = int(max(len(a), len(b)) * (1 - SIMILARITY) + 1e-9)
@@ -191,9 +239,7 @@ def _alike(a: str, b: str) -> bool:
     own, other = a.split(" "), b.split(" ")
     if len(own) == len(other) and sum(max(len(x), len(y)) for x, y in zip(own, other) if x != y) <= most:
         return True
-    for _ in range(2):  # what they begin or end with alike costs nothing
-        same = len(os.path.commonprefix([a, b]))
-        a, b = a[same:][::-1], b[same:][::-1]
+    a, b = _differing(a, b)
     if max(len(a), len(b)) <= most:
         return True
     if abs(len(a) - len(b)) > most:
@@ -231,30 +277,139 @@ def _sign_pairs(lines: list[str]) -> np.ndarray:
     return np.bincount(places, minlength=256 * len(lines)).reshape(-1, 256).astype(np.int32)
 
 
+def _within(pairs: list[tuple[str, str]], most: np.ndarray) -> np.ndarray:
+    """Whether ``most`` edits or fewer turn one line of each pair into the other.
+
+    This is fastest if all lines are about as long.
+    The distance tables of all pairs are filled side by side, one antidiagonal at a time.  Only
+    diagonals on which a path of few enough edits can lie are kept, those of even and of odd
+    number in turns.  What both lines of a pair are padded with at the end costs nothing.
+    """
+    pairs = [(a, b) if len(a) >= len(b) else (b, a) for a, b in pairs]
+    longer, shorter = (np.array([len(p[k]) for p in pairs]) for k in (0, 1))
+    ahead = longer - shorter
+    spare = np.minimum(np.maximum(most - ahead, 0) // 2, shorter)
+    below = -(-int(spare.max()) // 2)  # the lowest even diagonal is -2 * below
+    width = below + int((ahead + spare).max()) // 2 + 1
+    half = int((longer + shorter).max() + 1) // 2
+    height = half + 2 * width + 2
+
+    text = [np.frombuffer("".join(p[k] for p in pairs).encode("utf-32-le"), dtype="<u4") for k in (0, 1)]
+    # One type for signs and distances, since numpy is several times slower on mixed ones.
+    kind = np.uint16 if max(t.max(initial=0) for t in text) < 1 << 16 else np.uint32
+
+    def signs(own: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The signs of each line in a column, with room before and after them."""
+        out = np.zeros((height + width + 1, len(pairs)), dtype=kind)
+        place = np.arange(len(own)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+        out[place + width + 1, np.repeat(np.arange(len(pairs)), lengths)] = own
+        return out
+
+    down, across = signs(text[0], longer), signs(text[1], shorter)[::-1].copy()
+    last = len(across) - 1
+    even = np.full((width + 2, len(pairs)), FAR, dtype=kind)
+    odd = np.full((width + 1, len(pairs)), FAR, dtype=kind)
+    room, ones = np.empty_like(odd), np.ones_like(odd)
+    even[below + 1] = 0
+    alive = np.arange(len(pairs))
+    for k in range(half):
+        if k % 32 == 31:
+            # Pairs with too many edits on every path are given up.
+            left = np.minimum(even.min(axis=0), odd.min(axis=0)) <= most[alive]
+            if 4 * np.count_nonzero(left) < 3 * len(left):
+                alive = alive[left]
+                if not len(alive):
+                    break
+                down, across, even, odd, room, ones = (t.compress(left, axis=1) for t in (down, across, even, odd, room, ones))
+        # Rows of the lowest diagonal's cell in both tables of signs; the next cell is one further in each.
+        for own, beside, i, j in ((odd, even, k - below, k + below + 1), (even[1:-1], odd, k + 1 - below, k + 1 + below)):
+            i, j = i + width, last - (j + width)
+            step = room[: len(own)]
+            np.bitwise_xor(down[i : i + len(own)], across[j : j + len(own)], out=step)
+            np.minimum(step, ones[: len(own)], out=step)
+            own += step
+            np.minimum(beside[:-1], beside[1:], out=step)
+            step += 1
+            np.minimum(own, step, out=own)
+    near = np.zeros(len(pairs), dtype=bool)
+    at, column = ahead[alive] // 2 + below + 1, np.arange(len(alive))
+    near[alive] = np.where(ahead[alive] % 2 == 0, even[at, column], odd[np.minimum(at, width), column]) <= most[alive]
+    return near
+
+
+def _near_pairs(lines: list[str], left: np.ndarray, right: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Those pairs of line numbers whose lines are alike."""
+    open_pairs = []
+    for i, j in zip(left.tolist(), right.tolist()):
+        size = max(len(lines[i]), len(lines[j]))
+        if size > LONG_LINE:
+            if _alike(lines[i], lines[j]):
+                yield i, j
+            continue
+        most = int(size * (1 - SIMILARITY) + 1e-9)
+        a, b = _differing(lines[i], lines[j])
+        if max(len(a), len(b)) <= most or _word_edits(lines[i], lines[j], most) <= most:
+            yield i, j
+        elif abs(len(a) - len(b)) <= most:
+            open_pairs.append((len(a) + len(b), i, j, most, (a, b)))
+    open_pairs.sort()
+    for begin in range(0, len(open_pairs), PAIRS_AT_ONCE):
+        _, i, j, most, pairs = zip(*open_pairs[begin : begin + PAIRS_AT_ONCE])
+        near = _within(list(pairs), np.array(most))
+        yield from ((i[k], j[k]) for k in np.flatnonzero(near))
+
+
 def _compare_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Ties every line of a task to the first one of its group of near lines."""
+    """Ties every line of a task to the first one of its group of near lines.
+
+    Each line is compared with the later ones of its task that are not in its group yet.  This is
+    done for all tasks at once, for one line of each at first and then for ever more.
+    """
     for rows in _whole_groups(batches, 2):
         task, part, ids = (rows.column(k).to_numpy() for k in range(3))
         lines = rows.column(3).to_pylist()
         sims = _simhashes(*word_hashes(lines)).view(np.uint64)
         sizes = np.array([len(line) for line in lines])
+        signs = np.concatenate([_sign_pairs(lines[a:b]) for a, b in slices(lines)])
         begins = np.flatnonzero(np.concatenate([[True], (task[1:] != task[:-1]) | (part[1:] != part[:-1])]))
         first = np.arange(len(ids))
-        for begin, end in zip(begins, np.append(begins[1:], len(ids))):
-            group = first[begin:end]
-            pairs = _sign_pairs(lines[begin:end])
-            for i in range(begin, end - 1):
-                if (group == begin).all():
-                    break
-                shorter, longer = np.minimum(sizes[i], sizes[i + 1 : end]), np.maximum(sizes[i], sizes[i + 1 : end])
-                near = (np.bitwise_count(sims[i] ^ sims[i + 1 : end]) <= MOST_BITS) & (shorter >= longer * SIMILARITY - 1e-6)
-                likely = np.flatnonzero(near & (first[i + 1 : end] != first[i]))
-                change = pairs[likely + i + 1 - begin] - pairs[i - begin]
-                change = np.maximum(np.maximum(change, 0).sum(axis=1), np.maximum(-change, 0).sum(axis=1))
-                for j in likely[change <= 2 * np.floor(longer[likely] * (1 - SIMILARITY) + 1e-9)] + i + 1:
-                    if first[j] != first[i] and _alike(lines[i], lines[j]):
-                        low, high = sorted((first[i], first[j]))
-                        group[group == high] = low
+        start = np.repeat(begins, np.diff(begins, append=len(ids)))
+        end_of = dict(zip(begins.tolist(), [*begins[1:].tolist(), len(ids)]))
+
+        def likely(i: int, end: int) -> np.ndarray:
+            """Later lines that may be near line ``i`` and are not tied to it."""
+            shorter, longer = np.minimum(sizes[i], sizes[i + 1 : end]), np.maximum(sizes[i], sizes[i + 1 : end])
+            near = (np.bitwise_count(sims[i] ^ sims[i + 1 : end]) <= MOST_BITS) & (shorter >= longer * SIMILARITY - 1e-6)
+            found = np.flatnonzero(near & (first[i + 1 : end] != first[i]))
+            change = signs[found + i + 1] - signs[i]
+            change = np.maximum(np.maximum(change, 0).sum(axis=1), np.maximum(-change, 0).sum(axis=1))
+            return found[change <= 2 * np.floor(longer[found] * (1 - SIMILARITY) + 1e-9)] + i + 1
+
+        def tie(met: list[tuple[int, np.ndarray]]) -> None:
+            if not met:
+                return
+            left = np.repeat([i for i, _ in met], [len(others) for _, others in met])
+            for i, j in _near_pairs(lines, left, np.concatenate([others for _, others in met])):
+                if first[i] != first[j]:
+                    low, high = sorted((first[i], first[j]))
+                    group = first[start[i] : end_of[int(start[i])]]
+                    group[group == high] = low
+
+        done, step, left = 0, 1, [*end_of.items()]
+        while left:
+            met, held = [], 0
+            for begin, end in left:
+                for i in range(begin + done, min(begin + done + step, end - 1)):
+                    others = likely(i, end)
+                    if len(others):
+                        met.append((i, others))
+                        held += len(others)
+                    if held > 256 * PAIRS_AT_ONCE:
+                        tie(met)
+                        met, held = [], 0
+            tie(met)
+            done, step = done + step, 2 * step
+            left = [(begin, end) for begin, end in left if begin + done < end - 1 and (first[begin:end] != begin).any()]
         tied = first != np.arange(len(ids))
         yield pa.record_batch([pa.array(ids[tied]), pa.array(ids[first[tied]])], ["id", "other"])
 

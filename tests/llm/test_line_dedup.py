@@ -8,7 +8,15 @@ import pytest
 
 from rankframe.llm import line_dedup
 from rankframe.llm.components import connected_groups
-from rankframe.llm.line_dedup import _alike, _connected_in_buckets, _majority_bits, drop_repeated_lines, repeated_lines
+from rankframe.llm.line_dedup import (
+    _alike,
+    _connected_in_buckets,
+    _majority_bits,
+    _within,
+    _word_edits,
+    drop_repeated_lines,
+    repeated_lines,
+)
 
 DOCS = "doc_id long, text string, n_chars int, gone string, `group` string"
 
@@ -113,6 +121,33 @@ def test_edit_similarity():
         assert _alike(a, b) == (5 * edit_distance(a, b) <= max(len(a), len(b))), (a, b)
 
 
+def test_edits_of_many_pairs_at_once():
+    rng = random.Random(4)
+    pairs = []
+    for size in [3, 40, 120] * 50:
+        a = "".join(rng.choices("abc \U0001d41a" if size == 40 else "abcé ", k=rng.randrange(1, size)))
+        b = "".join(c for c in a if rng.random() > 0.15)
+        pairs.append((a, "".join(rng.choice("abc ") + c if rng.random() < 0.1 else c for c in b)))
+    pairs += [("a" * 90, "b" * 90), ("a" * 100 + "b" * 20, "b" * 20)]
+    for own in (pairs, pairs[1::3], pairs[::3]):
+        needed = [edit_distance(a, b) for a, b in own]
+        for spare in (0, 5, -1):
+            assert _within(own, np.maximum(np.array(needed) + spare, 0)).tolist() == [spare >= 0 or n == 0 for n in needed]
+
+
+def test_edits_word_by_word_are_never_too_few():
+    rng = random.Random(6)
+    found = 0
+    for _ in range(300):
+        own = rng.choices(["ab", "abc", "d", "efgh", "xyz"], k=rng.randrange(1, 14))
+        other = [rng.choice(["q", "ab"]) if rng.random() < 0.1 else w for w in own if rng.random() < 0.85]
+        a, b = " ".join(own), " ".join(other)
+        edits = _word_edits(a, b, 12)
+        assert edits > 12 or edits >= edit_distance(a, b)
+        found += edits <= 12
+    assert found > 200
+
+
 def test_odd_rows(spark):
     same = "one two three four five six"
     rows = [(None, same), (None, None), (1, ""), (2, same), (2, same), (3, same + "\n" + same), (4, "w " * 300_000)]
