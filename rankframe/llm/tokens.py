@@ -85,6 +85,7 @@ class ByteTokenizer:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = not control_strings
+        self.tokenize = self.tokenizer.model.tokenize
         self.known = Memo(self.chunk_ids)
         self.closings = Memo(self._plain_ids)
 
@@ -94,10 +95,12 @@ class ByteTokenizer:
     def _word_ids(self, word: str) -> bytes:
         """Ids of one run of letters, with or without a blank before it."""
         letters = word.encode().decode("latin-1").translate(BYTE_CHARS)
-        return id_bytes([t.id for t in self.tokenizer.model.tokenize(letters)])
+        return id_bytes([t.id for t in self.tokenize(letters)])
 
     def chunk_ids(self, chunk: str) -> bytes:
         """Ids of a chunk as :func:`chunks` gives it, as little-endian 32-bit integers."""
+        if chunk.isalpha() and chunk.isascii():  # as most chunks are
+            return id_bytes([t.id for t in self.tokenize(BYTE_CHARS[32] + chunk)])
         newline = chunk[:1] == "\n" and not chunk[1:2].isspace()
         core = chunk[newline:].rstrip(_CLOSING)
         if not is_latin_word(core):
