@@ -224,13 +224,16 @@ def _verified_links(texts: DataFrame, members: DataFrame, families: DataFrame, w
                 )
 
     load = F.greatest("words", F.lit(LEAST_LOAD))
+    # What several later tables are made of is stored, so that its joins run once.
     known = members.groupBy("id").agg(F.first("words").alias("words")).join(families, "id")
+    known = stored(known, "families")
     loads = known.groupBy("group").agg(F.sum(load).alias("load"))
-    placed = known.join(loads, "group")
-    small = placed.where(F.col("load") <= TASK_WORDS).select("id", F.col("group").alias("task"), F.lit(0).alias("part"))
-    large = placed.where(F.col("load") > TASK_WORDS).select("id", "group")
-    in_large = members.join(large, "id")
+    small = known.join(loads.where(F.col("load") <= TASK_WORDS), "group")
+    small = small.select("id", F.col("group").alias("task"), F.lit(0).alias("part"))
+    large = known.join(loads.where(F.col("load") > TASK_WORDS), "group").select("id", "group")
+    in_large = stored(members.join(large, "id"), "large-families")
     parts = in_large.groupBy("bucket").agg(F.ceil(F.sum(load) / TASK_WORDS).cast("int").alias("parts"), F.first("group").alias("family"))
+    parts = stored(parts, "bucket-parts")
     split = in_large.join(parts, "bucket").select(
         "id", F.col("bucket").alias("task"), F.pmod(F.xxhash64("id", "bucket"), F.col("parts")).cast("int").alias("part")
     )
@@ -254,6 +257,7 @@ def _verified_links(texts: DataFrame, members: DataFrame, families: DataFrame, w
     if cut.isEmpty():
         return links
     classes = cut.join(connected_groups(links), "id", "left").withColumn("known", F.coalesce("group", "id"))
+    classes = stored(classes, "bucket-classes")
     across, others = _across_classes(classes)
     return links.unionAll(compare(across)).unionAll(compare(paired_parts(others, TASK_WORDS)))
 

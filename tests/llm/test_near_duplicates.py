@@ -73,6 +73,16 @@ def test_all_pairs_of_a_large_bucket_are_compared(spark, monkeypatch):
     assert {tuple(sorted(r)) for r in links} == {(i, i + 1) for i in range(0, 60, 2)}
 
 
+def test_members_of_large_families_are_joined_once(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "TASK_WORDS", 20_000)
+    docs = spark.createDataFrame([(i, f"only w{i} of these words") for i in range(60)], "doc_id long, text string")
+    members = spark.createDataFrame([(i, 50, 7, 0, 60) for i in range(60)], "id long, words long, bucket long, first long, n long")
+    families = spark.createDataFrame([(i, 0) for i in range(60)], "id long, group long")
+    weights = np.ones(near_duplicates.COUNTERS, dtype=np.float32)
+    links = near_duplicates._verified_links(docs, members, families, weights)
+    assert links._jdf.queryExecution().optimizedPlan().toString().count("Join ") <= 8
+
+
 def test_outsiders_meet_the_largest_class_of_a_bucket(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "TASK_WORDS", 20)
     rows = [(i, bucket, 4, 0 if i < 60 else i) for bucket in (1, 2) for i in range(60 + 10 * bucket)] + [(5, 3, 4, 0), (6, 3, 4, 0)]
