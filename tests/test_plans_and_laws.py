@@ -98,6 +98,16 @@ def test_hot_keys_are_combined_before_the_shuffle(spark):
     assert len(hot) == 1 and hot[0].value == 6
 
 
+def test_readings_are_dealt_before_they_are_sorted(spark, sf0001):
+    from rankframe.operators.readings import latest_versions
+    from rankframe.sources import tables
+
+    plan = _plan(latest_versions(tables.observations(spark, sf0001)))
+    assert plan.count("Exchange hashpartitioning") == 1
+    before_the_shuffle = plan.split("Exchange hashpartitioning")[1]
+    assert "Sort" not in before_the_shuffle and "Aggregate" not in before_the_shuffle
+
+
 @pytest.mark.parametrize(
     "job", [readings_reports.latest_readings_job, readings_reports.heat_streaks_job, index.happiness_rank_within_state_job]
 )
