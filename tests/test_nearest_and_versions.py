@@ -8,7 +8,9 @@ import random
 
 from pyspark.sql import functions as F
 
+from rankframe.operators import nearest
 from rankframe.operators.nearest import nearest_rows
+from rankframe.operators.ranking import top_k_per_group
 from rankframe.operators.readings import latest_versions
 from rankframe.plans.nearby import RADIUS_KM, city_nearest_station, neighbours
 from rankframe.plans.reading_versions import backfill_readings, known_at, read_lines, readings_as_of
@@ -71,6 +73,21 @@ def test_k_nearest_with_fewer_points_and_equal_distances(spark):
     assert names(points.where("name < '02'"), 4)[(4.0, 4.0)] == ["01", "00"]
 
 
+def test_only_the_best_points_of_a_cell_are_sorted(spark, monkeypatch):
+    sizes = []
+
+    def counted(df, *args):
+        sizes.append(df.count())
+        return top_k_per_group(df, *args)
+
+    monkeypatch.setattr(nearest, "top_k_per_group", counted)
+    points = spark.createDataFrame([(float(x), float(y), f"{x}{y}") for x in range(9) for y in range(9)], "x double, y double, name string")
+    queries = spark.createDataFrame([(4.0, 4.0), (0.0, 0.0), (100.0, 4.0)], "x double, y double")
+    rows = nearest_rows(queries, points, ["x", "y"], 1, lambda a, b: F.hypot(a["x"] - b["x"], a["y"] - b["y"]), ["name"]).collect()
+    assert {(r.query.x, r.point.name) for r in rows} == {(4.0, "44"), (0.0, "00"), (100.0, "84")}
+    assert sizes[0] <= 3 * 4  # one point of each of the four cells
+
+
 def stamp(day, hour=0):
     return datetime.datetime(2018, 1, day, hour)
 
