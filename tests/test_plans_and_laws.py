@@ -91,6 +91,7 @@ def test_hot_keys_are_combined_before_the_shuffle(spark):
         "station_id string, obs_date string, element string, value bigint, m_flag string, q_flag string, "
         "s_flag string, obs_time string, ingest_ts timestamp_ntz",
     ).repartition(4)
+    # latest_versions deals its rows first and combines them after that, as the next test states
     for df in [station_totals(obs), latest_versions(obs), one_row_per_key(obs, ["station_id"], ["obs_date"])]:
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "partial_" in plan
