@@ -37,13 +37,17 @@ def connected_groups(links: DataFrame) -> DataFrame:
 
 
 def paired_parts(members: DataFrame, most: int) -> DataFrame:
-    """A task for each bucket, or for every two parts of one whose load is over ``most``."""
+    """A task for each bucket, or for every two parts of one whose load is over ``most``.
+
+    ``members`` has ``id``, ``bucket`` and ``load``; further columns are kept.
+    """
+    more = [c for c in members.columns if c not in ("id", "bucket", "load")]
     total = F.sum("load")
     parts = members.groupBy("bucket").agg(F.when(total <= most, 1).otherwise(F.ceil(2 * total / most)).alias("parts"))
     own, other = F.pmod(F.xxhash64("id", "bucket"), F.col("parts")), F.col("other")
     dealt = members.join(parts, "bucket").select(
-        "id", "bucket", "parts", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("other")
+        "id", *more, "bucket", "parts", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("other")
     )
     dealt = dealt.where((F.col("own") != other) | (F.col("parts") == 1))
     part = F.least("own", "other") * F.col("parts") + F.greatest("own", "other")
-    return dealt.select("id", F.col("bucket").alias("task"), part.alias("part"))
+    return dealt.select("id", F.col("bucket").alias("task"), part.alias("part"), *more)

@@ -58,6 +58,18 @@ def _simhashes(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return sims.view(np.int64)
 
 
+def _without_repeats(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places that hold every word, most only once, and for each word which of them holds it."""
+    slot = (words & np.uint64(0x3FFFF)).view(np.int64)
+    holder = np.zeros(1 << 18, dtype=np.int64)
+    holder[slot] = np.arange(len(words))
+    held = holder[slot]
+    held = np.where(words[held] == words, held, np.arange(len(words)))
+    chosen = np.zeros(len(words), dtype=bool)
+    chosen[held] = True
+    return np.flatnonzero(chosen), (np.cumsum(chosen) - 1)[held]
+
+
 def _bands(words: np.ndarray, lengths: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Bucket numbers of every line, a row for each; every line has words.
 
@@ -66,10 +78,11 @@ def _bands(words: np.ndarray, lengths: np.ndarray, starts: np.ndarray) -> np.nda
     """
     out = np.zeros((len(starts), BANDS), dtype=np.uint64)
     factors = mix(np.arange(1, BANDS * BAND_SAMPLES + 1, dtype=np.uint64)) | np.uint64(1)
-    share = -1 / lengths.astype(np.float32) ** 2
+    at, own = _without_repeats(words)
+    words, share = words[at], -1 / lengths[at].astype(np.float32) ** 2
     for k, factor in enumerate(factors):
         drawn = ((words * factor) >> np.uint64(40)).astype(np.float32) + np.float32(0.5)
-        least = np.minimum.reduceat(np.log(drawn * np.float32(2**-24)) * share, starts)
+        least = np.minimum.reduceat((np.log(drawn * np.float32(2**-24)) * share).take(own), starts)
         out[:, k // BAND_SAMPLES] = mix(out[:, k // BAND_SAMPLES] * np.uint64(31) + least.view(np.uint32))
     return (out >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
@@ -147,16 +160,21 @@ def _whole_groups(batches: Iterator[pa.RecordBatch], by: int) -> Iterator[pa.Tab
 
 
 def _tie_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Lines of each bucket that their SimHashes connect, with the first one of them."""
+    """Lines of each bucket that their SimHashes connect, with the first one of them and the bit of the band."""
     for rows in _whole_groups(batches, 1):
         bucket, key, sim = (c.to_numpy() for c in rows.columns)
+        # Most lines are alone in their buckets, so only the others are sorted by key.
+        same = bucket[1:] == bucket[:-1]
+        met = np.flatnonzero(np.append(same, False) | np.append(False, same))
+        met = met[np.lexsort((key[met], bucket[met]))]
+        bucket, key, sim = bucket[met], key[met], sim[met]
         new = np.ones(len(key), dtype=bool)
         new[1:] = (bucket[1:] != bucket[:-1]) | (key[1:] != key[:-1])
         bucket, key, sim = bucket[new], key[new], sim[new]
         first = _connected_in_buckets(bucket, sim)
         tied = np.bincount(first, minlength=len(first))[first] > 1
-        own = mix(bucket.view(np.uint64) + mix(key[first].view(np.uint64))).view(np.int64)
-        yield pa.record_batch([pa.array(key[tied]), pa.array(key[first][tied]), pa.array(own[tied])], ["id", "first", "bucket"])
+        band = np.left_shift(1, (bucket + (1 << 31)) >> 32).astype(np.int32)
+        yield pa.record_batch([pa.array(key[tied]), pa.array(key[first][tied]), pa.array(band[tied])], ["id", "first", "bands"])
 
 
 def _connected_in_buckets(bucket: np.ndarray, sim: np.ndarray) -> np.ndarray:
@@ -362,12 +380,13 @@ def _near_pairs(lines: list[str], left: np.ndarray, right: np.ndarray) -> Iterat
 def _compare_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Ties every line of a task to the first one of its group of near lines.
 
-    Each line is compared with the later ones of its task that are not in its group yet.  This is
-    done for all tasks at once, for one line of each at first and then for ever more.
+    Each line is compared with the later ones of its task that it shares a bucket with and that are
+    not in its group yet.  This is done for all tasks at once, for one line of each at first and
+    then for ever more.
     """
     for rows in _whole_groups(batches, 2):
-        task, part, ids = (rows.column(k).to_numpy() for k in range(3))
-        lines = rows.column(3).to_pylist()
+        task, part, ids, bands = (rows.column(k).to_numpy() for k in range(4))
+        lines = rows.column(4).to_pylist()
         sims = _simhashes(*word_hashes(lines)).view(np.uint64)
         sizes = np.array([len(line) for line in lines])
         signs = np.concatenate([_sign_pairs(lines[a:b]) for a, b in slices(lines)])
@@ -380,7 +399,7 @@ def _compare_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             """Later lines that may be near line ``i`` and are not tied to it."""
             shorter, longer = np.minimum(sizes[i], sizes[i + 1 : end]), np.maximum(sizes[i], sizes[i + 1 : end])
             near = (np.bitwise_count(sims[i] ^ sims[i + 1 : end]) <= MOST_BITS) & (shorter >= longer * SIMILARITY - 1e-6)
-            found = np.flatnonzero(near & (first[i + 1 : end] != first[i]))
+            found = np.flatnonzero(near & (bands[i + 1 : end] & bands[i] != 0) & (first[i + 1 : end] != first[i]))
             change = signs[found + i + 1] - signs[i]
             change = np.maximum(np.maximum(change, 0).sum(axis=1), np.maximum(-change, 0).sum(axis=1))
             return found[change <= 2 * np.floor(longer[found] * (1 - SIMILARITY) + 1e-9)] + i + 1
@@ -418,8 +437,8 @@ def _near_links(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """Links that connect all lines of an edit similarity of SIMILARITY or more that share a bucket."""
     members = lines.select("key", "sim", F.posexplode("bands").alias("band", "number"))
     bucket = F.col("band") * F.lit(1 << 32) + F.col("number")
-    members = members.select(bucket.alias("bucket"), "key", "sim").repartition("bucket").sortWithinPartitions("bucket", "key")
-    members = stored(members.mapInArrow(_tie_buckets, "id long, first long, bucket long"), "line-buckets")
+    members = members.select(bucket.alias("bucket"), "key", "sim").repartition("bucket").sortWithinPartitions("bucket")
+    members = stored(members.mapInArrow(_tie_buckets, "id long, first long, bands int"), "line-buckets")
     wanted = docs.sparkSession.sparkContext.broadcast(key_filter(members, "id"))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -431,12 +450,10 @@ def _near_links(docs: DataFrame, lines: DataFrame) -> DataFrame:
                 yield pa.record_batch([pa.array(keys[held]), pa.array(plain, pa.string())], ["id", "line"])
 
     found = docs.select("text").mapInArrow(find, "id long, line string").groupBy("id").agg(F.min("line").alias("line"))
-    # Near lines meet in several buckets; of buckets that hold the same lines, one is compared.
-    own = [F.bit_xor(F.xxhash64("id", F.lit(seed))).alias(f"ids{seed}") for seed in (0, 1)]
-    held = members.groupBy("bucket").agg(F.count("*").alias("lines"), *own)
-    different = held.groupBy("lines", "ids0", "ids1").agg(F.min("bucket").alias("bucket")).select("bucket")
-    tasks = paired_parts(members.select("id", "bucket", F.lit(1).alias("load")).join(different, "bucket"), TASK_LINES)
-    rows = tasks.join(found, "id").select("task", "part", "id", "line")
+    # Near lines meet in several buckets, mostly with the same first line, and are compared once for all of these.
+    met = members.groupBy("id", F.col("first").alias("bucket")).agg(F.bit_or("bands").alias("bands"), F.lit(1).alias("load"))
+    tasks = paired_parts(met, TASK_LINES)
+    rows = tasks.join(found, "id").select("task", "part", "id", "bands", "line")
     rows = rows.repartition("task", "part").sortWithinPartitions("task", "part", "id")
     return rows.mapInArrow(_compare_lines, "id long, other long")
 

@@ -10,8 +10,10 @@ from collections.abc import Iterator
 
 import numpy as np
 
-#: Bytes hashed at once; a longer word is hashed piece by piece.
+#: A word of more bytes is hashed piece by piece.
 BLOCK = 1 << 19
+#: Bytes hashed at once, so few that their sums stay in the processor's cache.
+NEARBY = 1 << 15
 #: Characters of text that the functions below hold as arrays at once.
 SLICE_CHARS = 2_000_000
 
@@ -84,11 +86,12 @@ def measured_words(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.
             hashes[first] = _long_hash(data[begin : ends[first]])
             first += 1
             continue
-        last = max(first + 1, int(np.searchsorted(ends, begin + BLOCK, side="right")))
-        stop = min(int(ends[last - 1]), begin + BLOCK)
+        last = max(first + 1, int(np.searchsorted(ends, begin + NEARBY, side="right")))
+        stop = int(ends[last - 1])
         sums = np.zeros(stop - begin + 1, dtype=np.uint64)
-        np.cumsum((data[begin:stop].astype(np.uint64) + np.uint64(1)) * _POWER[: stop - begin], out=sums[1:])
-        s, e = starts[first:last] - begin, np.minimum(ends[first:last], stop) - begin
+        # No byte of UTF-8 is 255, so adding one fits into a byte.
+        np.cumsum((data[begin:stop] + np.uint8(1)) * _POWER[: stop - begin], out=sums[1:])
+        s, e = starts[first:last] - begin, ends[first:last] - begin
         hashes[first:last] = (sums[e] - sums[s]) * _INVERSE[s]
         first = last
     bounds = np.searchsorted(starts, np.concatenate([[0], np.cumsum([len(p) for p in parts])]))

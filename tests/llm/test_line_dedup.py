@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from rankframe.llm import line_dedup
-from rankframe.llm.components import connected_groups
+from rankframe.llm.components import connected_groups, paired_parts
 from rankframe.llm.line_dedup import (
     _alike,
     _connected_in_buckets,
@@ -112,6 +112,17 @@ def test_chains_of_near_lines_are_one_group(spark, monkeypatch, most):
     assert len(got) == 20 and [r.doc_id for r in got if r.kept] == [0]
 
 
+def test_lines_are_compared_once_for_all_buckets_of_one_first_line(spark, monkeypatch):
+    dealt = []
+    monkeypatch.setattr(line_dedup, "paired_parts", lambda members, most: dealt.append(members) or paired_parts(members, most))
+    own = ["word%02d" % k for k in range(24)]
+    rows = [(i, " ".join(own[: 3 * i] + ["other%d" % i] + own[3 * i + 1 :])) for i in range(6)]
+    got = repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(got) == 6 and [r.doc_id for r in got if r.kept] == [0]
+    # Six lines have five first lines at most, with 6, 5, 4, 3 and 2 lines.
+    assert dealt[0].count() <= 20
+
+
 def test_edit_similarity():
     rng = random.Random(8)
     for _ in range(600):
