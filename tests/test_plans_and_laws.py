@@ -109,6 +109,14 @@ def test_readings_are_dealt_before_they_are_sorted(spark, sf0001):
     assert "Sort" not in before_the_shuffle and "Aggregate" not in before_the_shuffle
 
 
+def test_daily_values_of_current_readings_need_one_shuffle(spark, sf0001):
+    from rankframe.operators.readings import latest_versions
+    from rankframe.sources import tables
+
+    days = latest_versions(tables.observations(spark, sf0001)).groupBy("station_id", "obs_date").count()
+    assert _plan(days).count("Exchange hashpartitioning") == 1
+
+
 @pytest.mark.parametrize(
     "job", [readings_reports.latest_readings_job, readings_reports.heat_streaks_job, index.happiness_rank_within_state_job]
 )
